@@ -104,6 +104,7 @@ SELECT app_name, rating, reviews, reviews / sum(reviews) OVER (PARTITION BY app_
 # DuckDB statement of latest_app_bigram_top10.
 LATEST_APP_BIGRAM_TOP10_SQL = (
     "WITH latest AS (SELECT * FROM app_reviews QUALIFY row_number() OVER "
-    "(PARTITION BY review_id ORDER BY \"at\" DESC, ingested_at DESC) = 1),\n"
+    "(PARTITION BY review_id ORDER BY \"at\" DESC, ingested_at DESC, "
+    "app_name DESC NULLS LAST, content DESC NULLS LAST, score DESC NULLS LAST) = 1),\n"
     + APP_BIGRAM_TOP10_SQL.replace("WITH ", "", 1).replace("FROM app_reviews, stop", "FROM latest, stop")
 )

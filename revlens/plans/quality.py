@@ -55,7 +55,8 @@ FROM app_reviews GROUP BY {_ALL_COLUMNS}"""
 LATEST_REVIEW_VERSIONS_SQL = """SELECT review_id, app_name, content, score, "at", ingested_at,
   count(DISTINCT "at") OVER (PARTITION BY review_id) AS versions
 FROM app_reviews
-QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY "at" DESC, ingested_at DESC) = 1"""
+QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY "at" DESC, ingested_at DESC,
+  app_name DESC NULLS LAST, content DESC NULLS LAST, score DESC NULLS LAST) = 1"""
 
 # DuckDB statement of late_review_report.
 LATE_REVIEW_REPORT_SQL = """SELECT app_name, CAST(date_trunc('month', timezone('UTC', "at")) AS DATE) AS month,
