@@ -17,4 +17,12 @@ Subpackages:
 * ``streaming``  -- Structured Streaming versions of the counting and ingest jobs.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Ship this package's helpers (the CSV record parser, sketch merging) to Python workers by
+# value, so executors need no separate install of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

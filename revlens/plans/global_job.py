@@ -7,15 +7,26 @@ repeated rows and edits all count; a NULL rating is a group of its own.
 
 from __future__ import annotations
 
+import time
+import uuid
+from dataclasses import dataclass, field
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from revlens.operators.counts import distinct_pairs, phrase_counts, top_k, top_k_per_group
 from revlens.functions.text import is_valid_ngram
 from revlens.operators.phrases import phrase_occurrences, with_phrases
 from revlens.operators.time import utc_month
+from revlens.operators.counts import ranking_order
+from revlens.operators.reviews import drop_incomplete, spread, to_reviews
+from revlens.operators.stopwords import stop_set
 from revlens.plans.common import load_reviews, load_stop_set, occurrences
 from revlens.plans.sql import filtered_cte, grams_cte
+from revlens.session import work_path
+from revlens.sources.reports import read_report, write_report
 
 
 def bigram_counts_by_rating(spark: SparkSession, root: str, scope: str = "global") -> DataFrame:
@@ -113,6 +124,120 @@ def monthly_top_bigrams(spark: SparkSession, root: str, k: int = 20) -> DataFram
     return ranked.select("month", "rating", "rank", "bigram", "count")
 
 
+RUN_LOG_SCHEMA = StructType(
+    [
+        StructField("run_id", LongType(), False),
+        StructField("job", StringType(), False),
+        StructField("stage", StringType(), False),
+        StructField("seconds", DoubleType()),
+        StructField("format", StringType(), False),
+        StructField("nodes", IntegerType()),
+        StructField("started_at", TimestampType(), False),
+    ]
+)
+TOP_REPORT_SCHEMA = StructType(
+    [StructField("rating", IntegerType()), StructField("bigram", StringType()), StructField("count", LongType())]
+)
+# Stage names of the run log, in the order a run passes them.
+STAGES = ("1_Load_IO", "2_NLP_Definition", "3_MapReduce_Calc", "Total_Execution")
+
+
+@dataclass
+class GlobalRun:
+    """Outcome of one logged run of the whole-corpus job."""
+
+    top: DataFrame
+    reviews: int
+    groups: int
+    seconds: dict = field(default_factory=dict)
+    report: str = ""
+    run_log: str = ""
+
+
+def weighted_counts(reviews: DataFrame, stop, n: int = 2, phrase: str = "bigram", collapse_repeats: bool = False) -> DataFrame:
+    """Per-rating phrase counts; with ``collapse_repeats`` identical (text, rating) rows are
+    merged first (inside each task, before any shuffle) and counted with their multiplicity.
+
+    Collapsing pays off on corpora made of many exact copies, such as a replicated dataset: the
+    text pipeline then runs once per distinct text instead of once per copy.
+    """
+    if not collapse_repeats:
+        return phrase_counts(phrase_occurrences(reviews, stop, n=n, out=phrase), ["rating"], phrase)
+    distinct = reviews.groupBy("review_text", "rating").agg(F.count(F.lit(1)).alias("_copies"))
+    occ = phrase_occurrences(spread(distinct), stop, keep=["rating", "_copies"], n=n, out=phrase)
+    return occ.groupBy("rating", phrase).agg(F.sum("_copies").cast("bigint").alias("count"))
+
+
+def run_global_job(
+    spark: SparkSession,
+    dataset: str,
+    stop_words: DataFrame,
+    report: str | None = None,
+    run_log: str | None = None,
+    k: int = 1000,
+    fmt: str = "parquet",
+    nodes: int | None = None,
+    collapse_repeats: bool = False,
+) -> GlobalRun:
+    """The whole-corpus job as a logged run over a stored review dataset.
+
+    Reads only ``content`` and ``score``; counts the reviews with text (load), defines the text
+    pipeline (plan), counts every (rating, bigram) group and reports how many there are
+    (compute), writes the top ``k`` as one CSV ordered by count, and appends one timing row per
+    stage to the Parquet run log.
+    """
+    report = report or work_path(spark, "global-top")
+    run_log = run_log or work_path(spark, "run-log")
+    started_at = datetime.now(timezone.utc)
+    begin = t0 = time.perf_counter()
+    raw = spark.read.parquet(dataset).select("content", "score")
+    reviews = drop_incomplete(to_reviews(raw, keep=[]), "global")
+    n_reviews = reviews.count()
+    load = time.perf_counter() - t0
+
+    t0 = time.perf_counter()
+    stop = stop_set(stop_words, "global")
+    counts = weighted_counts(spread(reviews), stop, 2, "bigram", collapse_repeats)
+    plan = time.perf_counter() - t0
+
+    t0 = time.perf_counter()
+    counts = counts.persist()
+    groups = counts.count()
+    compute = time.perf_counter() - t0
+
+    write_report(top_k(counts, k, "bigram"), report, ranking_order(["rating"], "bigram"))
+    counts.unpersist()
+    total = time.perf_counter() - begin
+
+    seconds = dict(zip(STAGES, (load, plan, compute, total)))
+    run_id = uuid.uuid4().int >> 65
+    rows = [(run_id, "global", stage, float(v), fmt, nodes, started_at) for stage, v in seconds.items()]
+    spark.createDataFrame(rows, RUN_LOG_SCHEMA).write.mode("append").parquet(run_log)
+    top = read_report(spark, report, TOP_REPORT_SCHEMA)
+    return GlobalRun(top, n_reviews, groups, seconds, report, run_log)
+
+
+def drops_global_bigram_top1000(
+    spark: SparkSession,
+    exports: str,
+    stop_words: DataFrame,
+    target_rows: int = 20_000_000,
+    k: int = 1000,
+    dataset: str | None = None,
+) -> DataFrame:
+    """End to end: ingest and replicate the exports under ``exports``, store them as Parquet,
+    then run the logged whole-corpus job on the stored dataset.
+
+    The stored dataset holds every record many times over, so the job collapses identical
+    rows before the text pipeline; the counts are the same as counting every copy.
+    """
+    from revlens.plans.ingest import prepare_review_dataset
+
+    dataset = dataset or work_path(spark, "prepared")
+    prepare_review_dataset(spark, exports, dataset, target_rows)
+    return run_global_job(spark, dataset, stop_words, k=k, collapse_repeats=True).top
+
+
 # DuckDB statement of bigram_counts_by_rating.
 BIGRAM_COUNTS_BY_RATING_SQL = f"""WITH {filtered_cte()},
 {grams_cte(2)}

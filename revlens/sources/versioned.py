@@ -1,0 +1,56 @@
+"""A stored table that incremental jobs replace version by version.
+
+Each run writes a complete new version into its own folder (``v=<n>/data``, plus any side
+tables such as the ids of applied inputs) and only then creates the empty marker file
+``v=<n>/_COMMITTED``. Readers take the highest committed version, so a run that stops midway
+leaves the previous version in force and a rerun simply writes the next one. Paths go through
+Hadoop's FileSystem API, so the same code works on HDFS, S3 or a local disk.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+MARKER = "_COMMITTED"
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        jvm = spark.sparkContext._jvm
+        self._path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _dir(self, version: int) -> str:
+        return f"{self.root}/v={version}"
+
+    def latest(self) -> int | None:
+        """The highest committed version, or None when nothing was committed yet."""
+        root = self._path(self.root)
+        if not self._fs.exists(root):
+            return None
+        best = None
+        for status in self._fs.listStatus(root):
+            name = status.getPath().getName()
+            if not name.startswith("v="):
+                continue
+            version = int(name[2:])
+            if self._fs.exists(self._path(f"{self._dir(version)}/{MARKER}")) and (best is None or version > best):
+                best = version
+        return best
+
+    def read(self, part: str = "data", version: int | None = None) -> DataFrame | None:
+        version = self.latest() if version is None else version
+        if version is None:
+            return None
+        return self.spark.read.parquet(f"{self._dir(version)}/{part}")
+
+    def commit(self, parts: dict[str, DataFrame]) -> int:
+        """Write every part of a new version, then mark it committed; returns the version."""
+        current = self.latest()
+        version = 0 if current is None else current + 1
+        for name, df in parts.items():
+            df.write.mode("overwrite").parquet(f"{self._dir(version)}/{name}")
+        self._fs.create(self._path(f"{self._dir(version)}/{MARKER}"), True).close()
+        return version
