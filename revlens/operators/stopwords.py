@@ -35,19 +35,29 @@ class StopSet:
         return self.words is not None
 
 
-def scope_filter(stop_words: DataFrame, scope: str = "global") -> DataFrame:
-    """The distinct words of one scope: 'global' uses every row, 'app' only ``used_by = 'all'``."""
+def scope_filter(stop_words: DataFrame, scope: str = "global", lists: tuple[str, ...] | None = None) -> DataFrame:
+    """The distinct words of one scope: 'global' uses every row, 'app' only ``used_by = 'all'``.
+
+    ``lists`` further keeps only the named lists (``list_name``), e.g. ``("english",)``.
+    """
     if scope not in SCOPES:
         raise ValueError(f"scope must be one of {SCOPES}, got {scope!r}")
     df = stop_words
     if scope == "app":
         df = df.where(F.col("used_by") == "all")
+    if lists is not None:
+        df = df.where(F.col("list_name").isin(list(lists)))
     return df.select(F.col("word")).where(F.col("word").isNotNull()).distinct()
 
 
-def stop_set(stop_words: DataFrame, scope: str = "global", max_inline: int = MAX_INLINE_WORDS) -> StopSet:
+def stop_set(
+    stop_words: DataFrame,
+    scope: str = "global",
+    max_inline: int = MAX_INLINE_WORDS,
+    lists: tuple[str, ...] | None = None,
+) -> StopSet:
     """Build the stop set of one scope, inlined when it has at most ``max_inline`` words."""
-    words = scope_filter(stop_words, scope)
+    words = scope_filter(stop_words, scope, lists)
     head = words.limit(max_inline + 1).collect()
     if len(head) <= max_inline:
         return StopSet(words=tuple(sorted(r["word"] for r in head)))
