@@ -45,14 +45,16 @@ def drop_short_text(df: DataFrame, col: str = "clean_text", min_len: int = 2) ->
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin the rows over ``min_partitions`` tasks when the scan has fewer splits.
+    """Spread the rows over ``min_partitions`` tasks when the scan has fewer splits.
 
     Text cleaning is CPU-bound, and a source stored as one large row group reads as a single
     task. A large source already has many splits and is left alone, so at scale this adds no
-    shuffle.
+    shuffle. Rows are hash-partitioned on their row id (scan partition and position), which
+    spreads them evenly even when many rows are identical, needs no sort (unlike a round-robin
+    repartition), and sends every row to the same place again if a scan task is re-run.
     """
     spark = df.sparkSession
     target = min_partitions or spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
+        return df.repartition(target, F.monotonically_increasing_id())
     return df

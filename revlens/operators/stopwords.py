@@ -47,7 +47,7 @@ def scope_filter(stop_words: DataFrame, scope: str = "global", lists: tuple[str,
         df = df.where(F.col("used_by") == "all")
     if lists is not None:
         df = df.where(F.col("list_name").isin(list(lists)))
-    return df.select(F.col("word")).where(F.col("word").isNotNull()).distinct()
+    return df.select(F.col("word")).where(F.col("word").isNotNull())
 
 
 def stop_set(
@@ -56,12 +56,16 @@ def stop_set(
     max_inline: int = MAX_INLINE_WORDS,
     lists: tuple[str, ...] | None = None,
 ) -> StopSet:
-    """Build the stop set of one scope, inlined when it has at most ``max_inline`` words."""
+    """Build the stop set of one scope, inlined when it has at most ``max_inline`` rows.
+
+    At most ``max_inline + 1`` rows are fetched (no shuffle); beyond that the distinct words
+    stay a DataFrame.
+    """
     words = scope_filter(stop_words, scope, lists)
     head = words.limit(max_inline + 1).collect()
     if len(head) <= max_inline:
-        return StopSet(words=tuple(sorted(r["word"] for r in head)))
-    return StopSet(table=words)
+        return StopSet(words=tuple(sorted({r["word"] for r in head})))
+    return StopSet(table=words.distinct())
 
 
 def from_words(words) -> StopSet:

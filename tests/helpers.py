@@ -25,3 +25,10 @@ def same_rows(df, con, sql) -> tuple[bool, list, list]:
     got = rows_of(df.collect())
     want = rows_of(con.execute(sql).fetchall())
     return got == want, got, want
+
+
+def fresh_path(spark, name: str) -> str:
+    """A new path under the session's checkpoint folder."""
+    import uuid
+
+    return f"{spark.conf.get('spark.checkpoint.dir').rstrip('/')}/{name}-{uuid.uuid4().hex[:10]}"
