@@ -32,9 +32,12 @@ def clean_text(text) -> Column:
 
 
 def tokenize(clean) -> Column:
-    """Split cleaned text at spaces, in order; empty text gives an empty list."""
-    c = _col(clean)
-    return F.when(c == "", empty_strings()).otherwise(F.split(c, " "))
+    """Split cleaned text at spaces, in order; empty text gives an empty list.
+
+    The cleaned text is referenced once, so its regex runs once per row even inside
+    higher-order functions (which Spark evaluates without common-subexpression elimination).
+    """
+    return F.array_remove(F.split(_col(clean), " "), "")
 
 
 def remove_stop_words(tokens, words: Iterable[str]) -> Column:

@@ -26,9 +26,10 @@ def report_order():
     return [F.col("app_name").asc(), F.col("rating").asc_nulls_first(), F.col("rank").asc()]
 
 
-def bigram_counts_by_app_rating(spark: SparkSession, root: str) -> DataFrame:
-    """Every (app_name, rating, bigram) with its number of occurrences."""
-    occ = occurrences(spark, root, "app", keep=["app_name", "rating"])
+def bigram_counts_by_app_rating(spark: SparkSession, root: str, app: str | None = None) -> DataFrame:
+    """Every (app_name, rating, bigram) with its number of occurrences (of one app if given)."""
+    where = None if app is None else F.col("app_name") == F.lit(app)
+    occ = occurrences(spark, root, "app", keep=["app_name", "rating"], where=where)
     return phrase_counts(occ, ["app_name", "rating"], "bigram")
 
 
@@ -60,11 +61,10 @@ def order_app_report(spark: SparkSession, root: str) -> DataFrame:
 def app_rating_slice(spark: SparkSession, root: str, app: str = "Pixel%20Farm%20Saga", rating: int | None = 1) -> DataFrame:
     """The per-app report rows of one encoded app and one rating (None selects NULL ratings).
 
-    The app filter is on the grouping key, so Catalyst pushes it through the ranking and the
-    aggregation down to the Parquet scan.
+    Only the app's rows are read: the app filter is applied at the Parquet scan.
     """
-    report = app_bigram_top10(spark, root)
-    return report.where((F.col("app_name") == F.lit(app)) & F.col("rating").eqNullSafe(F.lit(rating).cast("int")))
+    report = rank_app_bigrams(bigram_counts_by_app_rating(spark, root, app))
+    return report.where(F.col("rating").eqNullSafe(F.lit(rating).cast("int")))
 
 
 def rating_distribution_by_app(spark: SparkSession, root: str) -> DataFrame:

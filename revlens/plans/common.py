@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from revlens.operators.phrases import phrase_occurrences
 from revlens.operators.reviews import drop_incomplete, spread, to_reviews
@@ -30,16 +30,20 @@ def load_reviews(
     scope: str = "global",
     keep: Sequence[str] = (),
     extra: Sequence[str] = (),
+    where: Column | None = None,
 ) -> DataFrame:
     """Normalised reviews with text (and, for the per-app scope, an app), spread for cleaning.
 
-    Only ``content``, ``score`` and the ``keep``/``extra`` columns are read from storage.
+    Only ``content``, ``score`` and the ``keep``/``extra`` columns are read from storage;
+    ``where`` (on stored columns) is applied at the scan, so Parquet can skip row groups.
     """
     keep = list(keep)
     if scope == "app" and "app_name" not in keep:
         keep.append("app_name")
     cols = list(dict.fromkeys([*keep, *extra, "content", "score"]))
     raw = read_table(spark, root, REVIEWS, cols)
+    if where is not None:
+        raw = raw.where(where)
     reviews = drop_incomplete(to_reviews(raw, keep=[*keep, *extra]), scope)
     return spread(reviews)
 
@@ -54,9 +58,10 @@ def occurrences(
     extra: Sequence[str] = (),
     position: str | None = None,
     valid: bool = True,
+    where: Column | None = None,
 ) -> DataFrame:
     """Valid phrase occurrences of the corpus with the ``keep`` columns of each review."""
     row_cols = [c for c in keep if c not in ("rating",)]
-    reviews = load_reviews(spark, root, scope, keep=row_cols, extra=extra)
+    reviews = load_reviews(spark, root, scope, keep=row_cols, extra=extra, where=where)
     stop = load_stop_set(spark, root, scope)
     return phrase_occurrences(reviews, stop, keep=keep, n=n, out=out, position=position, valid=valid)
