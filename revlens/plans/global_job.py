@@ -268,6 +268,9 @@ BIGRAM_REVIEW_FREQUENCY_SQL = f"""WITH numbered AS (SELECT *, row_number() OVER
 SELECT rating, phrase AS bigram, count(DISTINCT rn) AS reviews, count(*) AS occurrences FROM valid GROUP BY ALL
 ORDER BY reviews DESC, occurrences DESC, rating ASC NULLS FIRST, bigram ASC LIMIT 1000"""
 
+# DuckDB statement of bigram_mentions.
+BIGRAM_MENTIONS_SQL = BIGRAM_REVIEW_FREQUENCY_SQL.split("\nORDER BY")[0]
+
 # DuckDB statement of monthly_top_bigrams.
 _MONTH_COLS = "review_id, app_name, CAST(date_trunc('month', timezone('UTC', \"at\")) AS DATE) AS month"
 MONTHLY_TOP_BIGRAMS_SQL = f"""WITH {filtered_cte(cols=_MONTH_COLS)},

@@ -16,6 +16,7 @@ CASES = [
     (global_job.distinct_bigram_pairs, global_job.DISTINCT_BIGRAM_PAIRS_SQL),
     (global_job.global_trigram_top1000, global_job.GLOBAL_TRIGRAM_TOP1000_SQL),
     (global_job.bigram_review_frequency, global_job.BIGRAM_REVIEW_FREQUENCY_SQL),
+    (global_job.bigram_mentions, global_job.BIGRAM_MENTIONS_SQL),
     (global_job.polarized_bigrams, global_job.POLARIZED_BIGRAMS_SQL),
     (global_job.monthly_top_bigrams, global_job.MONTHLY_TOP_BIGRAMS_SQL),
     (app_job.app_bigram_top10, app_job.APP_BIGRAM_TOP10_SQL),
