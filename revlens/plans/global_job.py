@@ -238,6 +238,40 @@ def drops_global_bigram_top1000(
     return run_global_job(spark, dataset, stop_words, k=k, collapse_repeats=True).top
 
 
+def cluster_nodes(spark: SparkSession) -> int:
+    """Worker nodes of the session's cluster: the configured executor count, 1 when local."""
+    if spark.sparkContext.master.startswith("local"):
+        return 1
+    return int(spark.conf.get("spark.executor.instances", "1"))
+
+
+def scaling_benchmark_runs(
+    spark: SparkSession,
+    root: str,
+    target_rows: int = 20_000_000,
+    run_log: str | None = None,
+    nodes: int | None = None,
+) -> DataFrame:
+    """One logged whole-corpus run over the review table replicated past ``target_rows``.
+
+    The replicated corpus is written as Parquet and the job reads it back, exactly as a
+    benchmark run does; the stage timings are appended to ``run_log`` tagged with the cluster's
+    node count. Running this on clusters of different sizes against one run log builds the
+    table that ``scaling_report`` and ``stage_time_breakdown`` summarise. Returns this run's
+    log rows.
+    """
+    from revlens.operators.replicate import replicate_to
+    from revlens.sources.tables import read_table, write_dataset
+
+    dataset = work_path(spark, "benchmark-corpus")
+    reviews = read_table(spark, root, "app_reviews", ["content", "score"])
+    write_dataset(replicate_to(reviews, target_rows, copy=None), dataset)
+    run_log = run_log or work_path(spark, "benchmark-log")
+    stop_words = read_table(spark, root, "stop_words", ["word", "list_name", "used_by"])
+    run = run_global_job(spark, dataset, stop_words, run_log=run_log, nodes=nodes or cluster_nodes(spark))
+    return spark.read.parquet(run.run_log)
+
+
 # DuckDB statement of bigram_counts_by_rating.
 BIGRAM_COUNTS_BY_RATING_SQL = f"""WITH {filtered_cte()},
 {grams_cte(2)}

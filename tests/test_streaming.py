@@ -55,3 +55,20 @@ def test_streaming_drop_ingest_rerun_adds_nothing(spark, data_dir):
     second = rows_of(jobs.streaming_drop_ingest(spark, src, out, ckpt).collect())
     assert first == second
     assert len({(r[0], r[1]) for r in first}) == len(first)
+
+
+def test_daily_windows_emit_closed_days_only(spark, data_dir):
+    src = f"{data_dir}/sf0.001"
+    got = jobs.streaming_daily_bigram_windows(spark, src, lateness="2 days")
+    occ_days = global_job.occurrences(spark, src, "global", keep=["rating", "at"], extra=["at"])
+    from revlens.operators.time import utc_date
+
+    last = spark.read.parquet(f"{src}/app_reviews.parquet").agg(F.max("at")).first()[0]
+    want = (
+        occ_days.select(utc_date("at").alias("day"), "rating", "bigram")
+        .groupBy("day", "rating", "bigram")
+        .count()
+        .where(F.date_add("day", 1) <= F.to_date(F.lit(last) - F.expr("INTERVAL 2 DAYS")))
+    )
+    got_rows = rows_of(got.collect())
+    assert got_rows and got_rows == rows_of(want.collect())
