@@ -33,11 +33,11 @@ def latest_versions(
     rest = [c for c in df.columns if c != key and c not in order]
     rank = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
     row = F.struct(*[F.col(c) for c in df.columns if c != key])
-    aggs = [F.max_by(row, rank).alias("_row")]
-    if versions:
-        aggs.append(F.count_distinct(F.col(order[0])).alias(versions))
-    latest = df.groupBy(key).agg(*aggs)
-    cols = [key, *[F.col(f"_row.{c}").alias(c) for c in df.columns if c != key]]
-    if versions:
-        cols.append(versions)
-    return latest.select(*cols)
+    latest = df.groupBy(key).agg(F.max_by(row, rank).alias("_row"))
+    latest = latest.select(key, *[F.col(f"_row.{c}").alias(c) for c in df.columns if c != key])
+    if not versions:
+        return latest
+    # Counted over (key, first order column) only, so the wide rows are shuffled once; both
+    # sides come out hash-partitioned by key and join without another exchange.
+    counted = df.select(key, order[0]).groupBy(key).agg(F.count_distinct(order[0]).alias(versions))
+    return latest.join(counted, key)

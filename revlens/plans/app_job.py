@@ -13,7 +13,7 @@ from revlens.operators.counts import phrase_counts, top_k_per_group
 from revlens.operators.dedupe import latest_versions
 from revlens.operators.ordering import number_rows
 from revlens.operators.phrases import phrase_occurrences
-from revlens.operators.reviews import drop_incomplete, spread, to_reviews
+from revlens.operators.reviews import drop_incomplete, to_reviews
 from revlens.plans.common import REVIEWS, load_reviews, load_stop_set, occurrences
 from revlens.plans.sql import filtered_cte, grams_cte, rating_sql
 from revlens.sources.tables import read_table
@@ -47,7 +47,7 @@ def latest_app_bigram_top10(spark: SparkSession, root: str, k: int = 10) -> Data
     """The per-app ranking over current reviews only: the latest version of each review id."""
     raw = read_table(spark, root, REVIEWS, ["review_id", "app_name", "content", "score", "at", "ingested_at"])
     current = latest_versions(raw)
-    reviews = spread(drop_incomplete(to_reviews(current, keep=["app_name"]), "app"))
+    reviews = drop_incomplete(to_reviews(current, keep=["app_name"]), "app")
     occ = phrase_occurrences(reviews, load_stop_set(spark, root, "app"), keep=["app_name", "rating"])
     return rank_app_bigrams(phrase_counts(occ, ["app_name", "rating"], "bigram"), k)
 
