@@ -168,9 +168,24 @@ def upsert_reviews(current: DataFrame, drops: DataFrame) -> DataFrame:
     """
     parsed = read_export_table(drops)
     whole = parsed.where(~is_cut_off() & F.col("reviewId").isNotNull())
-    incoming = drop_versions(whole)
-    merged = _latest_by_review(current.select(*incoming.columns).unionByName(incoming))
-    return merged
+    incoming = drop_versions(whole).persist()
+    return merge_changed(current.select(*incoming.columns), incoming, ["review_id"], _latest_by_review)
+
+
+def merge_changed(current: DataFrame, incoming: DataFrame, keys: list, merge) -> DataFrame:
+    """Merge ``incoming`` into ``current`` touching only the keys that ``incoming`` holds.
+
+    Rows of untouched keys pass through unchanged (an anti-join), and only the rows of touched
+    keys (a semi-join) are merged with ``incoming``. The key side of both joins is the small
+    set of incoming keys, which Spark broadcasts when its measured size allows, so the stored
+    table is scanned and filtered but not shuffled. Keys match NULL to NULL.
+    """
+    touched = incoming.select(*keys).distinct().alias("t")
+    stored = current.alias("c")
+    same = [F.col(f"c.{k}").eqNullSafe(F.col(f"t.{k}")) for k in keys]
+    unchanged = stored.join(touched, same, "left_anti")
+    changed = merge(stored.join(touched, same, "left_semi").unionByName(incoming))
+    return unchanged.unionByName(changed)
 
 
 def _stored_versions(reviews: DataFrame) -> DataFrame:
@@ -224,7 +239,12 @@ def incremental_bigram_counts(spark: SparkSession, root: str, store: str | None
     records = parsed.where(~is_cut_off()).select(F.col("content"), F.col("score"))
     reviews = spread(drop_incomplete(to_reviews(records, keep=[]), "global"))
     added = phrase_counts(phrase_occurrences(reviews, load_stop_set(spark, root, "global")), ["rating"], "bigram")
-    merged = counts.unionByName(added).groupBy("rating", "bigram").agg(F.sum("count").cast("bigint").alias("count"))
+    added = added.persist()
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("rating", "bigram").agg(F.sum("count").cast("bigint").alias("count"))
+
+    merged = merge_changed(counts, added, ["rating", "bigram"], add_up)
     now_applied = applied.unionByName(pending.select("drop_id")).distinct()
     table.commit({"data": merged, "applied": now_applied})
     return table.read("data")

@@ -36,12 +36,22 @@ def test_upsert_one_at_a_time_equals_all_at_once_and_rerun(spark, data_dir):
 
 
 def test_incremental_counts_equal_batch_recount(spark, data_dir):
-    src = f"{data_dir}/sf0.001"
+    from revlens.operators.counts import phrase_counts
+    from revlens.operators.phrases import phrase_occurrences
+    from revlens.operators.reviews import drop_incomplete, to_reviews
+    from revlens.plans.common import load_stop_set
+    from revlens.plans.ingest import first_deliveries
+    from revlens.sources.csv_exports import is_cut_off, read_export_table
+
+    src = f"{data_dir}/odd"
     store = _store(spark)
     first = rows_of(incremental_bigram_counts(spark, src, store).collect())
     rerun = rows_of(incremental_bigram_counts(spark, src, store).collect())
     assert first == rerun
-    base = {(r[0], r[1]): r[2] for r in global_job.bigram_counts_by_rating(spark, src).collect()}
-    merged = {(r[0], r[1]): r[2] for r in first}
-    assert all(merged[k] >= v for k, v in base.items())
-    assert sum(merged.values()) > sum(base.values())
+    drops = spark.read.parquet(f"{src}/review_drops.parquet")
+    originals = drops.join(first_deliveries(drops), "drop_id", "left_semi")
+    records = read_export_table(originals).where(~is_cut_off()).select("content", "score")
+    stored = spark.read.parquet(f"{src}/app_reviews.parquet").select("content", "score")
+    everything = drop_incomplete(to_reviews(stored.unionByName(records), keep=[]), "global")
+    recount = rows_of(phrase_counts(phrase_occurrences(everything, load_stop_set(spark, src))).collect())
+    assert first == recount
