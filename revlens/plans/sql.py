@@ -1,4 +1,4 @@
-"""DuckDB reference SQL shared by the per-query statements in the plan modules.
+"""DuckDB statements shared by the per-query statements in the plan modules.
 
 These statements state what the jobs compute, over the tables registered as views under
 their own names. They serve as independent checks of the Spark jobs; the jobs never run them.

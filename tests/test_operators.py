@@ -23,6 +23,9 @@ from revlens.plans.reports import GLOBAL_REPORT_SCHEMA
 from tests.helpers import fresh_path, rows_of
 
 
+# Review texts, scores and app names in this file are made up for the tests.
+
+
 def reviews(spark, rows):
     return spark.createDataFrame(rows, "review_text string, rating int")
 

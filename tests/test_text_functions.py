@@ -16,6 +16,9 @@ from revlens.functions import (
 )
 
 
+# Review texts, scores and app names in this file are made up for the tests.
+
+
 @pytest.fixture(params=["true", "false"])
 def ansi(spark, request):
     old = spark.conf.get("spark.sql.ansi.enabled")
