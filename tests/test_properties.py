@@ -14,9 +14,6 @@ from revlens.plans.common import load_stop_set
 from tests.helpers import rows_of
 
 
-# Review texts, scores and app names in this file are made up for the tests.
-
-
 def test_per_app_counts_sum_below_global_counts(spark, data_dir):
     root = f"{data_dir}/odd"
     per_app = app_job.bigram_counts_by_app_rating(spark, root)
