@@ -49,21 +49,30 @@ def pagerank(edges: DataFrame, graph: str, damping: float = 0.85, rounds: int =
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label every vertex with the smallest vertex id of its component.
 
-    ``vertices`` has ``id``; ``edges`` has ``a`` and ``b`` (undirected). Labels move one hop per
-    round toward smaller ids until nothing changes.
+    ``vertices`` has ``id``; ``edges`` has ``a`` and ``b`` (undirected). Each round a vertex
+    takes the smallest label among itself and its neighbours (hooking), then the label of its
+    label (pointer jumping), which halves the length of label chains; rounds stop when nothing
+    changes. Labels are always ids of the same component and never grow. Only vertices with an
+    edge take part in the rounds; every other vertex is its own component.
     """
     ensure_checkpoint_dir(vertices.sparkSession)
     both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     both = both.checkpoint(eager=True)
-    labels = vertices.select("id", F.col("id").alias("label")).checkpoint(eager=True)
+    linked = both.select(F.col("a").alias("id")).distinct()
+    labels = linked.select("id", F.col("id").alias("label")).checkpoint(eager=True)
     for _ in range(max_rounds):
         offers = labels.join(both.withColumnRenamed("a", "id"), "id").select(F.col("b").alias("id"), F.col("label").alias("offer"))
         best = offers.groupBy("id").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "id", "left").select(
+        hooked = labels.join(best, "id", "left").select(
             "id", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"), F.col("label").alias("_old")
+        )
+        parents = hooked.select(F.col("id").alias("label"), F.col("label").alias("_grand"))
+        jumped = hooked.join(parents, "label", "left").select(
+            "id", F.least(F.col("label"), F.coalesce(F.col("_grand"), F.col("label"))).alias("label"), "_old"
         ).checkpoint(eager=True)
-        changed = updated.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = updated.drop("_old")
+        changed = jumped.where(F.col("label") != F.col("_old")).limit(1).count()
+        labels = jumped.drop("_old")
         if changed == 0:
             break
-    return labels
+    alone = vertices.select("id").join(linked, "id", "left_anti").select("id", F.col("id").alias("label"))
+    return labels.unionByName(alone)
