@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from revlens.operators.counts import phrase_counts, top_k_per_group
 from revlens.operators.dedupe import latest_versions
@@ -19,6 +20,15 @@ from revlens.plans.sql import filtered_cte, grams_cte, rating_sql
 from revlens.sources.tables import read_table
 
 REPORT_COLUMNS = ["app_name", "rating", "rank", "bigram", "count"]
+APP_REPORT_SCHEMA = StructType(
+    [
+        StructField("app_name", StringType()),
+        StructField("rating", IntegerType()),
+        StructField("rank", IntegerType()),
+        StructField("bigram", StringType()),
+        StructField("count", LongType()),
+    ]
+)
 
 
 def report_order():
@@ -38,11 +48,22 @@ def rank_app_bigrams(counts: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select(*REPORT_COLUMNS)
 
 
-def app_bigram_top10(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    """Ranks 1..k of each (app_name, rating) group by count, then bigram."""
+def app_top_bigrams(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Ranks 1..k of each (app_name, rating) group by count, then bigram (a lazy DataFrame)."""
     return rank_app_bigrams(bigram_counts_by_app_rating(spark, root), k)
 
 
+def app_bigram_top10(spark: SparkSession, root: str, k: int = 10, report: str | None = None) -> DataFrame:
+    """The per-app job: ranks 1..k of every (app_name, rating) group, written as one CSV report
+    ordered by app, rating (NULL first) and rank, and returned as read back from that file."""
+    from revlens.session import work_path
+    from revlens.sources.reports import read_report, write_report
+
+    report = report or work_path(spark, "app-report")
+    write_report(app_top_bigrams(spark, root, k), report, report_order())
+    return read_report(spark, report, APP_REPORT_SCHEMA)
+
+
 def latest_app_bigram_top10(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The per-app ranking over current reviews only: the latest version of each review id."""
     raw = read_table(spark, root, REVIEWS, ["review_id", "app_name", "content", "score", "at", "ingested_at"])
@@ -54,7 +75,7 @@ def latest_app_bigram_top10(spark: SparkSession, root: str, k: int = 10) -> Data
 
 def order_app_report(spark: SparkSession, root: str) -> DataFrame:
     """The per-app report numbered in export order."""
-    numbered = number_rows(app_bigram_top10(spark, root), report_order(), "row_no")
+    numbered = number_rows(app_top_bigrams(spark, root), report_order(), "row_no")
     return numbered.select("row_no", *REPORT_COLUMNS)
 
 

@@ -34,11 +34,27 @@ def bigram_counts_by_rating(spark: SparkSession, root: str, scope: str = "global
     return phrase_counts(occurrences(spark, root, scope), ["rating"], "bigram")
 
 
-def global_bigram_top1000(spark: SparkSession, root: str, k: int = 1000) -> DataFrame:
-    """The ``k`` most frequent (rating, bigram) pairs; ties by rating (NULL first), then bigram."""
+def top_bigrams(spark: SparkSession, root: str, k: int = 1000) -> DataFrame:
+    """The ``k`` most frequent (rating, bigram) pairs; ties by rating (NULL first), then bigram.
+
+    A lazy DataFrame, for composing with other jobs; ``global_bigram_top1000`` is the logged job.
+    """
     return top_k(bigram_counts_by_rating(spark, root), k, "bigram")
 
 
+def global_bigram_top1000(
+    spark: SparkSession, root: str, k: int = 1000, report: str | None = None, run_log: str | None = None
+) -> DataFrame:
+    """The whole-corpus job over the stored review table, run and logged.
+
+    Reads only ``content`` and ``score``, counts every (rating, bigram) group (the number of
+    groups is reported), writes the top ``k`` as one CSV report ordered by count, appends the
+    stage timings to the run log, and returns the report as read back from its file.
+    """
+    stop_words = spark.read.parquet(f"{root.rstrip('/')}/stop_words.parquet")
+    return run_global_job(spark, f"{root.rstrip('/')}/app_reviews.parquet", stop_words, report, run_log, k).top
+
+
 def global_trigram_top1000(spark: SparkSession, root: str, k: int = 1000) -> DataFrame:
     """The whole-corpus ranking with three-word phrases."""
     occ = occurrences(spark, root, "global", n=3, out="trigram")

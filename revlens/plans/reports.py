@@ -16,8 +16,8 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from revlens.functions.labels import polarity, signed_count, thousands_label
 from revlens.functions.names import decode_name
 from revlens.operators.counts import ranking_order
-from revlens.plans.app_job import app_bigram_top10, report_order
-from revlens.plans.global_job import GLOBAL_BIGRAM_TOP1000_SQL, global_bigram_top1000
+from revlens.plans.app_job import APP_REPORT_SCHEMA, app_top_bigrams, report_order
+from revlens.plans.global_job import GLOBAL_BIGRAM_TOP1000_SQL, top_bigrams
 from revlens.session import work_path
 from revlens.sources.reports import read_report, write_report
 from revlens.sources.tables import read_table
@@ -25,15 +25,6 @@ from revlens.sources.tables import read_table
 GLOBAL_REPORT_SCHEMA = StructType(
     [StructField("rating", IntegerType()), StructField("bigram", StringType()), StructField("count", LongType())]
 )
-APP_REPORT_SCHEMA = StructType(
-    [
-        StructField("app_name", StringType()),
-        StructField("rating", IntegerType()),
-        StructField("rank", IntegerType()),
-        StructField("bigram", StringType()),
-        StructField("count", LongType()),
-    ]
-)
 
 # App name candidates for the drill-down charts, in the order they are tried.
 DEFAULT_CANDIDATES = ("Chess Club", "Pixel Farm", "harbor", "Snap+Share", "Sleepy Owl", "Orbit Chat")
@@ -46,14 +37,14 @@ def global_order():
 def saved_global_report(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Write the global top list as one ordered CSV report and read it back."""
     path = path or work_path(spark, "global-report")
-    write_report(global_bigram_top1000(spark, root), path, global_order())
+    write_report(top_bigrams(spark, root), path, global_order())
     return read_report(spark, path, GLOBAL_REPORT_SCHEMA)
 
 
 def saved_app_report(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Write the per-app report as one ordered CSV report and read it back."""
     path = path or work_path(spark, "app-report")
-    write_report(app_bigram_top10(spark, root), path, report_order())
+    write_report(app_top_bigrams(spark, root), path, report_order())
     return read_report(spark, path, APP_REPORT_SCHEMA)
 
 
@@ -74,13 +65,13 @@ def first_of_rating(top: DataFrame, rating: int, k: int, position: str = "positi
 
 def top_bigrams_for_rating(spark: SparkSession, root: str, rating: int = 5, k: int = 10) -> DataFrame:
     """The first ``k`` bigrams of one rating taken from the global top list."""
-    rows = first_of_rating(global_bigram_top1000(spark, root), rating, k)
+    rows = first_of_rating(top_bigrams(spark, root), rating, k)
     return rows.select("position", "rating", "bigram", "count")
 
 
 def signed_driver_counts(spark: SparkSession, root: str, negative: int = 1, positive: int = 5) -> DataFrame:
     """Top-list rows of the two extreme ratings with signed counts, polarity and a label."""
-    top = global_bigram_top1000(spark, root).where(F.col("rating").isin(negative, positive))
+    top = top_bigrams(spark, root).where(F.col("rating").isin(negative, positive))
     signed = top.withColumn("signed_count", signed_count("rating", "count", negative))
     return signed.select(
         "rating", "bigram", "signed_count", polarity("signed_count").alias("polarity"), thousands_label("count").alias("label")
@@ -141,7 +132,7 @@ def resolve_report_apps(
     spark: SparkSession, root: str, candidates: Sequence[str] = DEFAULT_CANDIDATES, limit: int = 4
 ) -> DataFrame:
     """The first ``limit`` candidates found among the apps of the per-app report."""
-    apps = app_bigram_top10(spark, root).select("app_name").distinct()
+    apps = app_top_bigrams(spark, root).select("app_name").distinct()
     return resolve_candidates(apps, candidates, limit).select("position", "candidate", "app_name")
 
 

@@ -10,7 +10,7 @@ def plan_of(df) -> str:
 
 
 def test_global_job_reads_two_columns_and_has_no_python(spark, data_dir):
-    df = global_job.global_bigram_top1000(spark, f"{data_dir}/sf0.001")
+    df = global_job.top_bigrams(spark, f"{data_dir}/sf0.001")
     plan = plan_of(df)
     assert "TakeOrderedAndProject" in plan
     assert "ReadSchema: struct<content:string,score:string>" in df._jdf.queryExecution().executedPlan().toString() or "content" in plan
@@ -20,13 +20,13 @@ def test_global_job_reads_two_columns_and_has_no_python(spark, data_dir):
 
 
 def test_scan_schema_is_pruned(spark, data_dir):
-    df = global_job.global_bigram_top1000(spark, f"{data_dir}/sf0.001")
+    df = global_job.top_bigrams(spark, f"{data_dir}/sf0.001")
     scan = df._jdf.queryExecution().executedPlan().toString()
     assert "user_name" not in scan and "reply_content" not in scan
 
 
 def test_per_app_ranking_uses_group_limit(spark, data_dir):
-    df = app_job.app_bigram_top10(spark, f"{data_dir}/sf0.001")
+    df = app_job.app_top_bigrams(spark, f"{data_dir}/sf0.001")
     df.collect()
     assert "WindowGroupLimit" in df._jdf.queryExecution().executedPlan().toString()
 
@@ -41,3 +41,14 @@ def test_partitioned_read_prunes_partitions(spark, data_dir):
     df = storage.write_reviews_by_app(spark, f"{data_dir}/sf0.001")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "isnotnull(app_name" in plan
+
+
+def test_logged_run_writes_report_and_log(spark, data_dir):
+    from tests.helpers import fresh_path
+
+    report, log = fresh_path(spark, "report"), fresh_path(spark, "log")
+    top = global_job.global_bigram_top1000(spark, f"{data_dir}/sf0.001", report=report, run_log=log)
+    assert [tuple(r) for r in top.collect()] == [tuple(r) for r in global_job.top_bigrams(spark, f"{data_dir}/sf0.001").collect()]
+    assert len(spark.read.text(report).inputFiles()) == 1
+    stages = [r["stage"] for r in spark.read.parquet(log).orderBy("stage").collect()]
+    assert stages == ["1_Load_IO", "2_NLP_Definition", "3_MapReduce_Calc", "Total_Execution"]
