@@ -163,7 +163,7 @@ class GlobalRun:
     """Outcome of one logged run of the whole-corpus job."""
 
     top: DataFrame
-    reviews: int
+    reviews: int | None
     groups: int
     seconds: dict = field(default_factory=dict)
     report: str = ""
@@ -194,13 +194,16 @@ def run_global_job(
     fmt: str = "parquet",
     nodes: int | None = None,
     collapse_repeats: bool = False,
+    count_reviews: bool = False,
 ) -> GlobalRun:
     """The whole-corpus job as a logged run over a stored review dataset.
 
-    Reads only ``content`` and ``score``; counts the reviews with text (load), defines the text
-    pipeline (plan), counts every (rating, bigram) group and reports how many there are
-    (compute), writes the top ``k`` as one CSV ordered by count, and appends one timing row per
-    stage to the Parquet run log.
+    Reads only ``content`` and ``score`` (load; with ``count_reviews`` it also counts the
+    reviews with text, which costs one more scan), defines the text pipeline (plan), counts
+    every (rating, bigram) group and reports how many there are (compute), writes the top ``k``
+    as one CSV ordered by count, and appends one timing row per stage to the Parquet run log.
+    The group counts are kept (memory, spilling to disk) between the group total and the
+    export, so the text pipeline runs once.
     """
     report = report or work_path(spark, "global-top")
     run_log = run_log or work_path(spark, "run-log")
@@ -208,7 +211,7 @@ def run_global_job(
     begin = t0 = time.perf_counter()
     raw = spark.read.parquet(dataset).select("content", "score")
     reviews = drop_incomplete(to_reviews(raw, keep=[]), "global")
-    n_reviews = reviews.count()
+    n_reviews = reviews.count() if count_reviews else None
     load = time.perf_counter() - t0
 
     t0 = time.perf_counter()
