@@ -35,6 +35,7 @@ def similar_groups(items: DataFrame, threshold: float = 0.8, min_tokens: int = 3
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be in (0, 1]")
     sets = items.where(F.size("tokens") >= min_tokens).select("id", F.array_sort("tokens").alias("tokens"))
+    sets = sets.checkpoint(eager=True)
     reps = sets.groupBy("tokens").agg(F.min("id").alias("rep")).select("rep", "tokens", F.size("tokens").alias("n"))
     reps = reps.checkpoint(eager=True)
     member = sets.join(reps.select("tokens", "rep"), "tokens").select("id", "rep")

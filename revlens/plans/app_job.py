@@ -88,6 +88,40 @@ def app_rating_slice(spark: SparkSession, root: str, app: str = "Pixel%20Farm%20
     return report.where(F.col("rating").eqNullSafe(F.lit(rating).cast("int")))
 
 
+def app_distinctive_bigrams(spark: SparkSession, root: str, k: int = 10, min_count: int = 5) -> DataFrame:
+    """Bigrams that set an app apart: per (app_name, rating), the ``k`` bigrams with the highest
+    lift, i.e. their share of the app's bigram occurrences at that rating divided by their
+    share among all apps at that rating. Only bigrams the app uses at least ``min_count`` times
+    rank; ties by count descending, then bigram.
+
+    Built from the per-app counts with three aggregations (per group, per rating and bigram,
+    per rating) joined on their keys: no step sees more than one group's totals at a time.
+    """
+    # Written once to the checkpoint folder: four branches below read it.
+    counts = bigram_counts_by_app_rating(spark, root).checkpoint(eager=True)
+    group_total = counts.groupBy("app_name", "rating").agg(F.sum("count").alias("_group"))
+    phrase_total = counts.groupBy("rating", "bigram").agg(F.sum("count").alias("_phrase"))
+    rating_total = counts.groupBy("rating").agg(F.sum("count").alias("_rating"))
+    on_rating = F.col("c.rating").eqNullSafe(F.col("r.rating"))
+    joined = (
+        counts.where(F.col("count") >= min_count).alias("c")
+        .join(group_total.alias("g"), (F.col("c.app_name") == F.col("g.app_name")) & F.col("c.rating").eqNullSafe(F.col("g.rating")))
+        .join(phrase_total.alias("p"), F.col("c.rating").eqNullSafe(F.col("p.rating")) & (F.col("c.bigram") == F.col("p.bigram")))
+        .join(rating_total.alias("r"), on_rating)
+    )
+    lift = (F.col("c.count") / F.col("_group")) / (F.col("_phrase") / F.col("_rating"))
+    scored = joined.select(
+        F.col("c.app_name").alias("app_name"),
+        F.col("c.rating").alias("rating"),
+        F.col("c.bigram").alias("bigram"),
+        F.col("c.count").alias("count"),
+        lift.alias("lift"),
+    )
+    w = Window.partitionBy("app_name", "rating").orderBy(F.col("lift").desc(), F.col("count").desc(), F.col("bigram").asc())
+    ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return ranked.select("app_name", "rating", "rank", "bigram", "count", "lift")
+
+
 def rating_distribution_by_app(spark: SparkSession, root: str) -> DataFrame:
     """Reviews per (app_name, rating) and their share of the app's reviews."""
     reviews = load_reviews(spark, root, "app", keep=["app_name"])
@@ -116,6 +150,21 @@ FROM ({APP_BIGRAM_TOP10_SQL})"""
 # DuckDB statement of app_rating_slice with its default parameters.
 APP_RATING_SLICE_SQL = f"""SELECT * FROM ({APP_BIGRAM_TOP10_SQL}) WHERE app_name = 'Pixel%20Farm%20Saga' AND rating = 1"""
 
+# DuckDB statement of app_distinctive_bigrams with its default parameters.
+APP_DISTINCTIVE_BIGRAMS_SQL = f"""{_APP_COUNTS},
+g AS (SELECT app_name, rating, sum(count) AS gt FROM counts GROUP BY ALL),
+p AS (SELECT rating, bigram, sum(count) AS pt FROM counts GROUP BY ALL),
+r AS (SELECT rating, sum(count) AS rt FROM counts GROUP BY ALL),
+s AS (
+  SELECT c.app_name, c.rating, c.bigram, c.count, (c.count / g.gt) / (p.pt / r.rt) AS lift
+  FROM counts c
+  JOIN g ON c.app_name = g.app_name AND c.rating IS NOT DISTINCT FROM g.rating
+  JOIN p ON c.rating IS NOT DISTINCT FROM p.rating AND c.bigram = p.bigram
+  JOIN r ON c.rating IS NOT DISTINCT FROM r.rating
+  WHERE c.count >= 5),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY app_name, rating ORDER BY lift DESC, count DESC, bigram ASC) AS rank FROM s)
+SELECT app_name, rating, CAST(rank AS INTEGER) AS rank, bigram, count, lift FROM ranked WHERE rank <= 10"""
+
 # DuckDB statement of rating_distribution_by_app.
 RATING_DISTRIBUTION_BY_APP_SQL = f"""WITH r AS (
   SELECT app_name, {rating_sql('score')} AS rating FROM app_reviews WHERE content IS NOT NULL AND app_name IS NOT NULL),

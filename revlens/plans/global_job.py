@@ -119,7 +119,8 @@ def polarized_bigrams(spark: SparkSession, root: str, min_total: int = 50, k: in
         F.sum(F.when(F.col("rating") == 5, F.col("count")).otherwise(F.lit(0))).cast("bigint").alias("pos"),
     )
     total = F.col("neg") + F.col("pos")
-    qualifying = per.where(total >= min_total).withColumn("neg_share", F.col("neg") / total)
+    # Written once: counted here and read by both lists below.
+    qualifying = per.where(total >= min_total).withColumn("neg_share", F.col("neg") / total).checkpoint(eager=True)
     negative = qualifying.orderBy(F.col("neg_share").desc(), total.desc(), F.col("bigram").asc()).limit(k)
     candidates = qualifying
     if qualifying.count() >= 2 * k:

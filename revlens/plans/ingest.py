@@ -168,7 +168,7 @@ def upsert_reviews(current: DataFrame, drops: DataFrame) -> DataFrame:
     """
     parsed = read_export_table(drops)
     whole = parsed.where(~is_cut_off() & F.col("reviewId").isNotNull())
-    incoming = drop_versions(whole).persist()
+    incoming = drop_versions(whole).checkpoint(eager=True)
     return merge_changed(current.select(*incoming.columns), incoming, ["review_id"], _latest_by_review)
 
 
@@ -239,7 +239,7 @@ def incremental_bigram_counts(spark: SparkSession, root: str, store: str | None
     records = parsed.where(~is_cut_off()).select(F.col("content"), F.col("score"))
     reviews = spread(drop_incomplete(to_reviews(records, keep=[]), "global"))
     added = phrase_counts(phrase_occurrences(reviews, load_stop_set(spark, root, "global")), ["rating"], "bigram")
-    added = added.persist()
+    added = added.checkpoint(eager=True)
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy("rating", "bigram").agg(F.sum("count").cast("bigint").alias("count"))

@@ -25,6 +25,7 @@ CASES = [
     (app_job.order_app_report, app_job.ORDER_APP_REPORT_SQL),
     (app_job.app_rating_slice, app_job.APP_RATING_SLICE_SQL),
     (app_job.rating_distribution_by_app, app_job.RATING_DISTRIBUTION_BY_APP_SQL),
+    (app_job.app_distinctive_bigrams, app_job.APP_DISTINCTIVE_BIGRAMS_SQL),
     (steps.normalize_reviews, steps.NORMALIZE_REVIEWS_SQL),
     (steps.drop_incomplete_reviews, steps.DROP_INCOMPLETE_REVIEWS_SQL),
     (steps.clean_review_text, steps.CLEAN_REVIEW_TEXT_SQL),
