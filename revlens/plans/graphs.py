@@ -25,7 +25,8 @@ def keyphrase_rank(spark: SparkSession, root: str, top: int = 25, rounds: int =
     a word ranks high when it sits next to many other well-connected words, not merely when
     it is frequent. Returns the ``top`` words of each rating (NULL rating is its own graph).
     """
-    counts = bigram_counts_by_rating(spark, root)
+    # Written once: both directions of every edge are read from it.
+    counts = bigram_counts_by_rating(spark, root).checkpoint(eager=True)
     graph = F.coalesce(F.col("rating").cast("string"), F.lit(NO_RATING))
     words = F.split("bigram", " ")
     pairs = counts.select(graph.alias("g"), words[0].alias("x"), words[1].alias("y"), "count")

@@ -209,7 +209,7 @@ def incremental_review_upsert(spark: SparkSession, root: str, store: str | None
     applied = table.read("applied")
     if current is None:
         base = read_table(spark, root, REVIEWS, [*STORED_COLUMNS, "ingested_at"])
-        current = _latest_by_review(_stored_versions(base))
+        current = _latest_by_review(_stored_versions(base)).checkpoint(eager=True)
         applied = spark.createDataFrame([], "drop_id bigint")
     drops = read_table(spark, root, DROPS, ["drop_id", "file_name", "landed_at", "csv_text"])
     pending = drops.join(applied, "drop_id", "left_anti")
@@ -230,7 +230,7 @@ def incremental_bigram_counts(spark: SparkSession, root: str, store: str | None
     counts = table.read("data")
     applied = table.read("applied")
     if counts is None:
-        counts = phrase_counts(occurrences(spark, root, "global"), ["rating"], "bigram")
+        counts = phrase_counts(occurrences(spark, root, "global"), ["rating"], "bigram").checkpoint(eager=True)
         applied = spark.createDataFrame([], "drop_id bigint")
     drops = read_table(spark, root, DROPS, ["drop_id", "file_name", "landed_at", "csv_text"])
     pending = drops.join(applied, "drop_id", "left_anti")
