@@ -29,7 +29,7 @@ from revlens.sources.csv_exports import (
     typed,
 )
 from revlens.sources.tables import read_dataset, read_table, write_dataset
-from revlens.sources.versioned import VersionedTable
+from revlens.sources.bucketed import DEFAULT_BUCKETS, BucketedTable
 
 log = logging.getLogger(__name__)
 
@@ -198,42 +198,50 @@ def _stored_versions(reviews: DataFrame) -> DataFrame:
     )
 
 
-def incremental_review_upsert(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+def incremental_review_upsert(
+    spark: SparkSession, root: str, store: str | None = None, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Apply every not-yet-applied drop to the stored review table and return the result.
 
-    The table lives at ``store`` as a versioned table whose versions also record the ids of
-    applied drops; a rerun, or a re-delivered file, changes nothing.
+    The table lives at ``store`` in hash buckets of ``review_id``; each run reads and rewrites
+    only the buckets its drops touch, and records the ids of applied drops with the version, so
+    a rerun, or a re-delivered file, changes nothing.
     """
-    table = VersionedTable(spark, store or work_path(spark, "reviews-upsert"))
-    current = table.read("data")
-    applied = table.read("applied")
-    if current is None:
+    table = BucketedTable(spark, store or work_path(spark, "reviews-upsert"), ["review_id"], buckets)
+    if table.latest() is None:
         base = read_table(spark, root, REVIEWS, [*STORED_COLUMNS, "ingested_at"])
-        current = _latest_by_review(_stored_versions(base)).checkpoint(eager=True)
-        applied = spark.createDataFrame([], "drop_id bigint")
+        table.commit(
+            _latest_by_review(_stored_versions(base)), range(buckets), {"applied": spark.createDataFrame([], "drop_id bigint")}
+        )
+    applied = table.side("applied")
     drops = read_table(spark, root, DROPS, ["drop_id", "file_name", "landed_at", "csv_text"])
-    pending = drops.join(applied, "drop_id", "left_anti")
-    merged = upsert_reviews(current, pending)
-    now_applied = applied.unionByName(pending.select("drop_id")).distinct()
-    table.commit({"data": merged, "applied": now_applied})
-    return table.read("data").select(*STORED_COLUMNS)
+    pending = drops.join(applied, "drop_id", "left_anti").checkpoint(eager=True)
+    whole = read_export_table(pending).where(~is_cut_off() & F.col("reviewId").isNotNull())
+    incoming = drop_versions(whole).checkpoint(eager=True)
+    touched = table.touched(incoming)
+    merged = merge_changed(table.read(only=touched), incoming, ["review_id"], _latest_by_review)
+    table.commit(merged, touched, {"applied": applied.unionByName(pending.select("drop_id")).distinct()})
+    return table.read().select(*STORED_COLUMNS)
 
 
-def incremental_bigram_counts(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+def incremental_bigram_counts(
+    spark: SparkSession, root: str, store: str | None = None, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Per-rating bigram counts kept current by adding each new drop's occurrences.
 
     Starts from the counts over the stored reviews; each drop not applied yet adds the valid
     bigram occurrences of its whole records (cut-off records and re-delivered files add
-    nothing). Applied drop ids are stored with every version, so reruns add nothing twice.
+    nothing). Counts are stored in hash buckets of (rating, bigram) and only the buckets a run
+    touches are rewritten; applied drop ids are stored with every version, so reruns add
+    nothing twice.
     """
-    table = VersionedTable(spark, store or work_path(spark, "bigram-counts"))
-    counts = table.read("data")
-    applied = table.read("applied")
-    if counts is None:
-        counts = phrase_counts(occurrences(spark, root, "global"), ["rating"], "bigram").checkpoint(eager=True)
-        applied = spark.createDataFrame([], "drop_id bigint")
+    table = BucketedTable(spark, store or work_path(spark, "bigram-counts"), ["rating", "bigram"], buckets)
+    if table.latest() is None:
+        counts = phrase_counts(occurrences(spark, root, "global"), ["rating"], "bigram")
+        table.commit(counts, range(buckets), {"applied": spark.createDataFrame([], "drop_id bigint")})
+    applied = table.side("applied")
     drops = read_table(spark, root, DROPS, ["drop_id", "file_name", "landed_at", "csv_text"])
-    pending = drops.join(applied, "drop_id", "left_anti")
+    pending = drops.join(applied, "drop_id", "left_anti").checkpoint(eager=True)
     originals = pending.join(first_deliveries(drops), "drop_id", "left_semi")
     parsed = read_export_table(originals)
     records = parsed.where(~is_cut_off()).select(F.col("content"), F.col("score"))
@@ -244,8 +252,7 @@ def incremental_bigram_counts(spark: SparkSession, root: str, store: str | None
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy("rating", "bigram").agg(F.sum("count").cast("bigint").alias("count"))
 
-    merged = merge_changed(counts, added, ["rating", "bigram"], add_up)
-    now_applied = applied.unionByName(pending.select("drop_id")).distinct()
-    table.commit({"data": merged, "applied": now_applied})
-    return table.read("data")
-
+    touched = table.touched(added)
+    merged = merge_changed(table.read(only=touched), added, ["rating", "bigram"], add_up)
+    table.commit(merged, touched, {"applied": applied.unionByName(pending.select("drop_id")).distinct()})
+    return table.read()

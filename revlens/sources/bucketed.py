@@ -1,0 +1,122 @@
+"""A stored table kept in hash buckets of its key, replaced bucket by bucket.
+
+Layout under ``root``:
+
+* ``data/bucket=<b>/v=<tag>/`` -- the rows of bucket ``b`` as written by one run (``tag`` is
+  the version number plus a random suffix, so a failed attempt never mixes with a rerun);
+* ``manifest/v=<n>/buckets`` -- which data folder is current for every bucket at version ``n``;
+* ``manifest/v=<n>/<side>`` -- side tables of the version (e.g. ids of applied inputs);
+* ``manifest/v=<n>/_COMMITTED`` -- empty marker, created last.
+
+Readers take the highest committed manifest and read only the folders it names. A run that
+changes a few keys rewrites only their buckets; untouched buckets stay where they are. A run
+that stops midway leaves the previous version in force. Paths go through Hadoop's FileSystem
+API, so the same code works on HDFS, S3 or a local disk. The number of buckets is fixed when
+the table is created; the manifest (one row per bucket) is what the driver reads.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+MARKER = "_COMMITTED"
+DEFAULT_BUCKETS = 64
+# Change sets up to this many rows are written as one file per bucket.
+SMALL_CHANGE_ROWS = 5_000_000
+
+
+def bucket_of(keys: Sequence[str], buckets: int) -> Column:
+    """The bucket of a row: a 64-bit hash of its key columns, modulo the bucket count."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+class BucketedTable:
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], buckets: int = DEFAULT_BUCKETS):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = list(keys)
+        self.buckets = buckets
+        jvm = spark.sparkContext._jvm
+        self._path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._known: tuple[int, dict[int, str]] | None = None
+
+    def _manifest(self, version: int) -> str:
+        return f"{self.root}/manifest/v={version}"
+
+    def latest(self) -> int | None:
+        """The highest committed version, or None when nothing was committed yet."""
+        folder = self._path(f"{self.root}/manifest")
+        if not self._fs.exists(folder):
+            return None
+        best = None
+        for status in self._fs.listStatus(folder):
+            name = status.getPath().getName()
+            if name.startswith("v=") and self._fs.exists(self._path(f"{self._manifest(int(name[2:]))}/{MARKER}")):
+                version = int(name[2:])
+                best = version if best is None or version > best else best
+        return best
+
+    def _current(self, version: int) -> dict[int, str]:
+        if self._known is None or self._known[0] != version:
+            rows = self.spark.read.parquet(f"{self._manifest(version)}/buckets").collect()
+            self._known = (version, {r["bucket"]: r["tag"] for r in rows})
+        return dict(self._known[1])
+
+    def read(self, only: Sequence[int] | None = None) -> DataFrame | None:
+        """The current rows (of buckets ``only`` when given), without the bucket columns."""
+        version = self.latest()
+        if version is None:
+            return None
+        current = self._current(version)
+        wanted = sorted(current) if only is None else sorted(set(only) & set(current))
+        paths = [f"{self.root}/data/bucket={b}/v={current[b]}" for b in wanted]
+        schema = self.spark.read.parquet(f"{self._manifest(version)}/schema").schema
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", f"{self.root}/data").parquet(*paths).select(*schema.fieldNames())
+
+    def side(self, name: str) -> DataFrame | None:
+        version = self.latest()
+        return None if version is None else self.spark.read.parquet(f"{self._manifest(version)}/{name}")
+
+    def touched(self, rows: DataFrame) -> list[int]:
+        """Buckets that the keys of ``rows`` fall into (at most the bucket count)."""
+        found = rows.select(bucket_of(self.keys, self.buckets).alias("b")).distinct().collect()
+        return sorted(r["b"] for r in found)
+
+    def commit(self, changed: DataFrame, buckets: Sequence[int], sides: dict[str, DataFrame] | None = None) -> int:
+        """Write ``changed`` as the new content of ``buckets`` and commit a new version.
+
+        ``changed`` must hold every current row of those buckets (and only of those).
+        """
+        previous = self.latest()
+        current = {} if previous is None else self._current(previous)
+        version = 0 if previous is None else previous + 1
+        tag = f"{version}-{uuid.uuid4().hex[:8]}"
+        cols = changed.columns
+        staged = changed.select(*cols, bucket_of(self.keys, self.buckets).alias("bucket"), F.lit(tag).alias("v"))
+        staged = staged.checkpoint(eager=True)
+        if staged.limit(SMALL_CHANGE_ROWS + 1).count() <= SMALL_CHANGE_ROWS:
+            # A small change set is written one file per bucket instead of one per task.
+            staged = staged.repartition("bucket")
+        staged.write.mode("append").partitionBy("bucket", "v").parquet(f"{self.root}/data")
+        for b in buckets:
+            if self._fs.exists(self._path(f"{self.root}/data/bucket={b}/v={tag}")):
+                current[b] = tag
+            else:
+                current.pop(b, None)
+        manifest = self._manifest(version)
+        self.spark.createDataFrame(sorted(current.items()), "bucket int, tag string").write.mode("overwrite").parquet(
+            f"{manifest}/buckets"
+        )
+        self.spark.createDataFrame([], changed.schema).write.mode("overwrite").parquet(f"{manifest}/schema")
+        for name, df in (sides or {}).items():
+            df.write.mode("overwrite").parquet(f"{manifest}/{name}")
+        self._fs.create(self._path(f"{manifest}/{MARKER}"), True).close()
+        self._known = (version, dict(current))
+        return version
