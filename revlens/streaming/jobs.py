@@ -6,8 +6,10 @@ input. Sinks are idempotent per micro-batch: a batch writes into its own ``batch
 in overwrite mode, so a batch replayed after a failure replaces its earlier, partial output.
 
 Running counts use update mode: each batch writes only the keys whose counts changed, with
-their new totals. Counts never decrease, so the current table is the largest count per key
-across batches (no rewrite of the whole table per batch).
+their new totals, under ``updates/batch=<id>``. Counts never decrease, so the current table is
+the largest count per key across batches (no rewrite of the whole table per batch).
+``compact_counts`` folds everything published so far into ``base/upto=<id>``; later reads
+take the newest base and only the batches after it.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from revlens.operators.time import parse_utc, utc_date
 from revlens.plans.ingest import split_quarantine
 
 DROPS = "review_drops"
+MARKER = "_COMMITTED"
 # Timestamp layout used when rows are serialised for comparison (keeps microseconds).
 EXACT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -57,11 +60,32 @@ def table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int
 
 def _write_batch(out: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{out}/updates/batch={batch_id}")
 
     return write
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _latest_base(spark: SparkSession, out: str) -> int | None:
+    """Batch id up to which the newest committed base folds the updates, if any."""
+    folder, fs = _fs(spark, f"{out}/base")
+    if not fs.exists(folder):
+        return None
+    jvm = spark.sparkContext._jvm
+    done = [
+        int(s.getPath().getName()[len("upto="):])
+        for s in fs.listStatus(folder)
+        if s.getPath().getName().startswith("upto=")
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{out}/base/{s.getPath().getName()}/{MARKER}"))
+    ]
+    return max(done) if done else None
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait until an ``availableNow`` query has consumed everything, surfacing failures."""
     query.awaitTermination()
@@ -93,9 +117,51 @@ def start_bigram_counts(
 
 
 def current_counts(spark: SparkSession, out: str, keys: Sequence[str] = ("rating",)) -> DataFrame:
-    """The latest published count of every key: counts only grow, so the largest one."""
-    updates = spark.read.parquet(out)
-    return updates.groupBy(*keys, "bigram").agg(F.max("count").alias("count"))
+    """The latest published count of every key: counts only grow, so the largest one.
+
+    Reads the newest compacted base and only the update batches published after it (the batch
+    number is a partition column, so older batch folders are pruned, not scanned).
+    """
+    cols = [*keys, "bigram", "count"]
+    upto = _latest_base(spark, out)
+    parts = []
+    if upto is not None:
+        parts.append(spark.read.parquet(f"{out}/base/upto={upto}").select(*cols))
+    updates_path, fs = _fs(spark, f"{out}/updates")
+    if fs.exists(updates_path):
+        updates = spark.read.parquet(f"{out}/updates")
+        if upto is not None:
+            updates = updates.where(F.col("batch") > upto)
+        parts.append(updates.select(*cols))
+    if not parts:
+        raise FileNotFoundError(f"no counts published under {out}")
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return rows.groupBy(*keys, "bigram").agg(F.max("count").alias("count"))
+
+
+def compact_counts(spark: SparkSession, out: str, keys: Sequence[str] = ("rating",)) -> int | None:
+    """Fold every published update into a new base; returns the last batch id folded.
+
+    Safe to run while the stream keeps publishing: batches after the folded one stay visible
+    as updates. The base is committed by an empty marker written last.
+    """
+    updates_path, fs = _fs(spark, f"{out}/updates")
+    if not fs.exists(updates_path):
+        return None
+    last = spark.read.parquet(f"{out}/updates").agg(F.max("batch")).first()[0]
+    if last is None or last == _latest_base(spark, out):
+        return _latest_base(spark, out)
+    upto = _latest_base(spark, out)
+    cols = [*keys, "bigram", "count"]
+    parts = [spark.read.parquet(f"{out}/updates").where(F.col("batch") <= last).select(*cols)]
+    if upto is not None:
+        parts.append(spark.read.parquet(f"{out}/base/upto={upto}").select(*cols))
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    folded = rows.groupBy(*keys, "bigram").agg(F.max("count").alias("count"))
+    folded.write.mode("overwrite").parquet(f"{out}/base/upto={last}")
+    marker, fs = _fs(spark, f"{out}/base/upto={last}/{MARKER}")
+    fs.create(marker, True).close()
+    return last
 
 
 def streaming_bigram_counts(spark: SparkSession, root: str, out: str | None = None, checkpoint: str | None = None) -> DataFrame:

@@ -29,9 +29,10 @@ def test_streaming_counts_survive_restart(spark, data_dir):
     root = _split_reviews(spark, src, 3)
     out, ckpt = _fresh(spark, "out"), _fresh(spark, "ckpt")
     jobs.run_to_end(jobs.start_bigram_counts(spark, root, out, ckpt))
+    want = rows_of(global_job.bigram_counts_by_rating(spark, src).collect())
+    assert jobs.compact_counts(spark, out) is not None
     jobs.run_to_end(jobs.start_bigram_counts(spark, root, out, ckpt))
-    got = rows_of(jobs.current_counts(spark, out).collect())
-    assert got == rows_of(global_job.bigram_counts_by_rating(spark, src).collect())
+    assert rows_of(jobs.current_counts(spark, out).collect()) == want
 
 
 def test_streaming_app_top10_equals_batch(spark, data_dir):
