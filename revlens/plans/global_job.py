@@ -12,7 +12,8 @@ import uuid
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
@@ -203,9 +204,10 @@ def run_global_job(
     reviews with text, which costs one more scan), defines the text pipeline (plan), counts
     every (rating, bigram) group and reports how many there are (compute), writes the top ``k``
     as one CSV ordered by count, and appends one timing row per stage to the Parquet run log.
-    The number of groups is collected as an observed metric of the export job itself (every
-    group passes the top-k heap), so one job does the counting, the group total and the export,
-    with nothing cached.
+    The group counts are kept (memory, spilling to disk) between the group total and the
+    export and released afterwards, so the text pipeline runs once. (Spark's ``Observation``
+    would fold the two into one job, but it leaves the session unserialisable for later ML
+    closures.)
     """
     report = report or work_path(spark, "global-top")
     run_log = run_log or work_path(spark, "run-log")
@@ -222,10 +224,10 @@ def run_global_job(
     plan = time.perf_counter() - t0
 
     t0 = time.perf_counter()
-    observed = Observation("groups")
-    counted = counts.observe(observed, F.count(F.lit(1)).alias("groups"))
-    write_report(top_k(counted, k, "bigram"), report, ranking_order(["rating"], "bigram"))
-    groups = int(observed.get["groups"])
+    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+    groups = counts.count()
+    write_report(top_k(counts, k, "bigram"), report, ranking_order(["rating"], "bigram"))
+    counts.unpersist()
     compute = time.perf_counter() - t0
     total = time.perf_counter() - begin
 
