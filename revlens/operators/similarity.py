@@ -12,8 +12,6 @@ copies end up in one group.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,7 +66,3 @@ def similar_groups(items: DataFrame, threshold: float = 0.8, min_tokens: int = 3
     sizes = grouped.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     return grouped.join(sizes, "group_id").where(F.col("group_size") >= 2).select("id", "group_id", "group_size")
 
-
-def jaccard(a: set, b: set) -> float:
-    """Jaccard similarity of two Python sets (for checks and small inputs)."""
-    return len(a & b) / len(a | b) if (a or b) else math.nan

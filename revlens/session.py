@@ -66,6 +66,3 @@ def work_path(spark: SparkSession, name: str) -> str:
     root = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{root}/revlens-work/{name}-{uuid.uuid4().hex[:12]}"
 
-
-def default_parallelism(spark: SparkSession) -> int:
-    return spark.sparkContext.defaultParallelism
