@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import functions as F
 
 from revlens.plans import app_job, global_job, quality
@@ -73,3 +75,30 @@ def test_daily_windows_emit_closed_days_only(spark, data_dir):
     )
     got_rows = rows_of(got.collect())
     assert got_rows and got_rows == rows_of(want.collect())
+
+
+def test_daily_windows_never_change_after_closing(spark):
+    # Made-up reviews for the test, landing as four files in arrival order. The third file is
+    # late but arrives in the micro-batch that closes 2024-01-01, so it may still count; the
+    # fourth arrives after that day was emitted and must not change it.
+    root = _fresh(spark, "late")
+    batches = [
+        ("r1", "2024-01-01 10:00:00", "2024-01-01 10:00:00"),
+        ("r2", "2024-01-10 10:00:00", "2024-01-10 10:00:00"),
+        ("r3", "2024-01-01 12:00:00", "2024-01-10 11:00:00"),
+        ("r4", "2024-01-01 13:00:00", "2024-01-10 12:00:00"),
+    ]
+    for review_id, at, ingested in batches:
+        time.sleep(1.5)  # distinct modification times: the file stream reads files in that order
+        spark.createDataFrame(
+            [(review_id, "A", "great sound quality", "5", at, ingested)],
+            "review_id string, app_name string, content string, score string, at string, ingested_at string",
+        ).selectExpr(
+            "review_id", "app_name", "content", "score", "CAST(at AS TIMESTAMP) AS at", "CAST(ingested_at AS TIMESTAMP) AS ingested_at"
+        ).coalesce(1).write.mode("append").parquet(f"{root}/app_reviews.parquet")
+    spark.createDataFrame([("the", "english", "all")], "word string, list_name string, used_by string").write.parquet(
+        f"{root}/stop_words.parquet"
+    )
+    rows = jobs.streaming_daily_bigram_windows(spark, root, lateness="2 days").collect()
+    got = [(str(r["day"]), r["bigram"], r["count"]) for r in rows if r["bigram"] == "great sound"]
+    assert got in ([("2024-01-01", "great sound", 1)], [("2024-01-01", "great sound", 2)])
