@@ -52,3 +52,26 @@ def test_logged_run_writes_report_and_log(spark, data_dir):
     assert len(spark.read.text(report).inputFiles()) == 1
     stages = [r["stage"] for r in spark.read.parquet(log).orderBy("stage").collect()]
     assert stages == ["1_Load_IO", "2_NLP_Definition", "3_MapReduce_Calc", "Total_Execution"]
+
+
+def test_report_files_are_written_in_report_order(spark, data_dir):
+    import csv
+    import glob
+
+    from tests.helpers import fresh_path
+
+    root = f"{data_dir}/odd"
+    report = fresh_path(spark, "ordered")
+    global_job.global_bigram_top1000(spark, root, report=report, run_log=fresh_path(spark, "log")).count()
+    (part,) = glob.glob(f"{report.removeprefix('file:')}/part-*.csv")
+    with open(part, newline="", encoding="utf-8") as fh:
+        rows = list(csv.DictReader(fh))
+    keys = [(-int(r["count"]), r["rating"] != "", int(r["rating"]) if r["rating"] else 0, r["bigram"].encode()) for r in rows]
+    assert rows and keys == sorted(keys)
+    app_report = fresh_path(spark, "ordered-app")
+    app_job.app_bigram_top10(spark, root, report=app_report).count()
+    (part,) = glob.glob(f"{app_report.removeprefix('file:')}/part-*.csv")
+    with open(part, newline="", encoding="utf-8") as fh:
+        rows = list(csv.DictReader(fh))
+    keys = [(r["app_name"].encode(), r["rating"] != "", int(r["rating"]) if r["rating"] else 0, int(r["rank"])) for r in rows]
+    assert rows and keys == sorted(keys)
