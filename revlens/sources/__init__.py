@@ -1,0 +1 @@
+"""Readers and writers: Parquet tables, CSV exports, CSV reports and bucketed versioned tables."""
