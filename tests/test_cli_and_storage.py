@@ -53,3 +53,24 @@ def test_decode_matches_python(spark, tags):
     df = spark.createDataFrame([(t,) for t in tags], "t string")
     got = [r[0] for r in df.select(decode_name("t")).collect()]
     assert got == [py_decode(t) for t in tags]
+
+
+def test_cli_prepare_and_global_run(spark, data_dir):
+    import os
+
+    exports = fresh_path(spark, "exports").removeprefix("file:")
+    # Made-up export file for the test.
+    os.makedirs(f"{exports}/1", exist_ok=True)
+    with open(f"{exports}/1/Tiny App.csv", "w", encoding="utf-8", newline="") as fh:
+        fh.write("reviewId,userName,content,score,thumbsUpCount,reviewCreatedVersion,at,appVersion\n")
+        fh.write('rv-1,ann,"great sound, great sound quality",5,1,1.0,2024-01-01 00:00:00,1.0\n')
+        fh.write("rv-2,bob,crashes on start crashes again,1,0,1.0,2024-01-02 00:00:00,1.0\n")
+    out, report, log = fresh_path(spark, "prepared"), fresh_path(spark, "report"), fresh_path(spark, "log")
+    assert main(["prepare", "--exports", exports, "--out", out, "--target-rows", "10"]) == 0
+    assert spark.read.parquet(out).count() == 2 * (10 // 2 + 1)
+    stop = fresh_path(spark, "stop")
+    spark.createDataFrame([("on", "english", "all")], "word string, list_name string, used_by string").write.parquet(stop)
+    assert main(["global", "--dataset", out, "--stop-words", stop, "--report", report, "--run-log", log]) == 0
+    top = {(r[0], r[1]): r[2] for r in spark.read.option("header", True).csv(report).collect()}
+    assert top[("5", "great sound")] == str(2 * 6) and top[("1", "crashes start")] == "6"
+    assert spark.read.parquet(log).count() == 4
