@@ -68,3 +68,23 @@ def test_table_parse_typing_and_quarantine(spark):
     _, bad = split_quarantine(parsed)
     reasons = {r["record_no"]: r["reason"] for r in bad.collect()}
     assert reasons == {2: "bad_time", 3: "no_id", 4: "long_record", 5: "short_record"}
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+FIELD = st.text(alphabet=st.sampled_from(list('ab ,"\n\r\té1')), max_size=8)
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.lists(FIELD, min_size=10, max_size=10), max_size=6), st.sampled_from(["\n", "\r\n"]))
+def test_parse_export_round_trips_python_csv(records, newline):
+    # Made-up export rows for the test, written by Python's csv writer.
+    buf = io.StringIO()
+    writer = csv.writer(buf, lineterminator=newline)
+    writer.writerow(EXPORT_COLUMNS)
+    writer.writerows(records)
+    parsed = list(parse_export(buf.getvalue()))
+    kept = [r for r in records if any(r) or len(r) > 1]
+    assert [list(p[4:]) for p in parsed] == [[v if v else None for v in r] for r in kept]
+    assert all(p[1] == 10 and p[2] == 10 for p in parsed)
