@@ -3,7 +3,7 @@
 from revlens.functions.labels import polarity, signed_count, thousands_label
 from revlens.functions.names import decode_name, tag_from_file_name, tag_from_path
 from revlens.functions.rating import parse_rating
-from revlens.functions.text import clean_text, is_valid_ngram, ngrams, remove_stop_words, tokenize
+from revlens.functions.text import clean_text, is_valid_ngram, ngrams, remove_stop_words, tokenize, words
 
 __all__ = [
     "clean_text",
@@ -18,4 +18,5 @@ __all__ = [
     "tag_from_path",
     "thousands_label",
     "tokenize",
+    "words",
 ]

@@ -40,6 +40,16 @@ def tokenize(clean) -> Column:
     return F.array_remove(F.split(_col(clean), " "), "")
 
 
+def words(text) -> Column:
+    """The tokens of ``tokenize(clean_text(text))`` in one regex pass.
+
+    The words are exactly the maximal runs of ``a``-``z`` in the lower-cased text, so splitting
+    the lower-cased text at runs of anything else (and dropping the empty edge pieces) gives
+    the same list without building the cleaned string first.
+    """
+    return F.array_remove(F.split(F.lower(_col(text)), NON_LETTER_RUN), "")
+
+
 def remove_stop_words(tokens, words: Iterable[str]) -> Column:
     """Drop every token equal to a stop word; the rest keep their order and repeats.
 

@@ -13,12 +13,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.functions.text import empty_strings, clean_text, is_valid_ngram, ngrams, remove_stop_words, tokenize
+from revlens.functions.text import empty_strings, is_valid_ngram, ngrams, remove_stop_words, words
 from revlens.operators.stopwords import StopSet
 
 
 def with_tokens(df: DataFrame, text: str = "review_text", out: str = "tokens") -> DataFrame:
-    return df.withColumn(out, tokenize(clean_text(text)))
+    """Add the review's words (lower-case ASCII runs), in order."""
+    return df.withColumn(out, words(text))
 
 
 def with_filtered(df: DataFrame, stop: StopSet, tokens: str = "tokens", out: str = "filtered") -> DataFrame:

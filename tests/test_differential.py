@@ -80,3 +80,13 @@ def test_rating_matches_python(spark, scores):
     df = spark.createDataFrame([(s,) for s in scores], "s string")
     got = [r[0] for r in df.select(parse_rating("s")).collect()]
     assert got == [py_rating(s) for s in scores]
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.text(alphabet=st.sampled_from(list("abcXYZ '!.-7éİK\n\t")), max_size=30), min_size=1, max_size=20))
+def test_words_equal_tokens_of_cleaned_text(spark, texts):
+    from revlens.functions import words
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select(words("t").alias("w"), tokenize(clean_text("t")).alias("k")).collect()
+    assert all(r["w"] == r["k"] for r in got)
