@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from revlens.session import ensure_checkpoint_dir
 
+
 def pagerank(edges: DataFrame, graph: str, damping: float = 0.85, rounds: int = 20) -> DataFrame:
     """Weighted PageRank per graph.
 
@@ -46,7 +47,7 @@ def pagerank(edges: DataFrame, graph: str, damping: float = 0.85, rounds: int =
     return ranks.select(graph, F.col("v").alias("vertex"), "score")
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest vertex id of its component.
 
     ``vertices`` has ``id``; ``edges`` has ``a`` and ``b`` (undirected). Each round a vertex
@@ -60,7 +61,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     both = both.checkpoint(eager=True)
     linked = both.select(F.col("a").alias("id")).distinct()
     labels = linked.select("id", F.col("id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         offers = labels.join(both.withColumnRenamed("a", "id"), "id").select(F.col("b").alias("id"), F.col("label").alias("offer"))
         best = offers.groupBy("id").agg(F.min("offer").alias("offer"))
         hooked = labels.join(best, "id", "left").select(
@@ -70,9 +72,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         jumped = hooked.join(parents, "label", "left").select(
             "id", F.least(F.col("label"), F.coalesce(F.col("_grand"), F.col("label"))).alias("label"), "_old"
         ).checkpoint(eager=True)
-        changed = jumped.where(F.col("label") != F.col("_old")).limit(1).count()
+        changed = not jumped.where(F.col("label") != F.col("_old")).isEmpty()
         labels = jumped.drop("_old")
-        if changed == 0:
-            break
     alone = vertices.select("id").join(linked, "id", "left_anti").select("id", F.col("id").alias("label"))
     return labels.unionByName(alone)
