@@ -88,14 +88,8 @@ def _digest(grams: np.ndarray) -> bytes:
     return blake2b(grams.tobytes(), digest_size=16).digest()
 
 
-def link_similar(documents: DataFrame, key: str = "doc_id", text: str = "text", n: int = 3, threshold: float = 0.9) -> DataFrame:
-    """``key``, ``n_shingles`` and ``component_id`` for every row of ``documents``.
-
-    ``component_id`` is the smallest key among the documents reachable by links, the row's own
-    included. A text without words, or null, has an empty set and no links; its component is its own
-    key. A text of fewer than ``n`` words is one n-gram. Repeated rows get equal results. Rows with
-    a null key share links but never name a component. Other columns are left out.
-    """
+def _grouped(documents: DataFrame, key: str, text: str, n: int, threshold: float) -> DataFrame:
+    """Every row's ``_key``, ``_hash`` (of its text), set ``size`` and component ``label``."""
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
     documents = documents.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
@@ -114,7 +108,7 @@ def link_similar(documents: DataFrame, key: str = "doc_id", text: str = "text",
 
     # Step 1: documents with equal sets are one class, known by the digest of its set.
     path = work_path(spark, "ngram-sets")
-    documents.select("_key", describe("_text").alias("p")).select("_key", "p.*").write.parquet(path)
+    documents.select("_key", F.xxhash64("_text").alias("_hash"), describe("_text").alias("p")).select("_key", "_hash", "p.*").write.parquet(path)
     rows = spark.read.parquet(path)
     classes = rows.where("size > 0").groupBy("cls").agg(F.min(F.struct("_key", "size", "head")).alias("first"))
     classes = classes.select("cls", "first.*")
@@ -154,17 +148,40 @@ def link_similar(documents: DataFrame, key: str = "doc_id", text: str = "text",
     if not more.isEmpty():
         labels = component_labels(links.union(more))
 
-    # Every row takes the smallest key of its component.
-    named = label_with(rows.where("size > 0").select("_key", "cls"), labels, F.col("cls"), "label")
-    smallest = named.groupBy("label").agg(F.min("_key").alias("component_id"))
-    joined = label_with(rows.select("_key", "size", "cls"), labels, F.col("cls"), "label").join(smallest, "label", "left")
-    return joined.select(
+    return label_with(rows.select("_key", "_hash", "size", "cls"), labels, F.col("cls"), "label")
+
+
+def link_similar(documents: DataFrame, key: str = "doc_id", text: str = "text", n: int = 3, threshold: float = 0.9) -> DataFrame:
+    """``key``, ``n_shingles`` and ``component_id`` for every row of ``documents``.
+
+    ``component_id`` is the smallest key among the documents reachable by links, the row's own
+    included. A text without words, or null, has an empty set and no links; its component is its own
+    key. A text of fewer than ``n`` words is one n-gram. Repeated rows get equal results. Rows with
+    a null key share links but never name a component. Other columns are left out.
+    """
+    rows = _grouped(documents, key, text, n, threshold)
+    smallest = rows.where("size > 0").groupBy("label").agg(F.min("_key").alias("component_id"))
+    return rows.join(smallest, "label", "left").select(
         F.col("_key").alias(key),
         F.col("size").alias("n_shingles"),
         F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("_key")).alias("component_id"),
     )
 
 
+def drop_similar(documents: DataFrame, key: str = "doc_id", text: str = "text", n: int = 5, threshold: float = 0.8) -> DataFrame:
+    """One document of every group of similar ones: that of the smallest key, columns unchanged.
+
+    Texts without words are similar to nothing and stay, apart from exact repeats of key and text,
+    which leave one row. Rows without a key give way to rows with one.
+    """
+    rows = _grouped(documents, key, text, n, threshold)
+    alone = rows.where("size = 0").select("_key", "_hash")
+    first = F.min(F.struct(F.col("_key").isNull().alias("unnamed"), "_key", "_hash")).alias("first")
+    stay = rows.where("size > 0").groupBy("label").agg(first).select("first._key", "first._hash").union(alone).distinct()
+    same = F.col(key).eqNullSafe(F.col("_key")) & (F.xxhash64(text) == F.col("_hash"))
+    return documents.join(stay, same, "left_semi").dropDuplicates([key, text])
+
+
 def component_labels(links: DataFrame) -> DataFrame:
     """``id`` and ``label`` of every class that has a link."""
     ends = links.select(F.col("a").alias("id")).union(links.select(F.col("b").alias("id"))).distinct()

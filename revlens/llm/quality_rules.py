@@ -9,7 +9,7 @@ rejects it. The order changes the work, never the verdict.
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -81,45 +81,57 @@ def repeated_words(words: Column, width: int = 5) -> Column:
 
 @dataclass(frozen=True)
 class Rule:
-    """A named condition that is true for documents to reject."""
+    """A named condition over a text and its words that is true for documents to reject."""
 
     name: str
-    rejects: Column
+    rejects: Callable[[Column, Column], Column]
 
 
-def default_rules(text: str = "text", words: str = "words") -> list[Rule]:
-    """The standard rules over a text column and its array of words."""
-    t, w = F.coalesce(F.col(text), F.lit("")), F.col(words)
-    n = F.size(w)
-    return [
-        Rule("too_short", n < 10),
-        Rule("repeated_phrases", 100 * repeated_words(w) > 20 * n),
-        Rule("symbols", 10 * count_matches(t, SYMBOLS) > 3 * n),
-        Rule("repeated_lines", 10 * duplicate_lines(t) > 3 * F.size(F.split(t, "\n", -1))),
-        Rule("capitals", 2 * count_matches(t, "[A-Z]") > F.length(t)),
-        Rule("shouting", 10 * count_matches(t, "!!") > 3 * n),
-        Rule("few_letters", 10 * F.size(F.filter(w, lambda x: F.rlike(x, F.lit(r"\p{L}")))) < 6 * n),
-    ]
+RULES = [
+    Rule("too_short", lambda text, words: F.size(words) < 10),
+    Rule("repeated_phrases", lambda text, words: 100 * repeated_words(words) > 20 * F.size(words)),
+    Rule("symbols", lambda text, words: 10 * count_matches(text, SYMBOLS) > 3 * F.size(words)),
+    Rule("repeated_lines", lambda text, words: 10 * duplicate_lines(text) > 3 * F.size(F.split(text, "\n", -1))),
+    Rule("capitals", lambda text, words: 2 * count_matches(text, "[A-Z]") > F.length(text)),
+    Rule("shouting", lambda text, words: 10 * count_matches(text, "!!") > 3 * F.size(words)),
+    Rule("few_letters", lambda text, words: 10 * F.size(F.filter(words, lambda w: F.rlike(w, F.lit(r"\p{L}")))) < 6 * F.size(words)),
+]
 
 
-def order_rules(documents: DataFrame, rules: Sequence[Rule], sample_rows: int = 1000) -> list[Rule]:
+def first_failed(rules: Sequence[Rule], text: Column) -> Column:
+    """Name of the first rule that rejects a text, null if none does.
+
+    The words are split once and bound to a name, so no rule splits them again.
+    """
+    text = F.coalesce(text, F.lit(""))
+
+    def cascade(words: Column) -> Column:
+        out = F.when(F.lit(False), F.lit(None).cast("string"))
+        for rule in rules:
+            out = out.when(rule.rejects(text, words), F.lit(rule.name))
+        return out
+
+    return F.element_at(F.transform(F.array(words_of(text)), cascade), 1)
+
+
+def order_rules(documents: DataFrame, text: str = "text", rules: Sequence[Rule] = RULES, sample_rows: int = 1000) -> list[Rule]:
     """Rules in the order of rejection per cost, measured on at most ``sample_rows`` rows.
 
     Rejection is conditional: each next rule is judged on the sample rows that the rules before
     it let through. The sample steers the order only; no verdict depends on it.
     """
-    sample = documents.limit(sample_rows).persist()
+    sample = documents.select(F.coalesce(text, F.lit("")).alias("text")).limit(sample_rows)
+    sample = sample.withColumn("words", words_of(F.col("text"))).persist()
     try:
-        total = sample.count()
-        if not total:
+        if sample.isEmpty():
             return list(rules)
+        flags = [rule.rejects(F.col("text"), F.col("words")).alias(rule.name) for rule in rules]
+        left = [r.asDict() for r in sample.select(*flags).groupBy(*[r.name for r in rules]).count().collect()]
         cost = {}
-        for rule in rules:
+        for rule, flag in zip(rules, flags):
             began = time.perf_counter()
-            sample.agg(F.count_if(rule.rejects)).collect()
+            sample.agg(F.count_if(flag)).collect()
             cost[rule.name] = time.perf_counter() - began
-        flags = [F.coalesce(r.rejects, F.lit(False)).alias(r.name) for r in rules]
-        left = [r.asDict() for r in sample.select(*flags).groupBy(*[r.name for r in rules]).count().collect()]
     finally:
         sample.unpersist()
     ordered, rest = [], list(rules)
@@ -131,34 +143,22 @@ def order_rules(documents: DataFrame, rules: Sequence[Rule], sample_rows: int =
     return ordered
 
 
-def first_failed(rules: Sequence[Rule]) -> Column:
-    """Name of the first rule that rejects a document, null if none does."""
-    out = F.when(F.lit(False), F.lit(None).cast("string"))
-    for rule in rules:
-        out = out.when(rule.rejects, F.lit(rule.name))
-    return out
-
-
 def keep_good_documents(documents: DataFrame, text: str = "text", sample_rows: int = 1000) -> DataFrame:
     """The rows whose text passes every rule, with their columns unchanged.
 
-    A null or empty text has no words and is rejected. Repeated rows are judged alike. Columns
-    may have any names: the working copies live under names of their own.
+    A null or empty text has no words and is rejected. Repeated rows are judged alike.
     """
-    worded = documents.withColumn("_words", words_of(F.col(text)))
-    ordered = order_rules(worded.select(text, "_words"), default_rules(text, "_words"), sample_rows)
-    return worded.where(first_failed(ordered).isNull()).drop("_words")
+    return documents.where(first_failed(order_rules(documents, text, sample_rows=sample_rows), F.col(text)).isNull())
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Per document: the counts behind the rules and whether the document is kept."""
-    documents = read_table(spark, root, "documents", ["doc_id", "text"]).withColumn("words", words_of(F.col("text")))
-    ordered = order_rules(documents, default_rules())
+    documents = read_table(spark, root, "documents", ["doc_id", "text"])
     base = {"too_short", "repeated_phrases"}
-    counted = documents.select(
+    ordered = [rule for rule in order_rules(documents) if rule.name not in base]
+    counted = documents.withColumn("words", words_of(F.col("text"))).select(
         "doc_id",
         "text",
-        "words",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         count_matches(F.col("text"), SYMBOLS).cast("long").alias("n_symbols"),
@@ -166,7 +166,7 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
         repeated_words(F.col("words")).cast("long").alias("n_repeat_words"),
     )
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    verdict = first_failed([r for r in ordered if r.name not in base])
+    verdict = first_failed(ordered, F.col("text"))
     return counted.withColumn("base_failed", failed).select(
         "doc_id",
         "n_words",
