@@ -15,12 +15,15 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from collections.abc import Iterator, Sequence
+import zlib
+from array import array
+from collections.abc import Callable, Iterator, Sequence
 from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
@@ -237,18 +240,25 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+_PACKED: dict[int, Callable[[bytes], bytes]] = {}  # by vocabulary; outlives the tasks of a worker
+
+
+def _packed_ids(vocabulary: int, shared: Broadcast) -> Callable[[bytes], bytes]:
+    """The cached function from a piece to its packed ids."""
+    if vocabulary not in _PACKED:
+        ranks = shared.value
+        _PACKED[vocabulary] = lru_cache(CACHED_PIECES)(lambda piece: array("I", merge(piece, ranks)).tobytes())
+    return _PACKED[vocabulary]
+
+
 def encoder(spark: SparkSession, ranks: dict[bytes, int]):
     """A column function from text to packed token ids; null gives null."""
     shared = spark.sparkContext.broadcast(ranks)
-
-    @cache
-    def packed():
-        table = shared.value
-        return lru_cache(CACHED_PIECES)(lambda piece: np.array(merge(piece, table), "<u4").tobytes())
+    vocabulary = zlib.crc32(b"\n".join(sorted(ranks, key=ranks.get)))
 
     @F.arrow_udf(BinaryType())
     def encode(texts: pa.Array) -> pa.Array:
-        look_up = packed()
+        look_up = _packed_ids(vocabulary, shared)
         known = texts.fill_null("").to_pylist()
         ids = [b"".join(map(look_up, pieces)) for pieces in text_pieces(known)]
         return pa.array(ids, pa.binary(), mask=np.asarray(texts.is_null()))
