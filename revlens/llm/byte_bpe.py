@@ -17,13 +17,12 @@ import heapq
 import os
 import zlib
 from array import array
-from collections.abc import Callable, Iterator, Sequence
-from functools import cache, lru_cache
+from collections.abc import Iterator, Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
@@ -31,9 +30,9 @@ from pyspark.sql.types import BinaryType
 from revlens.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
-CACHED_PIECES = 2**18
+CACHED_PIECES = 2**19
 BLOCK = 64  # functions composed in a row before the scan goes one level up
-SLICE = 1 << 21  # characters worked on at once
+SLICE = 1 << 20  # characters worked on at once
 SHORT_PIECE = 64
 
 # Character classes: letter, number, other; white space inside a run or at the end of the text;
@@ -153,24 +152,22 @@ def _parts(texts: Sequence[str]) -> Iterator[tuple[int, str]]:
             at = end
 
 
-def text_pieces(texts: Sequence[str]) -> list[list[bytes]]:
-    """The pieces of every text, as UTF-8 bytes, in order."""
-    out: list[list[bytes]] = [[] for _ in texts]
+def text_pieces(texts: Sequence[str]) -> Iterator[tuple[int, list[bytes]]]:
+    """Index and pieces (UTF-8 bytes, in order) of every text; long texts come in several turns."""
     group: list[tuple[int, str]] = []
     size = 0
     for i, part in _parts(texts):
         group.append((i, part))
         size += len(part)
         if size >= SLICE:
-            _cut(group, out)
+            yield from _cut(group)
             group, size = [], 0
     if group:
-        _cut(group, out)
-    return out
+        yield from _cut(group)
 
 
-def _cut(group: list[tuple[int, str]], out: list[list[bytes]]) -> None:
-    """Find the pieces of a group of parts in one scan and append them to their texts."""
+def _cut(group: list[tuple[int, str]]) -> Iterator[tuple[int, list[bytes]]]:
+    """The pieces of a group of parts, found in one scan."""
     text = "".join(part for _, part in group)
     points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
     ends = np.cumsum([len(part) for _, part in group])
@@ -186,7 +183,7 @@ def _cut(group: list[tuple[int, str]], out: list[list[bytes]]) -> None:
     at = [*starts.tolist(), len(data)]
     begin = 0
     for (i, _), stop in zip(group, stops):
-        out[i] += [data[a:b] for a, b in zip(at[begin:stop], at[begin + 1 : stop + 1])]
+        yield i, [data[a:b] for a, b in zip(at[begin:stop], at[begin + 1 : stop + 1])]
         begin = stop
 
 
@@ -221,17 +218,32 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 def _merge_short(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """The same for a short piece, where scanning a list is quicker than keeping a heap."""
-    none = len(ranks) + 1
-    cuts = list(range(len(piece) + 1))
-    pairs = [ranks.get(piece[i : i + 2], none) for i in range(len(piece) - 1)]
-    while pairs and (low := min(pairs)) < none:
+    none, rank = len(ranks) + 1, ranks.get
+    parts = [piece[i : i + 1] for i in range(len(piece))]
+    pairs = [rank(a + b, none) for a, b in zip(parts, parts[1:])]  # of each part with the next
+    pairs.append(none)
+    while (low := min(pairs)) != none:
         i = pairs.index(low)
-        del cuts[i + 1], pairs[i]
-        if i < len(pairs):
-            pairs[i] = ranks.get(piece[cuts[i] : cuts[i + 2]], none)
+        joined = parts[i] = parts[i] + parts[i + 1]
+        del parts[i + 1], pairs[i]
+        if i + 1 < len(parts):
+            pairs[i] = rank(joined + parts[i + 1], none)
         if i:
-            pairs[i - 1] = ranks.get(piece[cuts[i - 1] : cuts[i + 1]], none)
-    return [ranks[piece[a:b]] for a, b in zip(cuts, cuts[1:])]
+            pairs[i - 1] = rank(parts[i - 1] + joined, none)
+    return [ranks[part] for part in parts]
+
+
+class PieceCache(dict):
+    """Packed token ids by piece, merged on first sight; emptied when full."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self.ranks = ranks
+
+    def __missing__(self, piece: bytes) -> bytes:
+        if len(self) >= CACHED_PIECES:
+            self.clear()
+        ids = self[piece] = array("I", merge(piece, self.ranks)).tobytes()
+        return ids
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -240,15 +252,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-_PACKED: dict[int, Callable[[bytes], bytes]] = {}  # by vocabulary; outlives the tasks of a worker
-
-
-def _packed_ids(vocabulary: int, shared: Broadcast) -> Callable[[bytes], bytes]:
-    """The cached function from a piece to its packed ids."""
-    if vocabulary not in _PACKED:
-        ranks = shared.value
-        _PACKED[vocabulary] = lru_cache(CACHED_PIECES)(lambda piece: array("I", merge(piece, ranks)).tobytes())
-    return _PACKED[vocabulary]
+_CACHES: dict[int, PieceCache] = {}  # by vocabulary; they outlive the tasks of a worker
 
 
 def encoder(spark: SparkSession, ranks: dict[bytes, int]):
@@ -258,9 +262,12 @@ def encoder(spark: SparkSession, ranks: dict[bytes, int]):
 
     @F.arrow_udf(BinaryType())
     def encode(texts: pa.Array) -> pa.Array:
-        look_up = _packed_ids(vocabulary, shared)
-        known = texts.fill_null("").to_pylist()
-        ids = [b"".join(map(look_up, pieces)) for pieces in text_pieces(known)]
+        if vocabulary not in _CACHES:
+            _CACHES[vocabulary] = PieceCache(shared.value)
+        look_up = _CACHES[vocabulary].__getitem__
+        ids = [b""] * len(texts)
+        for i, pieces in text_pieces(texts.fill_null("").to_pylist()):
+            ids[i] += b"".join(map(look_up, pieces))
         return pa.array(ids, pa.binary(), mask=np.asarray(texts.is_null()))
 
     return encode
