@@ -35,6 +35,9 @@ def tag_from_file_name(name) -> Column:
 def decode_name(tag) -> Column:
     """Percent-decode a tag; ``+`` stays ``+``. Malformed escapes or bytes leave it unchanged."""
     t = _col(tag)
-    decoded = F.try_url_decode(F.replace(t, F.lit("+"), F.lit("%2B")))
-    bad_bytes = decoded.contains(REPLACEMENT_CHAR) & ~t.contains(REPLACEMENT_CHAR)
+    plus_kept = F.replace(t, F.lit("+"), F.lit("%2B"))
+    decoded = F.try_url_decode(plus_kept)
+    # The replacement character marks bytes that are not UTF-8, unless the tag itself holds it.
+    others = F.regexp_replace(plus_kept, f"(?i)%EF%BF%BD|{REPLACEMENT_CHAR}", "")
+    bad_bytes = F.try_url_decode(others).contains(REPLACEMENT_CHAR)
     return F.when(decoded.isNull() | bad_bytes, t).otherwise(decoded)

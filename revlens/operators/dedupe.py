@@ -32,8 +32,7 @@ def latest_versions(
     """
     rest = [c for c in df.columns if c != key and c not in order]
     rank = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
-    row = F.struct(*[F.col(c) for c in df.columns if c != key])
-    latest = df.groupBy(key).agg(F.max_by(row, rank).alias("_row"))
+    latest = df.groupBy(key).agg(F.max(rank).alias("_row"))
     latest = latest.select(key, *[F.col(f"_row.{c}").alias(c) for c in df.columns if c != key])
     if not versions:
         return latest

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.functions.text import empty_strings, is_valid_ngram, ngrams, remove_stop_words, words
+from revlens.functions.text import is_valid_ngram, ngrams, remove_stop_words, words
 from revlens.operators.stopwords import StopSet
 
 
@@ -23,34 +23,8 @@ def with_tokens(df: DataFrame, text: str = "review_text", out: str = "tokens") -
 
 
 def with_filtered(df: DataFrame, stop: StopSet, tokens: str = "tokens", out: str = "filtered") -> DataFrame:
-    """Add ``out``: ``tokens`` without stop words, order and repeats kept.
-
-    A small stop set is an inlined hash-set lookup. A large one is applied as a join: tokens are
-    exploded with their positions, flagged against the stop table (Spark broadcasts the table
-    when its measured size allows, and splits skewed words otherwise), and the kept ones are
-    gathered back per row in position order.
-    """
-    if stop.inline:
-        return df.withColumn(out, remove_stop_words(tokens, stop.words))
-    return _filtered_by_join(df, stop.table, tokens, out)
-
-
-def _filtered_by_join(df: DataFrame, stop_table: DataFrame, tokens: str, out: str) -> DataFrame:
-    carried = [c for c in df.columns]
-    keyed = df.withColumn("_row", F.monotonically_increasing_id())
-    exploded = keyed.select(
-        "_row", *carried, F.posexplode_outer(F.col(tokens)).alias("_pos", "_word")
-    )
-    flags = stop_table.select(F.col("word").alias("_word"), F.lit(True).alias("_stop"))
-    marked = exploded.join(flags, "_word", "left")
-    kept = F.when(F.col("_word").isNotNull() & F.col("_stop").isNull(), F.struct("_pos", "_word"))
-    gathered = marked.groupBy("_row").agg(
-        *[F.first(c).alias(c) for c in carried],
-        F.array_sort(F.collect_list(kept)).alias("_kept"),
-    )
-    return gathered.select(
-        *carried, F.coalesce(F.transform("_kept", lambda s: s["_word"]), empty_strings()).alias(out)
-    )
+    """Add ``out``: ``tokens`` without stop words, order and repeats kept."""
+    return df.withColumn(out, remove_stop_words(tokens, stop.words))
 
 
 def with_phrases(

@@ -4,10 +4,9 @@ The stop list is a table (``word``, ``list_name``, ``used_by``). The whole-corpu
 every word; the per-app jobs use only words marked ``used_by = 'all'``, so brand words that
 name one app stay visible inside that app's ranking.
 
-A stop set is inlined into the query plan as a literal hash set when it is small, which keeps
-token filtering inside one projection with no join. The size is proven, not assumed: at most
-``MAX_INLINE_WORDS + 1`` rows are ever fetched. A larger list stays a DataFrame and is applied
-with a distributed anti-join instead (see ``operators.phrases``).
+A stop set is inlined into the query plan as a literal hash set, which keeps token filtering inside
+one projection with no join. Stop lists are dictionaries of a language and a domain; their size does
+not depend on how many reviews there are.
 """
 
 from __future__ import annotations
@@ -17,22 +16,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest stop list that is inlined into the plan as a literal set.
-MAX_INLINE_WORDS = 50_000
-
 SCOPES = ("global", "app")
 
 
 @dataclass(frozen=True)
 class StopSet:
-    """Either an inlined word list (``words``) or a one-column ``word`` DataFrame (``table``)."""
-
-    words: tuple[str, ...] | None = None
-    table: DataFrame | None = None
+    """Distinct stop words in order."""
 
-    @property
-    def inline(self) -> bool:
-        return self.words is not None
+    words: tuple[str, ...]
 
 
 def scope_filter(stop_words: DataFrame, scope: str = "global", lists: tuple[str, ...] | None = None) -> DataFrame:
@@ -50,22 +41,9 @@ def scope_filter(stop_words: DataFrame, scope: str = "global", lists: tuple[str,
     return df.select(F.col("word")).where(F.col("word").isNotNull())
 
 
-def stop_set(
-    stop_words: DataFrame,
-    scope: str = "global",
-    max_inline: int = MAX_INLINE_WORDS,
-    lists: tuple[str, ...] | None = None,
-) -> StopSet:
-    """Build the stop set of one scope, inlined when it has at most ``max_inline`` rows.
-
-    At most ``max_inline + 1`` rows are fetched (no shuffle); beyond that the distinct words
-    stay a DataFrame.
-    """
-    words = scope_filter(stop_words, scope, lists)
-    head = words.limit(max_inline + 1).collect()
-    if len(head) <= max_inline:
-        return StopSet(words=tuple(sorted({r["word"] for r in head})))
-    return StopSet(table=words.distinct())
+def stop_set(stop_words: DataFrame, scope: str = "global", lists: tuple[str, ...] | None = None) -> StopSet:
+    """The stop set of one scope."""
+    return from_words(r["word"] for r in scope_filter(stop_words, scope, lists).distinct().collect())
 
 
 def from_words(words) -> StopSet:

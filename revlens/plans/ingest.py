@@ -152,9 +152,9 @@ def drop_versions(parsed_good: DataFrame) -> DataFrame:
 
 
 def _latest_by_review(versions: DataFrame) -> DataFrame:
-    rank = F.struct("at", "_from_drop", "_landed_at", "_drop_id", "_ingested_at")
-    row = F.struct(*[c for c in versions.columns if c != "review_id"])
-    latest = versions.groupBy("review_id").agg(F.max_by(row, rank).alias("_v"))
+    order = ["at", "_from_drop", "_landed_at", "_drop_id", "_ingested_at"]
+    rest = [c for c in versions.columns if c not in ("review_id", *order)]  # settles the last ties
+    latest = versions.groupBy("review_id").agg(F.max(F.struct(*order, *rest)).alias("_v"))
     return latest.select("review_id", *[F.col(f"_v.{c}").alias(c) for c in versions.columns if c != "review_id"])
 
 
@@ -162,7 +162,8 @@ def upsert_reviews(current: DataFrame, drops: DataFrame) -> DataFrame:
     """Merge whole drop records into ``current`` so each review id keeps its latest version.
 
     Latest means greatest ``at``; on equal ``at`` a drop beats a stored row, then the later
-    ``landed_at``, then the greater ``drop_id``; among stored rows the later ``ingested_at``.
+    ``landed_at``, then the greater ``drop_id``; among stored rows the later ``ingested_at``, then the
+    greater remaining columns.
     The rule is a maximum over one total order, so merging drops one at a time, all at once or
     twice gives the same table.
     """

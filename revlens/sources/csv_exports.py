@@ -17,10 +17,9 @@ field count and its raw text.
 
 from __future__ import annotations
 
-import csv
+import re
 from collections.abc import Iterator, Sequence
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,50 +53,50 @@ RECORD_META = [
     StructField("raw", StringType()),
 ]
 
-_QUOTE = ord('"')
-_NEWLINE = ord("\n")
+# One field and what ends it. Only a quote at the start of a field opens a quoted part; without a
+# closing quote it is an ordinary character.
+_FIELD = re.compile(r'("[^"]*+(?:""[^"]*+)*+")?([^,\n]*+)(,|\n|\Z)')
 
 
-def split_records(text: str) -> list[str]:
-    """Raw records of a CSV text (header first), without line breaks; blank lines are skipped.
+def split_rows(text: str) -> Iterator[tuple[str, list[str]]]:
+    """Raw text and fields of every record (header first); blank lines are skipped.
 
-    A line break ends a record only when an even number of quotes precedes it.
+    Any text gives records: stray quotes, lone carriage returns and fields of any length are kept
+    as they are. Quoted fields lose their quotes, and doubled quotes in them become one.
     """
-    if not text:
-        return []
-    codes = np.frombuffer(text.encode("utf-32-le"), dtype="<u4")
-    quotes_before = np.cumsum(codes == _QUOTE)
-    breaks = np.flatnonzero(codes == _NEWLINE)
-    ends = breaks[(quotes_before[breaks] & 1) == 0]
-    starts = np.concatenate(([0], ends + 1))
-    stops = np.concatenate((ends, [len(codes)]))
-    records = []
-    for s, e in zip(starts.tolist(), stops.tolist()):
-        record = text[s:e]
-        if record.endswith("\r"):
-            record = record[:-1]
-        if record:
-            records.append(record)
-    return records
+    begin = at = 0
+    fields: list[str] = []
+    while at <= len(text):
+        quoted, plain, stop = (found := _FIELD.match(text, at)).groups()
+        if stop != ",":
+            plain = plain.removesuffix("\r")
+        fields.append((quoted[1:-1].replace('""', '"') if quoted else "") + plain)
+        at = found.end()
+        if stop != ",":
+            raw = text[begin : found.start(3)].removesuffix("\r")
+            if raw:
+                yield raw, fields
+            begin, fields = at, []
+            if not stop:
+                return
+
+
+def split_records(text: str) -> list[str]:
+    """Raw records of a CSV text (header first), without line breaks."""
+    return [raw for raw, _ in split_rows(text or "")]
 
 
 def split_fields(record: str) -> list[str]:
-    """Fields of one raw record; quoted fields lose their quotes, doubled quotes become one."""
-    try:
-        return next(csv.reader([record], strict=True))
-    except (csv.Error, StopIteration):
-        return next(csv.reader([record]), [])
+    """Fields of one raw record."""
+    return next((fields for _, fields in split_rows(record)), [])
 
 
 def parse_export(text: str) -> Iterator[tuple]:
     """Yield ``(record_no, n_fields, header_fields, raw, *EXPORT_COLUMNS)`` per data record."""
-    records = split_records(text)
-    if not records:
-        return
-    header = split_fields(records[0])
+    records = split_rows(text or "")
+    _, header = next(records, ("", []))
     where = [header.index(c) if c in header else None for c in EXPORT_COLUMNS]
-    for number, raw in enumerate(records[1:], start=1):
-        fields = split_fields(raw)
+    for number, (raw, fields) in enumerate(records, start=1):
         values = []
         for i in where:
             v = fields[i] if i is not None and i < len(fields) else None

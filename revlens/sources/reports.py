@@ -17,6 +17,11 @@ from pyspark.sql.types import IntegerType, StructType
 from revlens.functions.rating import parse_rating
 
 
+# Values keep their edge blanks; quotes are doubled. NULL is an empty field, an empty string "".
+LAYOUT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+EMPTY = "\ue000"  # stands for a quoted empty string while a report is read
+
+
 class ReportNotFoundError(FileNotFoundError):
     """Raised when a report that should have been written is missing."""
 
@@ -24,7 +29,7 @@ class ReportNotFoundError(FileNotFoundError):
 def write_report(df: DataFrame, path: str, order: Sequence[Column] | None = None) -> str:
     """Write ``df`` as exactly one CSV file with a header line under folder ``path``."""
     out = df.orderBy(*order) if order else df
-    out.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    out.coalesce(1).write.mode("overwrite").options(**LAYOUT).csv(path)
     return path
 
 
@@ -36,7 +41,7 @@ def read_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     """
     text_schema = ", ".join(f"`{f.name}` string" for f in schema.fields)
     try:
-        raw = spark.read.schema(text_schema).option("header", True).csv(path)
+        raw = spark.read.schema(text_schema).options(**LAYOUT, emptyValue=EMPTY, multiLine=True).csv(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             raise ReportNotFoundError(f"report not found at {path}; run the job that writes it first") from exc
@@ -47,5 +52,5 @@ def read_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame
         if isinstance(f.dataType, IntegerType):
             cols.append(parse_rating(c).alias(f.name))
         else:
-            cols.append(c.try_cast(f.dataType).alias(f.name))
+            cols.append(F.when(c == EMPTY, "").otherwise(c).try_cast(f.dataType).alias(f.name))
     return raw.select(*cols)

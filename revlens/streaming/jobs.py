@@ -31,6 +31,7 @@ from revlens.plans.ingest import split_quarantine
 
 DROPS = "review_drops"
 MARKER = "_COMMITTED"
+FILES_PER_BATCH = 1000  # new files that one micro-batch takes at most
 # Timestamp layout used when rows are serialised for comparison (keeps microseconds).
 EXACT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -42,7 +43,7 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int | None = 1) -> DataFrame:
+def table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the Parquet files of table ``name`` under ``root``.
 
     The table is either a folder of files (new files join the stream as they land) or a single
@@ -50,9 +51,7 @@ def table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int
     """
     path = f"{root.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     if _is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
@@ -261,14 +260,14 @@ def streaming_drop_ingest(spark: SparkSession, root: str, out: str | None = None
 
 
 def start_daily_windows(
-    spark: SparkSession, root: str, out: str, checkpoint: str, lateness: str = "2 days"
+    spark: SparkSession, root: str, out: str, checkpoint: str, lateness: str = "2 days", files_per_batch: int = FILES_PER_BATCH
 ) -> StreamingQuery:
     """Daily event-time windows of per-rating bigram counts, emitted once each day closes.
 
     A day closes when the watermark (latest review time seen minus ``lateness``) passes its
     end; reviews arriving later than that are left out of the closed day.
     """
-    stream = table_stream(spark, root, REVIEWS).withWatermark("at", lateness)
+    stream = table_stream(spark, root, REVIEWS, files_per_batch).withWatermark("at", lateness)
     reviews = drop_incomplete(to_reviews(stream, keep=["at"]), "global")
     occ = phrase_occurrences(reviews, load_stop_set(spark, root, "global"), keep=["at", "rating"])
     daily = occ.groupBy(F.window("at", "1 day").alias("day"), "rating", "bigram").agg(F.count(F.lit(1)).alias("count"))
@@ -286,10 +285,15 @@ def start_daily_windows(
 
 
 def streaming_daily_bigram_windows(
-    spark: SparkSession, root: str, out: str | None = None, checkpoint: str | None = None, lateness: str = "2 days"
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    checkpoint: str | None = None,
+    lateness: str = "2 days",
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Closed daily windows of bigram counts per rating, read after the stream ends."""
     out = out or work_path(spark, "stream-daily")
     checkpoint = checkpoint or work_path(spark, "stream-daily-ckpt")
-    run_to_end(start_daily_windows(spark, root, out, checkpoint, lateness))
+    run_to_end(start_daily_windows(spark, root, out, checkpoint, lateness, files_per_batch))
     return spark.read.parquet(out)

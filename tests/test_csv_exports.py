@@ -6,7 +6,7 @@ import csv
 import io
 
 from revlens.plans.ingest import split_quarantine
-from revlens.sources.csv_exports import EXPORT_COLUMNS, parse_export, read_export_table, split_records, typed
+from revlens.sources.csv_exports import EXPORT_COLUMNS, parse_export, read_export_table, split_records, split_rows, typed
 
 CURRENT = ",".join(EXPORT_COLUMNS)
 OLDER = "reviewId,userName,content,score,thumbsUpCount,reviewCreatedVersion,at,appVersion"
@@ -88,3 +88,19 @@ def test_parse_export_round_trips_python_csv(records, newline):
     kept = [r for r in records if any(r) or len(r) > 1]
     assert [list(p[4:]) for p in parsed] == [[v if v else None for v in r] for r in kept]
     assert all(p[1] == 10 and p[2] == 10 for p in parsed)
+
+
+def test_no_text_ends_the_parser():
+    # Made-up exports with stray quotes, a lone carriage return and a very long field.
+    header = "reviewId,content,score\n"
+    long_field = "x" * 200_000
+    text = header + f'a,5" screen,1\nb,"two\nlines ""q""",2\r\nc,lone\rreturn,3\nd,{long_field},4\ne,"never closed,5\n'
+    rows = {fields[0]: fields[1:] for _, fields in split_rows(text)}
+    assert rows == {
+        "reviewId": ["content", "score"],
+        "a": ['5" screen', "1"],
+        "b": ['two\nlines "q"', "2"],
+        "c": ["lone\rreturn", "3"],
+        "d": [long_field, "4"],
+        "e": ['"never closed', "5"],
+    }

@@ -37,18 +37,6 @@ def test_counts_with_null_rating_and_repeats(spark):
     assert got == rows_of([(5, "good good", 2), (None, "good good", 2), (1, "y good", 1)])
 
 
-def test_join_fallback_equals_inline_stop_set(spark, data_dir):
-    root = f"{data_dir}/odd"
-    words = spark.read.parquet(f"{root}/stop_words.parquet")
-    raw = spark.read.parquet(f"{root}/app_reviews.parquet").selectExpr("content AS review_text", "CAST(NULL AS INT) AS rating")
-    inline = stop_set(words)
-    joined = stop_set(words, max_inline=10)
-    assert inline.inline and not joined.inline
-    a = rows_of(phrase_counts(phrase_occurrences(raw, inline), ["rating"]).collect())
-    b = rows_of(phrase_counts(phrase_occurrences(raw, joined), ["rating"]).collect())
-    assert a == b
-
-
 def test_replication_multiplies_counts(spark):
     df = reviews(spark, [("great sound quality", 5), ("bad sound", 1), ("great sound", 5)])
     stop = stop_set(spark.createDataFrame([], "word string, list_name string, used_by string"))

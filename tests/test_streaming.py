@@ -99,6 +99,6 @@ def test_daily_windows_never_change_after_closing(spark):
     spark.createDataFrame([("the", "english", "all")], "word string, list_name string, used_by string").write.parquet(
         f"{root}/stop_words.parquet"
     )
-    rows = jobs.streaming_daily_bigram_windows(spark, root, lateness="2 days").collect()
+    rows = jobs.streaming_daily_bigram_windows(spark, root, lateness="2 days", files_per_batch=1).collect()
     got = [(str(r["day"]), r["bigram"], r["count"]) for r in rows if r["bigram"] == "great sound"]
     assert got in ([("2024-01-01", "great sound", 1)], [("2024-01-01", "great sound", 2)])
