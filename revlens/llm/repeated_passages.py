@@ -2,13 +2,14 @@
 
 A passage is any string of ``length`` bytes that also starts somewhere else, in the same text or
 another. Looking at every such window of a large corpus is too much, so repeated intervals are
-refined in rounds, and only what is still shared goes on:
-
-1. Texts that repeat as a whole are settled by their digest.
-2. Every window has an anchor: of the shorter grams inside it, the one with the smallest hash. Equal
-   windows have equal anchors, and neighbouring windows mostly share theirs, so there are few.
-   Windows whose anchor occurs once in the corpus are unique.
-3. The windows left are compared by hash. The bytes covered by windows found twice are removed.
+refined in rounds, and only what is still open goes on:
+
+1. Every window has an anchor: of the shorter grams inside it, the one with the smallest hash. Equal
+   windows have equal anchors, and neighbouring windows mostly share theirs, so a text falls into
+   few runs of windows with one anchor.
+2. A run whose anchor occurs nowhere else is unique. A run that occurs twice as a whole is repeated.
+3. What is left are runs that agree in part. One copy of each is cut out, and the next round looks
+   at these pieces with longer grams, up to the window itself.
 """
 
 from __future__ import annotations
@@ -16,21 +17,21 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
-from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from revlens.llm.word_arrays import mix, text_bytes
-from revlens.session import ensure_checkpoint_dir, work_path
+from revlens.session import work_path
 from revlens.sources.tables import read_table
 
 SLICE = 1 << 20  # window starts worked on at once
-BROADCAST_KEYS = 500_000  # text numbers or spans sent to every executor; more are joined by shuffle
-SPANS = ArrayType(StructType([StructField("start", LongType()), StructField("end", LongType())]))
+GRAMS = (0.625, 0.96, 1.0)  # length of the grams of each round, as a share of the window
+BROADCAST_RUNS = 500_000  # up to so many runs are sent to every executor; more are joined by shuffle
+CUT = StructType([StructField("kept", BinaryType()), StructField("n_removed", LongType()), StructField("n_spans", LongType())])
 
 _BYTE = np.random.default_rng(161803).integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
@@ -44,11 +45,6 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def _rolling(sums: np.ndarray, length: int, inverse: np.ndarray) -> np.ndarray:
-    """Hash of the ``length`` bytes from each position, never zero."""
-    return mix((sums[length:] - sums[:-length]) * inverse[: len(sums) - length]) | np.uint64(1)
-
-
 def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
     """Smallest or largest of ``width`` values from each position."""
     reach = 1
@@ -59,140 +55,145 @@ def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
 
 
 @dataclass
-class Windows:
-    """All windows of a group of texts: text index, start, anchor and window hash."""
+class Runs:
+    """Neighbouring windows with one anchor: text index, first start, number of windows, hashes.
+
+    ``loops`` marks anchors that occur twice in a row, so that windows of one run may be equal.
+    """
 
     text: np.ndarray
     start: np.ndarray
+    size: np.ndarray
     anchor: np.ndarray
-    window: np.ndarray
-    anchors: tuple[np.ndarray, np.ndarray]  # text index and hash of every anchor position
+    run: np.ndarray
+    loops: np.ndarray
 
 
-def text_windows(texts: pa.Array, length: int) -> Iterator[Windows]:
-    """Windows of ``length`` bytes of every text, group by group."""
+def window_runs(texts: pa.Array, length: int, gram: int) -> Iterator[Runs]:
+    """The runs of windows of ``length`` bytes of every text, group by group."""
     data, offsets = text_bytes(texts)
-    group: list[tuple[int, int, int]] = []
+    group: list[tuple[int, int, int, int]] = []
     size = 0
     for i, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
         for begin in range(a, b - length + 1, SLICE):
             end = min(begin + SLICE + length - 1, b)
-            group.append((i, begin - a, begin))
+            group.append((i, begin - a, begin, end))
             size += end - begin
-            group[-1] = (*group[-1], end)
             if size >= SLICE:
-                yield _scan(data, group, length)
+                yield _scan(data, group, length, gram)
                 group, size = [], 0
     if group:
-        yield _scan(data, group, length)
+        yield _scan(data, group, length, gram)
 
 
-def _scan(data: np.ndarray, group: list, length: int) -> Windows:
-    gram = length * 5 // 8
+def _scan(data: np.ndarray, group: list, length: int, gram: int) -> Runs:
     choices = length - gram + 1
     sizes = np.array([end - begin for _, _, begin, end in group])
+    ends = np.cumsum(sizes)
     joined = np.concatenate([data[begin:end] for _, _, begin, end in group])
     n = 2 * SLICE + 2 * length
     sums = np.zeros(len(joined) + 1, np.uint64)
     np.cumsum(_BYTE[joined] * _powers(_BASE, n)[: len(joined)], out=sums[1:])
     inverse = _powers(_INVERSE, n)
-    grams = _rolling(sums, gram, inverse)
+    grams = mix((sums[gram:] - sums[:-gram]) * inverse[: len(sums) - gram]) | np.uint64(1)
     anchor = _sliding(grams, choices, np.minimum)
-    window = _rolling(sums, length, inverse)
-    place = np.arange(len(window))
-    part = np.repeat(np.arange(len(group)), sizes)[: len(window)]
-    ends = np.cumsum(sizes)
-    inside = place + length <= ends[part]
+    part = np.repeat(np.arange(len(group)), sizes)
+    inside = np.arange(len(anchor)) + length <= ends[part[: len(anchor)]]
     # A gram is an anchor if it is the smallest of some window that holds it.
-    padded = np.concatenate([np.zeros(choices - 1, np.uint64), np.where(inside, anchor, 0), np.zeros(choices - 1, np.uint64)])
-    chosen = np.flatnonzero(_sliding(padded, choices, np.maximum) == grams)
-    numbers = np.array([i for i, *_ in group])
-    owner = np.repeat(numbers, sizes)
-    starts = np.array([s for _, s, *_ in group]) - (ends - sizes)
-    return Windows(numbers[part[inside]], (place + starts[part])[inside], anchor[inside], window[inside], (owner[chosen], grams[chosen]))
+    edge = np.zeros(choices - 1, np.uint64)
+    chosen = np.flatnonzero(_sliding(np.concatenate([edge, np.where(inside, anchor, 0), edge]), choices, np.maximum) == grams)
+    again = (grams[chosen][1:] == grams[chosen][:-1]) & (part[chosen][1:] == part[chosen][:-1])
+
+    at = np.flatnonzero(inside)
+    opens = np.ones(len(at), bool)
+    if choices > 1:
+        opens[1:] = (anchor[at[1:]] != anchor[at[:-1]]) | (part[at[1:]] != part[at[:-1]])
+    cuts = np.flatnonzero(opens)
+    first, last = at[cuts], at[np.append(cuts[1:], len(at)) - 1]
+    numbers, starts = np.array([g[0] for g in group]), np.array([g[1] for g in group]) - (ends - sizes)
+    return Runs(
+        text=numbers[part[first]],
+        start=first + starts[part[first]],
+        size=last - first + 1,
+        anchor=anchor[first],
+        run=mix((sums[last + length] - sums[first]) * inverse[first]),
+        loops=np.isin(anchor[first], grams[chosen][1:][again]),
+    )
 
 
-def _numbers(texts: pa.Array) -> np.ndarray:
-    """A 64-bit number for each text, from its digest."""
-    return np.array([int.from_bytes(sha256((t or "").encode()).digest()[:8], "little", signed=True) for t in texts.to_pylist()], np.int64)
+def _list_runs(pieces: DataFrame, length: int, gram: int) -> DataFrame:
+    """Runs of every piece (``number`` of its text, ``base`` where it starts there, ``text``)."""
 
+    def scan(batches):
+        for batch in batches:
+            number, base = batch.column("number").to_numpy(), batch.column("base").to_numpy()
+            for r in window_runs(batch.column("text"), length, gram):
+                columns = {"number": number[r.text], "base": base[r.text], "start": base[r.text] + r.start, "size": r.size}
+                columns |= {"anchor": r.anchor.view(np.int64), "run": r.run.view(np.int64), "loops": r.loops}
+                yield pa.record_batch({name: pa.array(values) for name, values in columns.items()})
+
+    return pieces.select("number", "base", "text").mapInArrow(
+        scan, "number long, base long, start long, size long, anchor long, run long, loops boolean"
+    )
 
-def find_repeats(documents: DataFrame, text: str, length: int) -> DataFrame:
-    """``number`` (of a text) and ``spans``: the byte ranges covered by windows found more than once.
 
-    Spans are in order and apart. Texts without one have no row. Texts that repeat as a whole count
-    once here.
-    """
-    spark = documents.sparkSession
-    texts = documents.where(F.octet_length(text) >= length).select(F.col(text).alias("text"))
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    path = work_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
-    def list_anchors(batches):
+
+def _sent_if_small(rows: DataFrame) -> DataFrame:
+    return F.broadcast(rows) if rows.count() <= BROADCAST_RUNS else rows
+
+
+def _cut_out(pieces: DataFrame, runs: DataFrame, length: int) -> DataFrame:
+    """The bytes of ``runs`` as pieces of their own, one for each place of a distinct text."""
+    wanted = _stored(runs.groupBy("number", "base").agg(F.collect_list(F.struct("start", "size")).alias("runs")), "wanted")
+
+    def cut(batches):
         for batch in batches:
-            numbers = _numbers(batch.column(0))
-            for w in text_windows(batch.column(0), length):
-                owner, grams = w.anchors
-                order = np.lexsort((owner, grams))
-                owner, grams = owner[order], grams[order]
-                same = np.append((owner[1:] == owner[:-1]) & (grams[1:] == grams[:-1]), False)
-                first = ~np.insert(same[:-1], 0, False)
+            data, offsets = text_bytes(batch.column("text"))
+            rows = zip(batch.column("number").to_pylist(), batch.column("base").to_pylist(), offsets.tolist(), batch.column("runs"))
+            for number, base, offset, found in rows:
+                starts = found.values.field("start").to_pylist()
+                begins = [offset + s - base for s in starts]
+                texts = [data[b : b + n + length - 1].tobytes() for b, n in zip(begins, found.values.field("size").to_pylist())]
                 yield pa.record_batch(
-                    {"anchor": pa.array(grams[first].view(np.int64)), "number": pa.array(numbers[owner[first]]), "twice": pa.array(same[first])}
+                    {"number": pa.array([number] * len(starts), pa.int64()), "base": pa.array(starts, pa.int64()), "text": pa.array(texts, pa.binary())}
                 )
 
-    path = work_path(spark, "anchors")
-    texts.mapInArrow(list_anchors, "anchor long, number long, twice boolean").write.parquet(path)
-    anchors = spark.read.parquet(path)
-    shared = anchors.groupBy("anchor").agg(F.min("number").alias("a"), F.max("number").alias("b"), F.max("twice").alias("twice"))
-    repeated = anchors.join(shared.where("a != b OR twice").select("anchor"), "anchor").select("number", "anchor").distinct()
-    wanted = repeated.groupBy("number").agg(F.collect_list("anchor").alias("anchors")).checkpoint()
-    if wanted.count() <= BROADCAST_KEYS:
-        chosen = F.broadcast(wanted.select("number"))
-    else:
-        chosen = wanted.select("number")
-
-    @F.arrow_udf(LongType())
-    def number(texts: pa.Array) -> pa.Array:
-        return pa.array(_numbers(texts))
+    found = pieces.join(_sent_if_small(wanted), ["number", "base"]).select("number", "base", "text", "runs")
+    return found.mapInArrow(cut, "number long, base long, text binary").dropDuplicates(["number", "base"])
 
-    suspects = texts.withColumn("number", number("text")).join(chosen, "number", "left_semi").dropDuplicates(["number"])
 
-    def list_windows(batches):
-        for batch in batches:
-            numbers = batch.column("number").to_numpy()
-            lists = batch.column("anchors")
-            for w in text_windows(batch.column("text"), length):
-                cuts = np.flatnonzero(np.diff(w.text, prepend=-1))
-                for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(w.text)]):
-                    i = int(w.text[a])
-                    keep = a + np.flatnonzero(np.isin(w.anchor[a:b].view(np.int64), lists[i].values.to_numpy()))
-                    yield pa.record_batch(
-                        {
-                            "anchor": pa.array(w.anchor[keep].view(np.int64)),
-                            "window": pa.array(w.window[keep].view(np.int64)),
-                            "number": pa.array(np.full(len(keep), numbers[i])),
-                            "start": pa.array(w.start[keep], pa.int64()),
-                        }
-                    )
-
-    path = work_path(spark, "windows")
-    suspects.join(wanted, "number").select("text", "number", "anchors").mapInArrow(
-        list_windows, "anchor long, window long, number long, start long"
-    ).write.parquet(path)
-    windows = spark.read.parquet(path)
-    found = windows.groupBy("anchor", "window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-
-    @F.arrow_udf(SPANS)
-    def covered(starts: pa.Array) -> pa.Array:
-        out = []
-        for at in starts:
-            first = np.unique(at.values.to_numpy())
-            breaks = np.flatnonzero(np.diff(first) > length)
-            begins, ends = first[np.append(0, breaks + 1)], first[np.append(breaks, len(first) - 1)] + length
-            out.append([{"start": a, "end": b} for a, b in zip(begins.tolist(), ends.tolist())])
-        return pa.array(out, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
+def find_repeats(texts: DataFrame, length: int) -> DataFrame:
+    """``number`` and ``runs`` (``start``, ``size``) of windows found more than once.
 
-    starts = windows.join(found, ["anchor", "window"]).groupBy("number").agg(F.collect_list("start").alias("starts"))
-    return starts.select("number", covered("starts").alias("spans"))
+    ``texts`` has ``number``, the same for equal texts only, and ``text``. Texts without a repeated
+    window have no row; runs may overlap.
+    """
+    pieces = texts.where(F.octet_length("text") >= length).withColumn("base", F.lit(0).cast("long"))
+    repeated = []
+    for share in GRAMS:
+        runs = _stored(_list_runs(pieces, length, round(length * share)), "runs")
+        anchors = runs.groupBy("anchor").agg(
+            F.count(F.lit(1)).alias("n"), ((F.min("run") != F.max("run")) | F.max("loops")).alias("open")
+        )
+        anchors = _stored(anchors.where("n > 1 OR open").select("anchor", "open"), "anchors")
+        shared = _stored(runs.drop("loops").join(_sent_if_small(anchors), "anchor"), "shared")
+        kinds = shared.groupBy("anchor", "run").agg(
+            F.count(F.lit(1)).alias("n"), F.min(F.struct("number", "base", "start", "size")).alias("first"), F.max("open").alias("open")
+        )
+        kinds = _stored(kinds, "kinds")
+        twice = kinds.where("n > 1").select("anchor", "run")
+        repeated.append(shared.join(_sent_if_small(twice), ["anchor", "run"]).select("number", "start", "size"))
+        if share < 1:
+            pieces = _stored(_cut_out(pieces, kinds.where("open").select("first.*"), length), "pieces")
+    found = repeated[0]
+    for more in repeated[1:]:
+        found = found.union(more)
+    return found.groupBy("number").agg(F.collect_set(F.struct("start", "size")).alias("runs"))
 
 
 def remove_repeats(documents: DataFrame, text: str = "text", length: int = 400) -> DataFrame:
@@ -202,41 +203,39 @@ def remove_repeats(documents: DataFrame, text: str = "text", length: int = 400)
     removed, from every place where it stands. ``n_spans`` counts the removed runs. Null texts count
     as empty, repeated rows as repeated texts. Other columns stay; columns of these names are replaced.
     """
-    spark = documents.sparkSession
-    ensure_checkpoint_dir(spark)
     body = F.coalesce(F.col(text), F.lit(""))
+    numbered = documents.withColumn("_number", F.xxhash64(body))
+    repeats = _stored(find_repeats(numbered.select(F.col("_number").alias("number"), body.alias("text")), length), "repeats")
+    total = repeats.agg(F.sum(F.size("runs"))).first()[0] or 0
+    repeats = repeats.select(F.col("number").alias("_number"), F.col("runs").alias("_runs"))
 
-    @F.arrow_udf(LongType())
-    def number(texts: pa.Array) -> pa.Array:
-        return pa.array(_numbers(texts))
-
-    numbered = documents.withColumn("_number", number(body))
-    size = F.octet_length(body).cast("long")
-    copies = numbered.where(size >= length).groupBy("_number").agg(F.count(F.lit(1)).alias("_n"), F.max(size).alias("_size"))
-    spans = find_repeats(documents, text, length).withColumnRenamed("number", "_number")
-    whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("_size").alias("end")))
-    known = copies.where("_n > 1").join(spans, "_number", "full")
-    known = known.select("_number", F.coalesce(F.when(F.col("_n") > 1, whole), F.col("spans")).alias("_spans")).checkpoint()
-    small = (known.agg(F.sum(F.size("_spans"))).first()[0] or 0) <= BROADCAST_KEYS
-    marked = numbered.join(F.broadcast(known) if small else known, "_number", "left")
-    marked = marked.withColumn("_spans", F.coalesce("_spans", F.array().cast(SPANS)))
-    data = F.encode(body, "UTF-8")
-    kept = F.aggregate(
-        "_spans",
-        F.struct(F.lit(b"").alias("kept"), F.lit(0).cast("long").alias("at")),
-        lambda acc, s: F.struct(
-            F.concat(acc["kept"], F.substr(data, (acc["at"] + 1).cast("int"), (s["start"] - acc["at"]).cast("int"))).alias("kept"),
-            s["end"].alias("at"),
-        ),
-        lambda acc: F.concat(acc["kept"], F.substr(data, (acc["at"] + 1).cast("int"))),
-    )
+    @F.arrow_udf(CUT)
+    def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
+        out = []
+        for data, found in zip(texts, runs):
+            if not found.is_valid:
+                out.append(None)
+                continue
+            data, starts = data.as_buffer(), found.values.field("start").to_numpy()
+            order = np.argsort(starts)
+            begins = starts[order]
+            ends = np.maximum.accumulate(begins + found.values.field("size").to_numpy()[order] + length - 1)
+            apart = np.flatnonzero(begins[1:] > ends[:-1])
+            begins, ends = begins[np.append(0, apart + 1)], ends[np.append(apart, len(ends) - 1)]
+            whole = memoryview(data)
+            kept = b"".join(whole[a:b] for a, b in zip([0, *ends.tolist()], [*begins.tolist(), len(whole)]))
+            out.append({"kept": kept, "n_removed": int((ends - begins).sum()), "n_spans": len(begins)})
+        return pa.array(out, pa.struct([("kept", pa.binary()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]))
+
+    marked = numbered.join(F.broadcast(repeats) if total <= BROADCAST_RUNS else repeats, "_number", "left")
+    marked = marked.withColumn("_cut", cut(F.when(F.col("_runs").isNotNull(), body), "_runs"))
     columns = {
-        "n_bytes": size,
-        "n_removed": F.aggregate("_spans", F.lit(0).cast("long"), lambda acc, s: acc + s["end"] - s["start"]),
-        "n_spans": F.size("_spans").cast("long"),
-        "kept": F.when(F.size("_spans") > 0, kept).otherwise(data),
+        "n_bytes": F.octet_length(body).cast("long"),
+        "n_removed": F.coalesce("_cut.n_removed", F.lit(0).cast("long")),
+        "n_spans": F.coalesce("_cut.n_spans", F.lit(0).cast("long")),
+        "kept": F.coalesce("_cut.kept", F.encode(body, "UTF-8")),
     }
-    return marked.withColumns(columns).drop("_number", "_spans")
+    return marked.withColumns(columns).drop("_number", "_runs", "_cut")
 
 
 def repeated_passage_report(spark: SparkSession, root: str) -> DataFrame:
