@@ -34,6 +34,7 @@ from revlens.plans import (
     storage,
 )
 from revlens.session import ensure_checkpoint_dir
+from revlens.sources.csv_exports import read_export_files
 from revlens.sources.reports import write_report
 from revlens.sources.tables import write_dataset
 from revlens.streaming import jobs as streaming
@@ -86,7 +87,7 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     spark = session()
     if args.command == "prepare":
-        _, summary = ingest.prepare_review_dataset(spark, args.exports, args.out, args.target_rows)
+        _, summary = ingest.prepare_reviews(read_export_files(spark, args.exports), args.out, args.target_rows)
         print(json.dumps({"records": summary.records, "factor": summary.factor, "apps": summary.apps_preview}))
     elif args.command == "global":
         stop_words = spark.read.parquet(args.stop_words)

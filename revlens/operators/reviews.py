@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.rating import parse_rating
-from revlens.functions.text import clean_text
 
 
 def to_reviews(
@@ -35,10 +34,6 @@ def drop_incomplete(df: DataFrame, scope: str = "global", text: str = "review_te
     return df.where(cond)
 
 
-def with_clean_text(df: DataFrame, text: str = "review_text", out: str = "clean_text") -> DataFrame:
-    return df.withColumn(out, clean_text(text))
-
-
 def drop_short_text(df: DataFrame, col: str = "clean_text", min_len: int = 2) -> DataFrame:
     """Keep rows whose cleaned text has at least ``min_len`` characters."""
     return df.where(F.length(F.col(col)) >= min_len)
@@ -51,7 +46,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     task. A large source already has many splits and is left alone, so at scale this adds no
     shuffle. Rows are hash-partitioned on their row id (scan partition and position), which
     spreads them evenly even when many rows are identical, needs no sort (unlike a round-robin
-    repartition), and sends every row to the same place again if a scan task is re-run.
+    repartition), and sends every row to the same place again if a scan task is re-run. Call it on
+    plain scans only: behind a shuffle, counting the partitions would run that shuffle.
     """
     spark = df.sparkSession
     target = min_partitions or spark.sparkContext.defaultParallelism

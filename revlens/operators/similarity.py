@@ -2,8 +2,9 @@
 
 Two sets are linked when |A and B| / |A or B| >= t. Candidates come from prefix filtering,
 which is exact: order every token by how many sets hold it (rarest first); two sets with
-Jaccard >= t must share a token among the first ``|S| - ceil(t * |S|) + 1`` tokens of each.
-Rare-first prefixes keep the candidate lists short; a size filter (t * |A| <= |B| <= |A| / t)
+Jaccard >= t that share two tokens or more must share two among the first
+``|S| - ceil(t * |S|) + 2`` tokens of each. Sets meet on such pairs of tokens, which are far rarer
+than single ones; a size filter (t * |A| <= |B| <= |A| / t)
 prunes further, and every candidate is verified with the exact Jaccard value. Sets that are
 exactly equal are merged first (one aggregation, no pairs), so repeated templates never
 produce pairs at all. Linked sets form groups through connected components, so chains of near
@@ -12,15 +13,15 @@ copies end up in one group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.operators.graph import connected_components
 
 
 def prefix_length(size, threshold: float):
-    """Tokens of a set of ``size`` that must include a shared one when Jaccard >= threshold."""
-    return size - F.ceil(size * F.lit(threshold)) + 1
+    """Tokens of a set of ``size`` that must include two shared ones when Jaccard >= threshold."""
+    return size - F.ceil(size * F.lit(threshold)) + 2
 
 
 def similar_groups(items: DataFrame, threshold: float = 0.8, min_tokens: int = 3) -> DataFrame:
@@ -32,6 +33,8 @@ def similar_groups(items: DataFrame, threshold: float = 0.8, min_tokens: int = 3
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be in (0, 1]")
+    if threshold * min_tokens <= 1:
+        raise ValueError("similar sets must share two tokens: raise threshold or min_tokens")
     sets = items.where(F.size("tokens") >= min_tokens).select("id", F.array_sort("tokens").alias("tokens"))
     sets = sets.checkpoint(eager=True)
     reps = sets.groupBy("tokens").agg(F.min("id").alias("rep")).select("rep", "tokens", F.size("tokens").alias("n"))
@@ -40,13 +43,12 @@ def similar_groups(items: DataFrame, threshold: float = 0.8, min_tokens: int = 3
 
     tokens = reps.select("rep", "n", F.explode("tokens").alias("token"))
     freq = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-    order = Window.partitionBy("rep").orderBy(F.col("df").asc(), F.col("token").asc())
-    prefix = (
-        tokens.join(freq, "token")
-        .withColumn("_pos", F.row_number().over(order))
-        .where(F.col("_pos") <= prefix_length(F.col("n"), threshold))
-        .select("token", "rep", "n")
+    ordered = tokens.join(freq, "token").groupBy("rep", "n").agg(F.array_sort(F.collect_list(F.struct("df", "token"))).alias("all"))
+    first = ordered.select("rep", "n", F.slice("all.token", 1, prefix_length(F.col("n"), threshold).cast("int")).alias("first"))
+    both = F.transform(
+        "first", lambda x, i: F.transform(F.slice("first", i + 2, F.size("first")), lambda y: F.xxhash64(x, y))
     )
+    prefix = first.select(F.explode(F.flatten(both)).alias("token"), "rep", "n")
     a, b = prefix.alias("a"), prefix.alias("b")
     pairs = (
         a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.rep") < F.col("b.rep")))

@@ -2,23 +2,16 @@
 
 * Distinct phrases per group: HyperLogLog++ (``approx_count_distinct``).
 * Count quantiles per group: Greenwald-Khanna (``percentile_approx``).
-* Heavy hitters in bounded memory: mergeable Misra-Gries summaries. Every task folds its
-  occurrences, batch by batch, into at most ``capacity`` counters; whenever it holds more, it
-  subtracts the (capacity+1)-th largest counter from all and drops the ones that reach zero,
-  remembering the total subtracted (``delta``). Task summaries are then added up by Spark.
-  A counter never exceeds the true count and falls short of it by at most the summed deltas,
-  which are at most ``N / (capacity + 1)`` for N occurrences; adding the summed deltas back
-  turns every estimate into an upper bound with that same error.
+* Heavy hitters in bounded memory: Spark's frequent-items sketch (``approx_top_k``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 # Relative standard deviation of the HyperLogLog++ distinct estimate.
 DISTINCT_RSD = 0.01
@@ -42,58 +35,18 @@ def count_quantiles(
     return agg.select(*by, "groups", *[F.col("_q")[i].cast("bigint").alias(n) for i, n in enumerate(names)])
 
 
-_SUMMARY_SCHEMA = StructType(
-    [
-        StructField("is_delta", BooleanType()),
-        StructField("null_rating", BooleanType()),
-        StructField("rating", LongType()),
-        StructField("phrase", StringType()),
-        StructField("count", LongType()),
-    ]
-)
-
-
-def _misra_gries(capacity: int):
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict = {}
-        delta = 0
-        for batch in batches:
-            sizes = batch.groupby(["null_rating", "rating", "phrase"], sort=False).size()
-            for key, n in sizes.items():
-                counters[key] = counters.get(key, 0) + int(n)
-            if len(counters) > capacity:
-                cut = sorted(counters.values(), reverse=True)[capacity]
-                delta += cut
-                counters = {k: c - cut for k, c in counters.items() if c > cut}
-        rows = [(False, k[0], int(k[1]), k[2], c) for k, c in counters.items()]
-        rows.append((True, None, None, None, delta))
-        yield pd.DataFrame(rows, columns=_SUMMARY_SCHEMA.fieldNames())
-
-    return fold
-
-
-def heavy_hitters(occurrences: DataFrame, phrase: str = "bigram", k: int = 1000, capacity: int = 4000) -> DataFrame:
+def heavy_hitters(occurrences: DataFrame, phrase: str = "bigram", k: int = 1000, error: float = 0.0002) -> DataFrame:
     """The ``k`` (rating, phrase) pairs with the largest estimated counts.
 
-    ``est_count`` is never below the true count and exceeds it by at most
-    ``N / (capacity + 1)``. Memory per task is bounded by ``capacity`` counters plus one batch.
+    ``est_count`` is never below the true count and exceeds it by at most ``error`` times the number
+    of occurrences. A sketch follows about 3.5 / ``error`` pairs at once, whatever the input.
     """
-    keyed = occurrences.select(
-        F.col("rating").isNull().alias("null_rating"),
-        F.coalesce(F.col("rating"), F.lit(0)).cast("bigint").alias("rating"),
-        F.col(phrase).alias("phrase"),
-    )
-    summaries = keyed.mapInPandas(_misra_gries(capacity), _SUMMARY_SCHEMA)
-    summaries = summaries.checkpoint(eager=True)
-    delta = summaries.where("is_delta").agg(F.coalesce(F.sum("count"), F.lit(0))).scalar()
-    merged = (
-        summaries.where(~F.col("is_delta"))
-        .groupBy("null_rating", "rating", "phrase")
-        .agg(F.sum("count").alias("_sum"))
-        .select(
-            F.when(~F.col("null_rating"), F.col("rating").cast("int")).alias("rating"),
-            F.col("phrase").alias(phrase),
-            (F.col("_sum") + delta).cast("bigint").alias("est_count"),
-        )
+    tracked = max(k, math.ceil(3.5 / error))
+    key = F.concat(F.coalesce(F.col("rating").cast("string"), F.lit("")), F.lit(" "), F.col(phrase))
+    top = occurrences.select(key.alias("key")).agg(F.call_function("approx_top_k", F.col("key"), F.lit(k), F.lit(tracked)).alias("top"))
+    found = top.select(F.inline("top"))
+    return found.select(
+        F.substring_index("item", " ", 1).try_cast("int").alias("rating"),
+        F.expr("substr(item, instr(item, ' ') + 1)").alias(phrase),
+        F.col("count").cast("bigint").alias("est_count"),
     )
-    return merged.orderBy(F.col("est_count").desc(), F.col("rating").asc_nulls_first(), F.col(phrase).asc()).limit(k)

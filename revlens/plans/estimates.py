@@ -29,10 +29,10 @@ def approx_bigram_count_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return count_quantiles(bigram_counts_by_rating(spark, root), ["rating"])
 
 
-def approx_heavy_hitter_bigrams(spark: SparkSession, root: str, k: int = 1000, capacity: int = 4000) -> DataFrame:
-    """The most frequent (rating, bigram) pairs from bounded-memory summaries; counts may be
-    overestimated by at most N / (capacity + 1) for N occurrences."""
-    return heavy_hitters(occurrences(spark, root, "global"), "bigram", k, capacity)
+def approx_heavy_hitter_bigrams(spark: SparkSession, root: str, k: int = 1000, error: float = 0.0002) -> DataFrame:
+    """The most frequent (rating, bigram) pairs from a bounded-memory sketch; counts may be
+    overestimated by at most ``error`` times the number of occurrences."""
+    return heavy_hitters(occurrences(spark, root, "global"), "bigram", k, error)
 
 
 def sampled_bigram_counts(

@@ -182,7 +182,7 @@ def weighted_counts(reviews: DataFrame, stop, n: int = 2, phrase: str = "bigram"
     if not collapse_repeats:
         return phrase_counts(phrase_occurrences(reviews, stop, n=n, out=phrase), ["rating"], phrase)
     distinct = reviews.groupBy("review_text", "rating").agg(F.count(F.lit(1)).alias("_copies"))
-    occ = phrase_occurrences(spread(distinct), stop, keep=["rating", "_copies"], n=n, out=phrase)
+    occ = phrase_occurrences(distinct, stop, keep=["rating", "_copies"], n=n, out=phrase)
     return occ.groupBy("rating", phrase).agg(F.sum("_copies").cast("bigint").alias("count"))
 
 
@@ -241,30 +241,33 @@ def run_global_job(
 
 def drops_global_bigram_top1000(
     spark: SparkSession,
-    exports: str,
-    stop_words: DataFrame,
+    root: str,
     target_rows: int = 20_000_000,
     k: int = 1000,
     dataset: str | None = None,
 ) -> DataFrame:
-    """End to end: ingest and replicate the exports under ``exports``, store them as Parquet,
+    """End to end: ingest and replicate the delivered exports, store them as Parquet,
     then run the logged whole-corpus job on the stored dataset.
 
     The stored dataset holds every record many times over, so the job collapses identical
     rows before the text pipeline; the counts are the same as counting every copy.
     """
     from revlens.plans.ingest import prepare_review_dataset
+    from revlens.sources.tables import read_table
 
     dataset = dataset or work_path(spark, "prepared")
-    prepare_review_dataset(spark, exports, dataset, target_rows)
+    prepare_review_dataset(spark, root, dataset, target_rows)
+    stop_words = read_table(spark, root, "stop_words")
     return run_global_job(spark, dataset, stop_words, k=k, collapse_repeats=True).top
 
 
 def cluster_nodes(spark: SparkSession) -> int:
-    """Worker nodes of the session's cluster: the configured executor count, 1 when local."""
+    """Machines that run the session's executors now, 1 when local."""
     if spark.sparkContext.master.startswith("local"):
         return 1
-    return int(spark.conf.get("spark.executor.instances", "1"))
+    hosts = [info.host() for info in spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()]
+    hosts.remove(spark.conf.get("spark.driver.host"))  # the driver is listed among the executors
+    return len(set(hosts))
 
 
 def scaling_benchmark_runs(

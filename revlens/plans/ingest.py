@@ -3,7 +3,7 @@
 Exports either sit as files under a folder (one app per file, named ``<App Name>.csv``) or
 arrive as rows of a delivery table (``review_drops``: ``drop_id``, ``file_name``,
 ``landed_at``, ``csv_text``). Both go through the same record parser
-(``sources.csv_exports``).
+(``sources.csv_exports``), and the jobs below take the parsed records of either.
 """
 
 from __future__ import annotations
@@ -17,13 +17,12 @@ from pyspark.sql import functions as F
 from revlens.operators.counts import phrase_counts
 from revlens.operators.phrases import phrase_occurrences
 from revlens.operators.replicate import replicate_to, with_unique_id
-from revlens.operators.reviews import drop_incomplete, spread, to_reviews
+from revlens.operators.reviews import drop_incomplete, to_reviews
 from revlens.plans.common import REVIEWS, load_stop_set, occurrences
 from revlens.session import work_path
 from revlens.sources.csv_exports import (
     EXPORT_COLUMNS,
     is_cut_off,
-    read_export_files,
     read_export_table,
     time_is_valid,
     typed,
@@ -52,14 +51,19 @@ STORED_FROM_EXPORT = {
 STORED_COLUMNS = ["review_id", "app_name", *[c for c in STORED_FROM_EXPORT if c != "review_id"]]
 
 
-def read_review_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Every record of every export under ``path`` as one typed table (header names kept)."""
-    return typed(read_export_files(spark, path)).select(*EXPORT_COLUMNS)
+def delivered_records(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed records of every export in the delivery table."""
+    return read_export_table(read_table(spark, root, DROPS, ["drop_id", "file_name", "landed_at", "csv_text"]))
 
 
-def tag_app_from_file(spark: SparkSession, path: str) -> DataFrame:
-    """reviewId of every record with the app tag of its file."""
-    return read_export_files(spark, path).select("reviewId", "app_name")
+def read_review_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Every record of every delivered export as one typed table (header names kept)."""
+    return typed(delivered_records(spark, root)).select(*EXPORT_COLUMNS)
+
+
+def tag_app_from_file(spark: SparkSession, root: str) -> DataFrame:
+    """reviewId of every delivered record with the app tag of its file."""
+    return delivered_records(spark, root).select("reviewId", "app_name")
 
 
 @dataclass
@@ -70,21 +74,20 @@ class PrepareSummary:
     path: str
 
 
-def prepare_review_dataset(
-    spark: SparkSession,
-    path: str,
+def prepare_reviews(
+    exports: DataFrame,
     out: str,
     target_rows: int = DEFAULT_TARGET_ROWS,
     preview: int = 5,
 ) -> tuple[DataFrame, PrepareSummary]:
-    """Ingest exports, tag their app, replicate past ``target_rows`` and store as Parquet.
+    """Take the parsed records of exports, replicate them past ``target_rows`` and store as Parquet.
 
     Cut-off records are kept with their missing fields NULL. Every record appears
     ``floor(target / n) + 1`` times with its own ``unique_id``. The dataset at ``out`` is
     replaced as a whole. Returns the stored dataset and a summary (record count, factor and a
     preview of distinct apps).
     """
-    records = typed(read_export_files(spark, path)).select(*EXPORT_COLUMNS, "app_name")
+    records = typed(exports).select(*EXPORT_COLUMNS, "app_name")
     records = records.checkpoint(eager=True)
     n = records.count()
     apps = [r["app_name"] for r in records.select("app_name").distinct().orderBy("app_name").limit(preview).collect()]
@@ -93,7 +96,14 @@ def prepare_review_dataset(
     stored = with_unique_id(replicated)
     write_dataset(stored, out)
     factor = target_rows // n + 1 if n else 0
-    return read_dataset(spark, out), PrepareSummary(n, factor, apps, out)
+    return read_dataset(exports.sparkSession, out), PrepareSummary(n, factor, apps, out)
+
+
+def prepare_review_dataset(
+    spark: SparkSession, root: str, out: str | None = None, target_rows: int = DEFAULT_TARGET_ROWS
+) -> DataFrame:
+    """The delivered exports as a stored dataset of more than ``target_rows`` rows with unique ids."""
+    return prepare_reviews(delivered_records(spark, root), out or work_path(spark, "prepared"), target_rows)[0]
 
 
 def quarantine_reason():
@@ -119,23 +129,21 @@ def drop_record_quarantine(spark: SparkSession, root: str, quarantine: str | Non
 
     The failing records are written to the quarantine table at ``quarantine``.
     """
-    parsed = read_export_table(read_table(spark, root, DROPS, ["drop_id", "file_name", "landed_at", "csv_text"]))
-    _, bad = split_quarantine(parsed)
+    _, bad = split_quarantine(delivered_records(spark, root))
     quarantine = quarantine or work_path(spark, "quarantine")
     write_dataset(bad, quarantine)
     return read_dataset(spark, quarantine)
 
 
-def first_deliveries(drops: DataFrame) -> DataFrame:
-    """Drops that are not re-deliveries (same file name and text as an earlier drop).
+def first_deliveries(pending: DataFrame, applied: DataFrame) -> DataFrame:
+    """Ids of pending drops whose file name and text (``digest``) come for the first time.
 
-    Texts are compared through their SHA-256 digest so that only digests are shuffled.
+    A drop that repeats an applied one is left out even if its own landing time is earlier.
     """
-    digest = drops.select("drop_id", "file_name", "landed_at", F.sha2("csv_text", 256).alias("_digest"))
-    first = digest.groupBy("file_name", "_digest").agg(
-        F.min_by("drop_id", F.struct("landed_at", "drop_id")).alias("drop_id")
-    )
-    return first.select("drop_id")
+    first = pending.groupBy("file_name", "digest").agg(F.min_by("drop_id", F.struct("landed_at", "drop_id")).alias("drop_id"))
+    a, b = first.alias("a"), applied.alias("b")
+    same = F.col("a.file_name").eqNullSafe(F.col("b.file_name")) & F.col("a.digest").eqNullSafe(F.col("b.digest"))
+    return a.join(b, same, "left_anti").select("drop_id")
 
 
 def drop_versions(parsed_good: DataFrame) -> DataFrame:
@@ -158,21 +166,6 @@ def _latest_by_review(versions: DataFrame) -> DataFrame:
     return latest.select("review_id", *[F.col(f"_v.{c}").alias(c) for c in versions.columns if c != "review_id"])
 
 
-def upsert_reviews(current: DataFrame, drops: DataFrame) -> DataFrame:
-    """Merge whole drop records into ``current`` so each review id keeps its latest version.
-
-    Latest means greatest ``at``; on equal ``at`` a drop beats a stored row, then the later
-    ``landed_at``, then the greater ``drop_id``; among stored rows the later ``ingested_at``, then the
-    greater remaining columns.
-    The rule is a maximum over one total order, so merging drops one at a time, all at once or
-    twice gives the same table.
-    """
-    parsed = read_export_table(drops)
-    whole = parsed.where(~is_cut_off() & F.col("reviewId").isNotNull())
-    incoming = drop_versions(whole).checkpoint(eager=True)
-    return merge_changed(current.select(*incoming.columns), incoming, ["review_id"], _latest_by_review)
-
-
 def merge_changed(current: DataFrame, incoming: DataFrame, keys: list, merge) -> DataFrame:
     """Merge ``incoming`` into ``current`` touching only the keys that ``incoming`` holds.
 
@@ -232,21 +225,22 @@ def incremental_bigram_counts(
 
     Starts from the counts over the stored reviews; each drop not applied yet adds the valid
     bigram occurrences of its whole records (cut-off records and re-delivered files add
-    nothing). Counts are stored in hash buckets of (rating, bigram) and only the buckets a run
+    nothing; digests of applied files are kept to know them). Counts are stored in hash buckets of (rating, bigram) and only the buckets a run
     touches are rewritten; applied drop ids are stored with every version, so reruns add
     nothing twice.
     """
     table = BucketedTable(spark, store or work_path(spark, "bigram-counts"), ["rating", "bigram"], buckets)
     if table.latest() is None:
         counts = phrase_counts(occurrences(spark, root, "global"), ["rating"], "bigram")
-        table.commit(counts, range(buckets), {"applied": spark.createDataFrame([], "drop_id bigint")})
+        none = spark.createDataFrame([], "drop_id bigint, file_name string, digest string")
+        table.commit(counts, range(buckets), {"applied": none})
     applied = table.side("applied")
     drops = read_table(spark, root, DROPS, ["drop_id", "file_name", "landed_at", "csv_text"])
-    pending = drops.join(applied, "drop_id", "left_anti").checkpoint(eager=True)
-    originals = pending.join(first_deliveries(drops), "drop_id", "left_semi")
+    pending = drops.join(applied, "drop_id", "left_anti").withColumn("digest", F.sha2("csv_text", 256)).checkpoint(eager=True)
+    originals = pending.join(first_deliveries(pending.drop("csv_text"), applied), "drop_id", "left_semi")
     parsed = read_export_table(originals)
     records = parsed.where(~is_cut_off()).select(F.col("content"), F.col("score"))
-    reviews = spread(drop_incomplete(to_reviews(records, keep=[]), "global"))
+    reviews = drop_incomplete(to_reviews(records, keep=[]), "global")
     added = phrase_counts(phrase_occurrences(reviews, load_stop_set(spark, root, "global")), ["rating"], "bigram")
     added = added.checkpoint(eager=True)
 
@@ -255,5 +249,5 @@ def incremental_bigram_counts(
 
     touched = table.touched(added)
     merged = merge_changed(table.read(only=touched), added, ["rating", "bigram"], add_up)
-    table.commit(merged, touched, {"applied": applied.unionByName(pending.select("drop_id")).distinct()})
+    table.commit(merged, touched, {"applied": applied.unionByName(pending.select(*applied.columns)).distinct()})
     return table.read()

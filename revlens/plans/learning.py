@@ -2,14 +2,14 @@
 
 * ``rating_polarity_classifier``: logistic regression on hashed word and bigram features,
   trained on 1-star and 5-star reviews written before a cut-off date, scored on the rest.
-* ``driver_bigram_weights``: logistic regression on bigram counts of low (1-2) versus high
+* ``driver_bigram_weights``: logistic regression on hashed bigram counts of low (1-2) versus high
   (4-5) reviews; the coefficients rank bigrams as drivers, each adjusted for the others.
-* ``review_topic_clusters``: LDA over bigram counts; every review joins its most likely topic,
+* ``review_topic_clusters``: LDA over hashed bigram counts; every review joins its most likely topic,
   and each app gets its topic mix with the topics' leading bigrams.
 
 Features are built with Spark's own transformers over the same text path as the counting
-jobs; vocabularies are capped by a parameter, so what the driver holds (coefficients, topic
-terms) has a fixed bound.
+jobs. Every bigram falls into one of a fixed number of buckets, so none is left out and what the
+driver holds (coefficients, topic weights) has a fixed bound.
 """
 
 from __future__ import annotations
@@ -18,9 +18,9 @@ from datetime import datetime, timezone
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, HashingTF, IDF
+from pyspark.ml.feature import HashingTF, IDF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.text import is_valid_ngram
@@ -32,8 +32,8 @@ from revlens.sources.tables import read_table
 # Reviews written before this instant train the classifier; later ones are held out.
 HOLDOUT_FROM = datetime(2025, 10, 1, tzinfo=timezone.utc)
 HASH_FEATURES = 1 << 18
-DRIVER_VOCAB = 50_000
-TOPIC_VOCAB = 20_000
+DRIVER_BUCKETS = 1 << 18
+TOPIC_BUCKETS = 1 << 16
 
 
 def _review_terms(spark: SparkSession, root: str, extra=("review_id", "at", "app_name")) -> DataFrame:
@@ -44,6 +44,23 @@ def _review_terms(spark: SparkSession, root: str, extra=("review_id", "at", "app
     return staged.withColumnRenamed("_filtered", "words").drop("review_text")
 
 
+def _key(bigram) -> Column:
+    """The integer that stands for a bigram in hashed features."""
+    return F.hash(bigram)
+
+
+def _bucket(bigram, buckets: int) -> Column:
+    """The feature that ``HashingTF`` counts the key of a bigram in."""
+    return F.pmod(F.hash(_key(bigram)), F.lit(buckets))
+
+
+def _usage(docs: DataFrame, buckets: int) -> DataFrame:
+    """Per bigram: the reviews that use it, its bucket, and its share of the bucket's reviews."""
+    used = docs.select(F.explode(F.array_distinct("bigrams")).alias("bigram")).groupBy("bigram")
+    used = used.agg(F.count(F.lit(1)).alias("reviews")).withColumn("bucket", _bucket("bigram", buckets))
+    return used.withColumn("share", F.col("reviews") / F.sum("reviews").over(Window.partitionBy("bucket")))
+
+
 def _class_weights(df: DataFrame, label: str = "label") -> DataFrame:
     """Weight rows so both classes carry equal total weight (ratings are skewed toward 5)."""
     sizes = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -69,7 +86,7 @@ def rating_polarity_classifier(spark: SparkSession, root: str, holdout_from: dat
     held = labelled.where(F.col("at") >= cut)
 
     tf = HashingTF(inputCol="terms", outputCol="tf", numFeatures=HASH_FEATURES)
-    idf = IDF(inputCol="tf", outputCol="features", minDocFreq=2).fit(tf.transform(train))
+    idf = IDF(inputCol="tf", outputCol="features").fit(tf.transform(train))
     model = LogisticRegression(weightCol="weight", regParam=0.01, elasticNetParam=0.0, maxIter=100).fit(
         idf.transform(tf.transform(train))
     )
@@ -83,28 +100,26 @@ def rating_polarity_classifier(spark: SparkSession, root: str, holdout_from: dat
     )
 
 
-def driver_bigram_weights(spark: SparkSession, root: str, top: int = 100, vocab: int = DRIVER_VOCAB) -> DataFrame:
+def driver_bigram_weights(spark: SparkSession, root: str, top: int = 100, buckets: int = DRIVER_BUCKETS) -> DataFrame:
     """Bigrams ranked by how strongly they push a review toward a low or a high rating.
 
     Labels: ratings 1-2 are low, 4-5 high; 3 and unparsed ratings are left out. The weight is
-    the logistic-regression coefficient of the bigram's count (positive: toward low). Returns
-    the ``top`` bigrams of each direction with their weight and how many reviews use them.
+    the logistic-regression coefficient of the bigram's bucket (positive: toward low), times the
+    bigram's share of the reviews in that bucket. Returns the ``top`` bigrams of each direction with their weight and how many reviews use them.
     """
     terms = _review_terms(spark, root, extra=("review_id",))
     valid = F.filter("bigrams", lambda p: is_valid_ngram(p))
     labelled = terms.where(F.col("rating").isin(1, 2, 4, 5)).select(
         valid.alias("bigrams"), F.when(F.col("rating") <= 2, F.lit(1.0)).otherwise(F.lit(0.0)).alias("label")
     ).where(F.size("bigrams") > 0).checkpoint(eager=True)
-    cv = CountVectorizer(inputCol="bigrams", outputCol="features", vocabSize=vocab, minDF=3).fit(labelled)
-    model = LogisticRegression(weightCol="weight", regParam=0.001, maxIter=100).fit(
-        cv.transform(_class_weights(labelled))
-    )
-    spark_rows = list(zip(cv.vocabulary, [float(w) for w in model.coefficients.toArray()]))
-    weights = spark.createDataFrame(spark_rows, "bigram string, weight double")
-    usage = labelled.select(F.explode(F.array_distinct("bigrams")).alias("bigram")).groupBy("bigram").agg(
-        F.count(F.lit(1)).alias("reviews")
-    )
-    ranked = weights.join(usage, "bigram").withColumn(
+    tf = HashingTF(inputCol="keys", outputCol="features", numFeatures=buckets)
+    counted = tf.transform(_class_weights(labelled).withColumn("keys", F.transform("bigrams", _key)))
+    model = LogisticRegression(weightCol="weight", regParam=0.0001, standardization=False, maxIter=100).fit(counted)
+    # Without standardisation the penalty keeps the weights of rare bigrams small.
+    # The margin of a review that holds one bigram is the weight of its bucket plus the intercept.
+    alone = model.transform(tf.transform(_usage(labelled, buckets).withColumn("keys", F.array(_key("bigram")))))
+    margin = vector_to_array("rawPrediction")[1] - F.lit(float(model.intercept))
+    ranked = alone.withColumn("weight", margin * F.col("share")).withColumn(
         "direction", F.when(F.col("weight") > 0, F.lit("low")).otherwise(F.lit("high"))
     )
     w = Window.partitionBy("direction").orderBy(F.abs("weight").desc(), F.col("bigram").asc())
@@ -113,27 +128,28 @@ def driver_bigram_weights(spark: SparkSession, root: str, top: int = 100, vocab:
     )
 
 
-def review_topic_clusters(spark: SparkSession, root: str, k: int = 8, terms_per_topic: int = 6, seed: int = 7) -> DataFrame:
+def review_topic_clusters(
+    spark: SparkSession, root: str, k: int = 8, terms_per_topic: int = 6, seed: int = 7, buckets: int = TOPIC_BUCKETS
+) -> DataFrame:
     """Each app's reviews grouped by their most likely LDA topic over bigrams.
 
     One model is fitted over all apps (topics are shared, so apps can be compared); each
     (app, topic) row gives the reviews assigned, their share of the app and the topic's
-    leading bigrams.
+    leading bigrams (of each leading bucket the bigram in most reviews).
     """
     terms = _review_terms(spark, root, extra=("review_id", "app_name"))
     valid = F.filter("bigrams", lambda p: is_valid_ngram(p))
     docs = terms.where(F.col("app_name").isNotNull()).select("app_name", valid.alias("bigrams")).where(
         F.size("bigrams") > 0
     ).checkpoint(eager=True)
-    cv = CountVectorizer(inputCol="bigrams", outputCol="features", vocabSize=TOPIC_VOCAB, minDF=3).fit(docs)
-    counted = cv.transform(docs)
-    lda = LDA(k=k, maxIter=15, optimizer="online", seed=seed, subsamplingRate=0.2).fit(counted)
-    vocab = cv.vocabulary
-    topic_terms = [
-        (int(r["topic"]), ", ".join(vocab[i] for i in r["termIndices"]))
-        for r in lda.describeTopics(terms_per_topic).collect()
-    ]
-    labels = spark.createDataFrame(topic_terms, "topic int, top_bigrams string")
+    tf = HashingTF(inputCol="keys", outputCol="features", numFeatures=buckets)
+    counted = tf.transform(docs.withColumn("keys", F.transform("bigrams", _key)))
+    lda = LDA(k=k, maxIter=15, optimizer="online", seed=seed, subsamplingRate=0.2, learningOffset=10.0, topicConcentration=0.01).fit(counted)
+    leading = lda.describeTopics(terms_per_topic).select("topic", F.posexplode("termIndices").alias("place", "bucket"))
+    names = _usage(docs, buckets).groupBy("bucket").agg(F.max_by("bigram", F.struct("reviews", "bigram")).alias("bigram"))
+    labels = names.join(F.broadcast(leading), "bucket").groupBy("topic").agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("place", "bigram"))), lambda t: t["bigram"]), ", ").alias("top_bigrams")
+    )
     dist = vector_to_array(F.col("topicDistribution"))
     assigned = lda.transform(counted).select(
         "app_name", F.array_position(dist, F.array_max(dist)).cast("int").alias("topic1")

@@ -25,19 +25,23 @@ def write_reviews_parquet(spark: SparkSession, root: str, out: str | None = None
 
 
 def write_reviews_by_app(
-    spark: SparkSession, root: str, app: str = "Pixel%20Farm%20Saga", out: str | None = None
+    spark: SparkSession, root: str, app: str | None = "Pixel%20Farm%20Saga", out: str | None = None
 ) -> DataFrame:
     """Store reviews partitioned by app, then read back one app with partition pruning.
 
     Reading with the stored schema keeps ``app_name`` a string (no type inference on folder
-    names) and gives it back exactly as stored, not in its folder-escaped form. NULL apps
-    live in Spark's default partition and read back as NULL.
+    names) and gives it back exactly as stored, not in its folder-escaped form. NULL and empty
+    apps share Spark's default partition, so the exact value is also kept as a data column
+    (``stored_app``). Small apps get one file each, large ones several of about equal size.
     """
     out = out or work_path(spark, "reviews-by-app")
     rows = read_table(spark, root, REVIEWS, ["review_id", "app_name", "content", "score", "at", "ingested_at"])
-    write_dataset(rows, out, partition_by=["app_name"])
-    stored = spark.read.schema(rows.schema).parquet(out)
-    return stored.where(F.col("app_name") == F.lit(app)).select(*rows.columns)
+    kept = rows.withColumn("stored_app", F.col("app_name")).hint("rebalance", F.col("app_name"))
+    write_dataset(kept, out, partition_by=["app_name"])
+    stored = spark.read.schema(kept.schema).parquet(out)
+    folder = F.col("app_name") == F.lit(app) if app else F.col("app_name").isNull()
+    found = stored.where(folder & F.col("stored_app").eqNullSafe(F.lit(app)))
+    return found.withColumn("app_name", F.col("stored_app")).select(*rows.columns)
 
 
 def replicate_reviews(spark: SparkSession, root: str, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:

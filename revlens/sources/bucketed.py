@@ -25,8 +25,6 @@ from pyspark.sql import functions as F
 
 MARKER = "_COMMITTED"
 DEFAULT_BUCKETS = 64
-# Change sets up to this many rows are written as one file per bucket.
-SMALL_CHANGE_ROWS = 5_000_000
 
 
 def bucket_of(keys: Sequence[str], buckets: int) -> Column:
@@ -100,10 +98,8 @@ class BucketedTable:
         tag = f"{version}-{uuid.uuid4().hex[:8]}"
         cols = changed.columns
         staged = changed.select(*cols, bucket_of(self.keys, self.buckets).alias("bucket"), F.lit(tag).alias("v"))
-        staged = staged.checkpoint(eager=True)
-        if staged.limit(SMALL_CHANGE_ROWS + 1).count() <= SMALL_CHANGE_ROWS:
-            # A small change set is written one file per bucket instead of one per task.
-            staged = staged.repartition("bucket")
+        # Few files for small buckets; Spark splits large ones by their measured size.
+        staged = staged.hint("rebalance", F.col("bucket"))
         staged.write.mode("append").partitionBy("bucket", "v").parquet(f"{self.root}/data")
         for b in buckets:
             if self._fs.exists(self._path(f"{self.root}/data/bucket={b}/v={tag}")):

@@ -150,12 +150,27 @@ def is_cut_off(records: DataFrame | None = None) -> Column:
     return F.col("n_fields") < F.col("header_fields")
 
 
+def _hidden_exports(spark: SparkSession, path: str) -> list[str]:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(folder, True)
+    names = []
+    while found.hasNext():
+        name = found.next().getPath().getName()
+        if name.endswith(".csv") and name[0] in "_.":
+            names.append(name)
+    return names
+
+
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     """Every export file under ``path`` (searched recursively for ``*.csv``) as parsed records.
 
     Columns: ``file_path`` (as a URI), ``app_name`` (tag of the file name), record metadata and
-    the export columns as text.
+    the export columns as text. Spark skips files whose names start with ``_`` or ``.``, so such an
+    export is an error here rather than a silent gap.
     """
+    skipped = _hidden_exports(spark, path)
+    if skipped:
+        raise ValueError(f"exports whose names start with '_' or '.' cannot be read, rename them: {skipped}")
     files = (
         spark.read.format("text")
         .option("wholetext", True)

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from revlens.operators.counts import top_k_per_group
 from revlens.operators.phrases import phrase_occurrences
@@ -31,6 +31,8 @@ from revlens.plans.ingest import split_quarantine
 
 DROPS = "review_drops"
 MARKER = "_COMMITTED"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 FILES_PER_BATCH = 1000  # new files that one micro-batch takes at most
 # Timestamp layout used when rows are serialised for comparison (keeps microseconds).
 EXACT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -57,6 +59,21 @@ def table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
+def _start(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+    """Start a query that works off what has landed, with its state in RocksDB on disk.
+
+    A store that the session names itself is kept.
+    """
+    named = spark.conf.get(STATE_STORE, None)
+    if named and not named.endswith("HDFSBackedStateStoreProvider"):
+        return writer.trigger(availableNow=True).start()
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.trigger(availableNow=True).start()
+    finally:
+        spark.conf.unset(STATE_STORE)
+
+
 def _write_batch(out: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/updates/batch={batch_id}")
@@ -99,19 +116,19 @@ def start_bigram_counts(
     checkpoint: str,
     keys: Sequence[str] = ("rating",),
     scope: str = "global",
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Start the running (keys..., bigram) count query; updated counts land under ``out``."""
-    stream = table_stream(spark, root, REVIEWS)
+    stream = table_stream(spark, root, REVIEWS, files_per_batch)
     keep = [k for k in keys if k != "rating"]
     reviews = drop_incomplete(to_reviews(stream, keep=keep), "app" if "app_name" in keys else "global")
     occ = phrase_occurrences(reviews, load_stop_set(spark, root, scope), keep=list(keys))
     counts = occ.groupBy(*keys, "bigram").agg(F.count(F.lit(1)).alias("count"))
-    return (
+    return _start(
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_write_batch(out))
-        .trigger(availableNow=True)
-        .start()
+        .foreachBatch(_write_batch(out)),
+        spark,
     )
 
 
@@ -163,22 +180,33 @@ def compact_counts(spark: SparkSession, out: str, keys: Sequence[str] = ("rating
     return last
 
 
-def streaming_bigram_counts(spark: SparkSession, root: str, out: str | None = None, checkpoint: str | None = None) -> DataFrame:
+def streaming_bigram_counts(
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    checkpoint: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
     """Per-rating bigram counts kept by a streaming aggregation, read after the stream ends."""
     out = out or work_path(spark, "stream-counts")
     checkpoint = checkpoint or work_path(spark, "stream-counts-ckpt")
-    run_to_end(start_bigram_counts(spark, root, out, checkpoint))
+    run_to_end(start_bigram_counts(spark, root, out, checkpoint, files_per_batch=files_per_batch))
     return current_counts(spark, out)
 
 
 def streaming_app_top10(
-    spark: SparkSession, root: str, k: int = 10, out: str | None = None, checkpoint: str | None = None
+    spark: SparkSession,
+    root: str,
+    k: int = 10,
+    out: str | None = None,
+    checkpoint: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Per-app top ``k`` bigrams from full per-app counts kept in streaming state."""
     out = out or work_path(spark, "stream-app-counts")
     checkpoint = checkpoint or work_path(spark, "stream-app-counts-ckpt")
     keys = ("app_name", "rating")
-    run_to_end(start_bigram_counts(spark, root, out, checkpoint, keys, scope="app"))
+    run_to_end(start_bigram_counts(spark, root, out, checkpoint, keys, "app", files_per_batch))
     ranked = top_k_per_group(current_counts(spark, out, keys), list(keys), k, "bigram")
     return ranked.select("app_name", "rating", "rank", "bigram", "count")
 
@@ -192,39 +220,48 @@ def row_digest(df: DataFrame) -> F.Column:
     return F.sha2(payload, 256)
 
 
-def start_dedupe(spark: SparkSession, root: str, out: str, checkpoint: str) -> StreamingQuery:
+def start_dedupe(
+    spark: SparkSession, root: str, out: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
+) -> StreamingQuery:
     """Pass each distinct full row once; seen rows are remembered in checkpointed state.
 
     The state keeps a 256-bit digest per distinct row instead of the whole row.
     """
-    stream = table_stream(spark, root, REVIEWS)
+    stream = table_stream(spark, root, REVIEWS, files_per_batch)
     keyed = stream.withColumn("_digest", row_digest(stream))
     first = keyed.dropDuplicates(["_digest"]).select("review_id", "app_name", "at", "ingested_at")
-    return (
+    return _start(
         first.writeStream.outputMode("append")
         .format("parquet")
         .option("checkpointLocation", checkpoint)
-        .option("path", out)
-        .trigger(availableNow=True)
-        .start()
+        .option("path", out),
+        spark,
     )
 
 
-def streaming_dedupe_reviews(spark: SparkSession, root: str, out: str | None = None, checkpoint: str | None = None) -> DataFrame:
+def streaming_dedupe_reviews(
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    checkpoint: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
     """The review stream without exact repeated rows, read after the stream ends."""
     out = out or work_path(spark, "stream-dedupe")
     checkpoint = checkpoint or work_path(spark, "stream-dedupe-ckpt")
-    run_to_end(start_dedupe(spark, root, out, checkpoint))
+    run_to_end(start_dedupe(spark, root, out, checkpoint, files_per_batch))
     return spark.read.parquet(out)
 
 
-def start_drop_ingest(spark: SparkSession, root: str, out: str, checkpoint: str) -> StreamingQuery:
+def start_drop_ingest(
+    spark: SparkSession, root: str, out: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
+) -> StreamingQuery:
     """Append the records of each landed drop to ``out/records``; quarantine failing ones.
 
     Cut-off records go only to ``out/quarantine``. Each batch writes its own folders, so the
     append is exactly once across stops, restarts and replays.
     """
-    stream = table_stream(spark, root, DROPS)
+    stream = table_stream(spark, root, DROPS, files_per_batch)
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = read_export_table(batch).persist()
@@ -243,19 +280,24 @@ def start_drop_ingest(spark: SparkSession, root: str, out: str, checkpoint: str)
         bad.write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
         parsed.unpersist()
 
-    return (
+    return _start(
         stream.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(ingest_batch)
-        .trigger(availableNow=True)
-        .start()
+        .foreachBatch(ingest_batch),
+        spark,
     )
 
 
-def streaming_drop_ingest(spark: SparkSession, root: str, out: str | None = None, checkpoint: str | None = None) -> DataFrame:
+def streaming_drop_ingest(
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    checkpoint: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
     """The append-only record table built by the drop stream, read after the stream ends."""
     out = out or work_path(spark, "stream-drops")
     checkpoint = checkpoint or work_path(spark, "stream-drops-ckpt")
-    run_to_end(start_drop_ingest(spark, root, out, checkpoint))
+    run_to_end(start_drop_ingest(spark, root, out, checkpoint, files_per_batch))
     return spark.read.parquet(f"{out}/records").select("drop_id", "record_no", "app_name", "review_id", "content", "score", "at")
 
 
@@ -274,13 +316,12 @@ def start_daily_windows(
     rows = daily.select(
         utc_date(F.col("day.start")).alias("day"), "rating", "bigram", "count"
     )
-    return (
+    return _start(
         rows.writeStream.outputMode("append")
         .format("parquet")
         .option("checkpointLocation", checkpoint)
-        .option("path", out)
-        .trigger(availableNow=True)
-        .start()
+        .option("path", out),
+        spark,
     )
 
 

@@ -74,3 +74,14 @@ def test_cli_prepare_and_global_run(spark, data_dir):
     top = {(r[0], r[1]): r[2] for r in spark.read.option("header", True).csv(report).collect()}
     assert top[("5", "great sound")] == str(2 * 6) and top[("1", "crashes start")] == "6"
     assert spark.read.parquet(log).count() == 4
+
+
+def test_null_and_empty_apps_come_back_from_their_shared_partition(spark, data_dir):
+    root = fresh_path(spark, "apps")
+    rows = spark.read.parquet(f"{data_dir}/sf0.001/app_reviews.parquet")
+    app = F.when(F.crc32("review_id") % 3 == 0, F.lit("")).when(F.crc32("review_id") % 3 == 1, F.lit(" a/b% "))
+    rows.withColumn("app_name", app).write.parquet(f"{root}/app_reviews.parquet")
+    stored = spark.read.parquet(f"{root}/app_reviews.parquet")
+    for name in (None, "", " a/b% "):
+        got = storage.write_reviews_by_app(spark, root, name)
+        assert rows_of(got.collect()) == rows_of(stored.where(F.col("app_name").eqNullSafe(F.lit(name))).select(*got.columns).collect())

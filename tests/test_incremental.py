@@ -49,9 +49,20 @@ def test_incremental_counts_equal_batch_recount(spark, data_dir):
     rerun = rows_of(incremental_bigram_counts(spark, src, store).collect())
     assert first == rerun
     drops = spark.read.parquet(f"{src}/review_drops.parquet")
-    originals = drops.join(first_deliveries(drops), "drop_id", "left_semi")
+    digests = drops.select("drop_id", "file_name", "landed_at", F.sha2("csv_text", 256).alias("digest"))
+    originals = drops.join(first_deliveries(digests, digests.limit(0)), "drop_id", "left_semi")
     records = read_export_table(originals).where(~is_cut_off()).select("content", "score")
     stored = spark.read.parquet(f"{src}/app_reviews.parquet").select("content", "score")
     everything = drop_incomplete(to_reviews(stored.unionByName(records), keep=[]), "global")
     recount = rows_of(phrase_counts(phrase_occurrences(everything, load_stop_set(spark, src))).collect())
     assert first == recount
+
+
+def test_a_twin_that_comes_late_with_an_earlier_landing_time_adds_nothing(spark, data_dir):
+    src, store, late = f"{data_dir}/sf0.001", _store(spark), _store(spark)
+    before = rows_of(incremental_bigram_counts(spark, src, store).collect())
+    _copy_with_drops(spark, src, late, [])
+    drops = spark.read.parquet(f"{src}/review_drops.parquet")
+    twins = drops.withColumn("drop_id", F.col("drop_id") + 1_000_000).withColumn("landed_at", F.col("landed_at") - F.expr("INTERVAL 9 DAYS"))
+    twins.union(drops).write.mode("overwrite").parquet(f"{late}/review_drops.parquet")
+    assert rows_of(incremental_bigram_counts(spark, late, store).collect()) == before

@@ -152,7 +152,7 @@ def test_heavy_hitter_bounds(spark):
     weights = [1.0 / (i + 1) for i in range(400)]
     rows = [(rng.choice([1, 5, None]), rng.choices(words, weights)[0]) for _ in range(20000)]
     occ = spark.createDataFrame(rows, "rating int, bigram string").repartition(4)
-    got = heavy_hitters(occ, "bigram", k=50, capacity=100).collect()
+    got = heavy_hitters(occ, "bigram", k=50, error=1 / 101).collect()
     exact = {}
     for r in rows:
         exact[r] = exact.get(r, 0) + 1
