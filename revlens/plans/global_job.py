@@ -266,7 +266,9 @@ def cluster_nodes(spark: SparkSession) -> int:
     if spark.sparkContext.master.startswith("local"):
         return 1
     hosts = [info.host() for info in spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()]
-    hosts.remove(spark.conf.get("spark.driver.host"))  # the driver is listed among the executors
+    driver = spark.sparkContext.getConf().get("spark.driver.host")
+    if driver in hosts:
+        hosts.remove(driver)  # the driver is listed among the executors
     return len(set(hosts))
 
 
