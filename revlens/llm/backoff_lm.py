@@ -1,20 +1,18 @@
-"""Language-model scores from a backoff automaton over word n-grams.
+"""Language-model scores from a backoff model over word n-grams.
 
-Training counts every word of the corpus. Frequent n-grams (up to three words) become the states and
-arcs of an automaton: an arc carries the discounted probability of the next word, and a state
-without the arc falls back, at a weight, to the state of its shorter history, down to single words.
-A document is scored in one pass from left to right that carries the state.
+Training counts every run of three words, and from these every pair and every word. The chance of a
+word after two others is its discounted share of what followed them; the discount is handed to the
+chance after one word, and from there to that of the word alone. Three words never seen together
+fall back, at the weight of that discount, to the last two, and then to the single word.
 
-The automaton holds only n-grams that make up a fixed share of the corpus, so there can never be
-more than 1 / share of them, and it fits every executor. The counts of all other words stay in a
-table and are joined in; after such a word the automaton is back at its root, so the two parts of a
-score simply add up.
+All counts stay in tables and are joined with the n-grams of the documents, so the model grows with
+the corpus. Only frequent words are also looked up in memory, for the scores of single words.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from math import log10
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +25,11 @@ from revlens.session import ensure_checkpoint_dir, work_path
 from revlens.sources.tables import read_table
 
 END = 0x5EED  # stands for the end of a text among the word hashes
+BEGIN = 0xB0D  # stands for the two words before a text
 LOCAL_SHARE = 1e-6  # words at least this frequent are looked up in memory: at most a million
-STATE_SHARE = 3e-4  # words that can be part of a state: at most 3,334
-ARC_SHARE = 1e-5  # n-grams that become arcs: at most 100,000 of each length
 DISCOUNT = 0.5
+GRAM = ["earlier", "before", "word"]
+ROWS = 1 << 17  # n-grams handed to Spark at once
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -40,6 +39,20 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words, at + np.arange(len(at))
 
 
+def _grams(texts: pa.Array, rows: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """Every word of the texts with the two before it, and the number of its text if ``rows`` has them."""
+    words, at = _tokens(texts)
+    before = np.append(BEGIN, words)[:-1]
+    before[at[:-1]] = BEGIN
+    earlier = np.append(BEGIN, before)[:-1]
+    earlier[at[:-1]] = BEGIN
+    columns = dict(zip(GRAM, (earlier, before, words)))
+    if rows is not None:
+        columns["_row"] = np.repeat(rows, np.diff(at))
+    for i in range(0, len(words), ROWS):
+        yield pa.record_batch({name: pa.array(values[i : i + ROWS], pa.int64()) for name, values in columns.items()})
+
+
 def _numbers(words: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Place of each word in the sorted array ``known``, -1 where it is absent."""
     if not len(known):
@@ -48,79 +61,9 @@ def _numbers(words: np.ndarray, known: np.ndarray) -> np.ndarray:
     return np.where(known[place] == words, place, -1)
 
 
-@dataclass
-class Automaton:
-    """States 0 (root) and up; each has a fallback state, its weight, and arcs by word number."""
-
-    words: np.ndarray  # sorted hashes of the words that states and arcs use
-    arcs: dict[int, tuple[float, int]]  # state * len(words) + word -> log10 probability, next state
-    fallback: list[int]
-    weight: list[float]  # log10
-    to_root: list[float]  # summed weights down to the root
-
-    def score(self, numbers: list[int]) -> float:
-        """Log10 probability of a run of word numbers; -1 (any other word) only costs its fallback."""
-        total, state, size = 0.0, 0, len(self.words)
-        arcs, fallback, weight, to_root = self.arcs, self.fallback, self.weight, self.to_root
-        for word in numbers:
-            if word < 0:
-                total += to_root[state]
-                state = 0
-                continue
-            while (arc := arcs.get(state * size + word)) is None:
-                total += weight[state]
-                state = fallback[state]
-            total += arc[0]
-            state = arc[1]
-        return total
-
-
-def build_automaton(words: np.ndarray, single: np.ndarray, counts: np.ndarray, grams: dict[tuple[int, ...], int]) -> Automaton:
-    """States and arcs from word probabilities (``single``), word counts, and counts of n-grams."""
-    size = len(words)
-    totals = {(w,): int(counts[w]) for w in range(size)} | grams
-    follow: dict[tuple[int, ...], list[int]] = {}
-    for gram in grams:
-        follow.setdefault(gram[:-1], []).append(gram[-1])
-    histories = [(), *sorted((h for h in follow if h in totals), key=lambda h: (len(h), h))]
-    state = {h: i for i, h in enumerate(histories)}
-
-    def longest(history: tuple[int, ...]) -> int:
-        while history not in state:
-            history = history[1:]
-        return state[history]
-
-    chance = {(w,): float(single[w]) for w in range(size)}
-    back: dict[tuple[int, ...], float] = {(): 1.0}
-
-    def probability(history: tuple[int, ...], word: int) -> float:
-        if (p := chance.get((*history, word))) is not None:
-            return p
-        return back.get(history, 1.0) * probability(history[1:], word)
-
-    for h in histories[1:]:
-        used = 0.0
-        lower = 0.0
-        for w in follow[h]:
-            lower += probability(h[1:], w)
-            chance[(*h, w)] = (totals[(*h, w)] - DISCOUNT) / totals[h]
-            used += chance[(*h, w)]
-        back[h] = max(1 - used, 1e-12) / max(1 - lower, 1e-12)
-    arcs = {w: (log10(single[w]), longest((w,))) for w in range(size)}
-    for h in histories[1:]:
-        for w in follow[h]:
-            arcs[state[h] * size + w] = (log10(chance[(*h, w)]), longest((*h, w)[-2:]))
-    fallback = [longest(h[1:]) for h in histories]
-    weight = [log10(back[h]) for h in histories]
-    to_root = [0.0] * len(histories)
-    for i in range(1, len(histories)):  # shorter histories come first
-        to_root[i] = weight[i] + to_root[fallback[i]]
-    return Automaton(words, arcs, fallback, weight, to_root)
-
-
 @dataclass
 class LanguageModel:
-    """Counts of all training words (a table), their totals, and what every executor gets."""
+    """Tables of all training words and n-grams, and the frequent words that every executor gets."""
 
     counts: DataFrame  # word (hash), n
     tokens: int
@@ -128,57 +71,82 @@ class LanguageModel:
     cut: float  # taken off every count, for words never seen
     local_words: np.ndarray
     local_counts: np.ndarray
-    automaton: Automaton
+    triples: DataFrame  # earlier, before, word, chance
+    pairs: DataFrame  # before, word, chance
+    after_pair: DataFrame  # earlier, before, total, back: what followed, and the weight of falling back
+    after_word: DataFrame  # before, total, back
+
+
+def _followed(grams: DataFrame, history: list[str]) -> DataFrame:
+    """How often each history was followed by a word, and the share that its discounts add up to."""
+    total = F.sum("n")
+    return grams.groupBy(*history).agg(total.alias("total"), (DISCOUNT * F.count(F.lit(1)) / total).alias("back"))
 
 
 def train(documents: DataFrame, text: str = "text") -> LanguageModel:
-    """Count the words and frequent n-grams of ``documents``. Null texts count as empty."""
+    """Count all words and n-grams of ``documents``. Null texts count as empty."""
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
 
-    def count_words(batches):
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        path = work_path(spark, name)
+        table.write.parquet(path)
+        return spark.read.parquet(path)
+
+    def read_grams(batches):
         for batch in batches:
-            words, n = np.unique(_tokens(batch.column(0))[0], return_counts=True)
-            yield pa.record_batch({"word": pa.array(words, pa.int64()), "n": pa.array(n, pa.int64())})
+            yield from _grams(batch.column(0))
 
-    path = work_path(spark, "word-counts")
-    texts = documents.select(text)
-    texts.mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).write.parquet(path)
-    counts = spark.read.parquet(path)
+    found = documents.select(text).mapInArrow(read_grams, "earlier long, before long, word long")
+    threes = stored(found.groupBy(*GRAM).agg(F.count(F.lit(1)).alias("n")), "triple-counts")
+    twos = stored(threes.groupBy("before", "word").agg(F.sum("n").alias("n")), "pair-counts")
+    counts = stored(twos.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     total = counts.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v"), F.count_if(F.col("n") == 1).alias("once")).first()
     tokens, distinct = total["n"] or 0, total["v"]
+    cut = min(total["once"] / distinct, 0.75) if distinct else 0.0
     local = counts.where(F.col("n") >= max(LOCAL_SHARE * tokens, 1)).toArrow().sort_by("word")
-    words, numbers = local["word"].to_numpy(), local["n"].to_numpy()
-    frequent = numbers >= max(STATE_SHARE * tokens, 2)
-    known = words[frequent]
-    shared, size = spark.sparkContext.broadcast(known), len(known)
 
-    def count_grams(batches):
+    chance = (F.col("n") - DISCOUNT) / F.col("total") + F.col("back") * F.col("lower")
+    after_word = stored(_followed(twos, ["before"]), "after-word")
+    single = counts.select("word", ((F.col("n") - cut) / max(tokens, 1)).alias("lower"))
+    pairs = stored(twos.join(after_word, "before").join(single, "word").select("before", "word", chance.alias("chance")), "pairs")
+    after_pair = stored(_followed(threes, ["earlier", "before"]), "after-pair")
+    lower = pairs.withColumnRenamed("chance", "lower")
+    triples = threes.join(after_pair, ["earlier", "before"]).join(lower, ["before", "word"]).select(*GRAM, chance.alias("chance"))
+    return LanguageModel(
+        counts, tokens, distinct, cut, local["word"].to_numpy(), local["n"].to_numpy(), triples, pairs, after_pair, after_word
+    )
+
+
+def _gram_scores(walked: DataFrame, model: LanguageModel, text: str) -> DataFrame:
+    """Log10 probability of each text (``_row``, ``_score``)."""
+    spark = walked.sparkSession
+
+    def read_grams(batches):
         for batch in batches:
-            hashes, at = _tokens(batch.column(0))
-            ids = _numbers(hashes, shared.value)
-            first = np.zeros(len(ids) + 1, bool)
-            first[at] = True  # an n-gram must not run into the next text
-            pair = (ids[:-1] >= 0) & (ids[1:] >= 0) & ~first[1:-1]
-            twos = ids[:-1] * size + ids[1:]
-            threes = twos[:-1][pair[:-1] & pair[1:]] * size + ids[2:][pair[:-1] & pair[1:]]
-            for length, codes in ((2, twos[pair]), (3, threes)):
-                codes, n = np.unique(codes, return_counts=True)
-                yield pa.record_batch(
-                    {"length": pa.array(np.full(len(n), length, np.int32)), "code": pa.array(codes, pa.int64()), "n": pa.array(n, pa.int64())}
-                )
-
-    grams = texts.mapInArrow(count_grams, "length int, code long, n long").groupBy("length", "code").agg(F.sum("n").alias("n"))
-    kept = {}
-    for row in grams.where(F.col("n") >= max(ARC_SHARE * tokens, 2)).toArrow().to_pylist():
-        code, gram = row["code"], ()
-        for _ in range(row["length"]):
-            code, last = divmod(code, size)
-            gram = (last, *gram)
-        kept[gram] = row["n"]
-    cut = min(total["once"] / distinct, 0.75) if distinct else 0.0
-    single = (numbers[frequent] - cut) / max(tokens, 1)
-    return LanguageModel(counts, tokens, distinct, cut, words, numbers, build_automaton(known, single, numbers[frequent], kept))
+            yield from _grams(batch.column(1), batch.column(0).to_numpy())
+
+    grams = walked.select("_row", text).mapInArrow(read_grams, "earlier long, before long, word long, _row long")
+    # One row per text for all n-grams that training saw, and one for each that it did not.
+    unseen = F.col("chance").isNull()
+    looked = grams.join(model.triples, GRAM, "left").groupBy("_row", *[F.when(unseen, F.col(c)).alias(c) for c in GRAM])
+    path = work_path(spark, "looked-up")
+    looked.agg(F.sum(F.log10("chance")).alias("_score"), F.count(F.lit(1)).alias("times")).write.parquet(path)
+    looked = spark.read.parquet(path)
+
+    n, cut = max(model.tokens, 1), model.cut
+    never = cut * model.distinct / n or 1.0  # all words never seen
+    single = F.coalesce((F.col("n") - cut) / n, F.lit(never))
+    lower = F.coalesce("chance", F.coalesce("back", F.lit(1.0)) * single)
+    missed = (
+        looked.where("word IS NOT NULL")
+        .join(model.after_pair.select("earlier", "before", F.col("back").alias("back_pair")), ["earlier", "before"], "left")
+        .join(model.pairs, ["before", "word"], "left")
+        .join(model.after_word.select("before", "back"), "before", "left")
+        .join(model.counts, "word", "left")
+        .select("_row", (F.col("times") * F.log10(F.coalesce("back_pair", F.lit(1.0)) * lower)).alias("_score"))
+    )
+    return looked.where("word IS NULL").select("_row", "_score").union(missed).groupBy("_row").agg(F.sum("_score").alias("_score"))
 
 
 def score(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -189,9 +157,8 @@ def score(documents: DataFrame, model: LanguageModel, text: str = "text") -> Dat
     count. A null text counts as empty: one token, its end. Other columns and repeated rows stay.
     """
     spark = documents.sparkSession
-    n, v, cut = model.tokens, model.distinct, model.cut
-    shared = spark.sparkContext.broadcast((model.local_words, model.local_counts, model.automaton))
-    unseen = log10(cut * v / n) if n and cut else 0.0
+    n, v = model.tokens, model.distinct
+    shared = spark.sparkContext.broadcast((model.local_words, model.local_counts))
 
     @F.arrow_udf(
         StructType(
@@ -199,34 +166,28 @@ def score(documents: DataFrame, model: LanguageModel, text: str = "text") -> Dat
                 StructField("tokens", LongType()),
                 StructField("known", LongType()),
                 StructField("base", DoubleType()),
-                StructField("score", DoubleType()),
                 StructField("rare", ArrayType(LongType())),
             ]
         )
     )
     def walk(texts: pa.Array) -> pa.Array:
-        words, counts, automaton = shared.value
+        words, counts = shared.value
         hashes, at = _tokens(texts)
         place = _numbers(hashes, words)
         local = place >= 0
         seen = np.where(local, counts[place] if len(counts) else 0, 0)
         base = np.where(local, np.log10((seen + 1) / (n + v + 1)), 0.0)
-        numbers = _numbers(hashes, automaton.words)
-        alone = np.where(local & (numbers < 0), np.log10(np.maximum(seen - cut, 1e-9) / max(n, 1)), 0.0)
         begin = at[:-1]
         rare_at = np.concatenate([[0], np.cumsum(~local)])[at]
-        steps = numbers.tolist()
-        walked = [automaton.score(steps[a:b]) for a, b in zip(begin.tolist(), at[1:].tolist())]
-        sums = [np.add.reduceat(x, begin) if len(begin) else x[:0] for x in (local.astype(np.int64), base, alone)]
+        sums = [np.add.reduceat(x, begin) if len(begin) else x[:0] for x in (local.astype(np.int64), base)]
         return pa.StructArray.from_arrays(
             [
                 pa.array(np.diff(at), pa.int64()),
                 pa.array(sums[0], pa.int64()),
                 pa.array(sums[1]),
-                pa.array(sums[2] + np.array(walked)),
                 pa.ListArray.from_arrays(pa.array(rare_at, pa.int32()), pa.array(hashes[~local], pa.int64())),
             ],
-            names=["tokens", "known", "base", "score", "rare"],
+            names=["tokens", "known", "base", "rare"],
         )
 
     path = work_path(spark, "walked-documents")
@@ -234,19 +195,17 @@ def score(documents: DataFrame, model: LanguageModel, text: str = "text") -> Dat
     walked = spark.read.parquet(path)
     rare = walked.select("_row", F.explode("_walk.rare").alias("word")).groupBy("_row", "word").agg(F.count(F.lit(1)).alias("times"))
     count = F.coalesce("n", F.lit(0))
-    own = F.when(count > 0, F.log10((count - cut) / max(n, 1))).otherwise(unseen)
     joined = rare.join(model.counts, "word", "left").groupBy("_row").agg(
         F.sum(F.when(count > 0, F.col("times")).otherwise(0)).alias("_known"),
         F.sum(F.col("times") * F.log10((count + 1) / (n + v + 1))).alias("_base"),
-        F.sum(F.col("times") * own).alias("_own"),
     )
     scores = {
         "n_tokens": F.col("_walk.tokens"),
         "n_known": F.col("_walk.known") + F.coalesce("_known", F.lit(0)),
         "base_score": F.col("_walk.base") + F.coalesce("_base", F.lit(0.0)),
-        "score": F.col("_walk.score") + F.coalesce("_own", F.lit(0.0)),
+        "score": F.col("_score"),
     }
-    return walked.join(joined, "_row", "left").withColumns(scores).drop("_walk", "_row", "_known", "_base", "_own")
+    return walked.join(joined, "_row", "left").join(_gram_scores(walked, model, text), "_row").withColumns(scores).drop("_walk", "_row", "_known", "_base", "_score")
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -75,12 +75,24 @@ def test_word_scores(spark, odd_documents, odd_texts):
         assert row["base_score"] == pytest.approx(base) and row["score"] < 0
 
 
-def test_automaton_probabilities_sum_to_one():
-    import numpy as np
-
-    single = np.array([0.5, 0.3, 0.2])
-    grams = {(0, 1): 4, (1, 2): 3, (0, 1, 2): 2, (2, 2): 1}
-    automaton = backoff_lm.build_automaton(np.arange(3), single, np.array([10, 8, 6]), grams)
-    for history in ([], [0], [1], [2], [0, 1], [1, 2]):
-        before = automaton.score(history)
-        assert sum(10 ** (automaton.score([*history, w]) - before) for w in range(3)) == pytest.approx(1)
+def test_scores_use_every_ngram_and_probabilities_sum_to_one(spark, odd_documents, odd_texts):
+    tokens = [["<", "<", *re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), ">"] for t in odd_texts]
+    counts = {k: collections.Counter(tuple(t[i - k + 1 : i + 1]) for t in tokens[::2] for i in range(2, len(t))) for k in (1, 2, 3)}
+    follow = collections.defaultdict(list)
+    for gram, n in [*counts[2].items(), *counts[3].items()]:
+        follow[gram[:-1]].append(n)
+    total = sum(counts[1].values())
+    cut = min(sum(n == 1 for n in counts[1].values()) / len(counts[1]), 0.75)
+
+    def chance(*gram):
+        if len(gram) == 1:
+            return (counts[1][gram] - cut if gram in counts[1] else cut * len(counts[1])) / total
+        after, n = follow[gram[:-1]], counts[len(gram)][gram]
+        return (max(n - 0.5, 0) + 0.5 * len(after) * chance(*gram[1:])) / sum(after) if after else chance(*gram[1:])
+
+    for history in (("<", "<"), ("the", "of"), ("never", "seen")):
+        assert sum(chance(*history, w) for (w,) in [*counts[1], ("a word never seen",)]) == pytest.approx(1)
+    model = backoff_lm.train(odd_documents.where("doc_id % 2 = 0"))
+    for row in backoff_lm.score(odd_documents, model).collect():
+        t = tokens[row["doc_id"]]
+        assert row["score"] == pytest.approx(sum(math.log10(chance(*t[i - 2 : i + 1])) for i in range(2, len(t))))
