@@ -3,7 +3,8 @@
 Texts become templates: numbers, names and units turn into typed placeholders, punctuation goes and
 letters are lower-cased. Windows of template words are joined by hash between benchmark and corpus.
 Where a window matches only as a template, its slots are compared: a re-parameterised question
-replaces every value in the same way throughout, while chance matches do not.
+replaces every value in the same way throughout, while chance matches do not. Each place where the
+item may stand is judged alone, since a document can hold a question several times.
 """
 
 from __future__ import annotations
@@ -35,9 +36,14 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.regexp_replace(text, PUNCTUATION, "")), r"\s+"), "")
 
 
-def template_words(text: Column) -> Column:
-    """Words of a text with placeholders for numbers, names and units; none for a null text."""
-    marked = reduce(lambda t, p: F.regexp_replace(t, F.lit(p[0]), F.lit(p[1])), PLACEHOLDERS, F.coalesce(text, F.lit("")))
+def template_words(text: Column, values: bool = False) -> Column:
+    """Words of a text with placeholders for numbers, names and units; none for a null text.
+
+    With ``values`` the same words, each replaced value standing before its placeholder.
+    """
+    marked = F.coalesce(text, F.lit(""))
+    for pattern, mark in PLACEHOLDERS:
+        marked = F.regexp_replace(marked, F.lit(pattern), F.lit("$0" + mark[-1] if values else mark))
     return _words(marked)
 
 
@@ -49,6 +55,11 @@ def windows(words: Column, width: int) -> Column:
     return F.when(F.size(words) >= width, hashes).otherwise(F.array().cast("array<bigint>"))
 
 
+def _n_spots(places: Column) -> Column:
+    """Number of distinct windows of an item over all ``places``."""
+    return F.size(F.array_distinct(F.flatten(places["spots"]))).cast("long")
+
+
 def _bounded(df: DataFrame) -> DataFrame:
     """``df``, marked for broadcast if it is small enough."""
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
@@ -60,8 +71,8 @@ def find_leaks(
     """One row per document and benchmark item it contains.
 
     Columns: ``key``, ``item``, ``n_found`` (distinct windows of the item in the document),
-    ``n_windows`` (of the item), ``verbatim`` (no slot differs). A pair is reported when at least
-    half of the item's windows are found and its slots are consistent. Null and empty texts match
+    ``n_windows`` (of the item), ``verbatim`` (also found without a changed slot). A pair is reported
+    when at least half of the item's windows are found in places whose slots are consistent. Null and empty texts match
     nothing; repeated documents or items are reported once. Other columns are ignored.
     """
     items = benchmark.select(F.col(item).alias("_item"), F.col(item_text).alias("_text")).dropDuplicates()
@@ -78,38 +89,34 @@ def find_leaks(
         matches.append(seen.join(_bounded(asked), "hash").select("_key", "_item", "n_windows", "spot", "at", F.lit(width).alias("width")))
     if not matches:
         matches = [docs.where("false").crossJoin(items).selectExpr("_key", "_item", "0 n_windows", "0 spot", "0 at", "0 width")]
-    found = reduce(DataFrame.union, matches).groupBy("_key", "_item", "n_windows", "width").agg(
-        F.count_distinct("spot").alias("n_found"), F.collect_set(F.struct("spot", "at")).alias("spots")
-    ).where(F.col("n_found") >= MIN_SHARE * F.col("n_windows")).checkpoint()
-
-    # Slot values of matched windows: every value of the item must always meet the same value.
-    plain = F.col("_text")
-    sides = _bounded(found).join(docs, "_key").select(
-        "_key", "_item", "width", "spots", _words(plain).alias("doc_words")
-    ).join(F.broadcast(items.select("_item", "words", _words(plain).alias("item_words"))), "_item")
-    slots = sides.select("_key", "_item", "width", "doc_words", "words", "item_words", F.explode("spots").alias("s")).select(
-        "_key",
-        "_item",
-        F.explode(
-            F.filter(
-                F.transform(
-                    F.sequence(F.lit(0), F.col("width") - 1),
-                    lambda k: F.struct(
-                        F.rlike(F.get("words", F.col("s.spot") + k), F.lit(SLOT)).alias("slot"),
-                        F.get("item_words", F.col("s.spot") + k).alias("asked"),
-                        F.get("doc_words", F.col("s.at") + k).alias("given"),
-                    ),
-                ),
-                lambda w: w["slot"],
-            )
-        ).alias("w"),
-    )
-    clashes = slots.groupBy("_key", "_item", "w.asked").agg(
-        F.count_distinct("w.given").alias("values"), F.max((F.col("w.given") != F.col("w.asked")).cast("int")).alias("changed")
-    ).groupBy("_key", "_item").agg(F.max("values").alias("values"), F.max("changed").alias("changed"))
-    return found.join(clashes, ["_key", "_item"], "left").where(F.coalesce("values", F.lit(1)) == 1).select(
-        F.col("_key").alias(key), F.col("_item").alias(item), "n_found", "n_windows", (F.coalesce("changed", F.lit(0)) == 0).alias("verbatim")
-    )
+    pair = ["_key", "_item", "n_windows", "width"]
+    places = reduce(DataFrame.union, matches).groupBy(*pair, (F.col("at") - F.col("spot")).alias("shift")).agg(F.collect_set("spot").alias("spots"))
+    found = places.groupBy(*pair).agg(F.collect_list(F.struct("shift", "spots")).alias("places"))
+    found = found.withColumn("n_found", _n_spots(F.col("places"))).where(F.col("n_found") >= MIN_SHARE * F.col("n_windows")).checkpoint()
+
+    # Slot values of matched windows: in one place, every value of the item must always meet the same value.
+    values = template_words(F.col("_text"), values=True)
+    sides = _bounded(found).join(docs, "_key").select(*found.columns, values.alias("doc_values"))
+    sides = sides.join(F.broadcast(items.select("_item", "words", values.alias("item_values"))), "_item")
+
+    def judged(place: Column) -> Column:
+        covered = F.array_distinct(F.flatten(F.transform(place["spots"], lambda s: F.sequence(s, s + F.col("width") - 1))))
+        slots = F.transform(
+            F.filter(covered, lambda i: F.rlike(F.get("words", i), F.lit(SLOT))),
+            lambda i: F.struct(F.get("item_values", i).alias("asked"), F.get("doc_values", i + place["shift"]).alias("given")),
+        )
+        return F.struct(place["spots"].alias("spots"), F.array_distinct(slots).alias("slots"))
+
+    def consistent(place: Column) -> Column:
+        return F.size(F.array_distinct(place["slots"]["asked"])) == F.size(place["slots"])
+
+    def unchanged(place: Column) -> Column:
+        return F.forall(place["slots"], lambda w: w["asked"] == w["given"])
+
+    least = MIN_SHARE * F.col("n_windows")
+    leaks = sides.withColumn("places", F.filter(F.transform("places", judged), consistent)).where(_n_spots(F.col("places")) >= least)
+    verbatim = _n_spots(F.filter("places", unchanged)) >= least
+    return leaks.groupBy(F.col("_key").alias(key), F.col("_item").alias(item), "n_found", "n_windows").agg(F.bool_or(verbatim).alias("verbatim"))
 
 
 def remove_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -61,6 +61,23 @@ def test_reparameterised_questions_are_found_and_inconsistent_ones_are_not(spark
     assert decontaminate.find_leaks(documents, benchmark.limit(0)).count() == 0
 
 
+def test_copies_are_found_beside_variants_and_with_repeated_windows_or_values(spark):
+    questions = {
+        1: "a shop sells 12 pens in a box and then 30 more pens out of the box",
+        2: "add 3 and 4 and 5 and 6 and 7 and 8 and then give the sum",
+        3: "of 20 guests some leave early and of the other 20 guests all stay for dinner",
+    }
+    texts = {
+        1: questions[1] + " or " + questions[1].replace("12", "13").replace("30", "13"),
+        2: "now " + questions[2],
+        3: "about 12 % of all say so but " + questions[3],
+    }
+    benchmark = spark.createDataFrame(list(questions.items()), "item_id long, text string")
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {(r["doc_id"], r["item_id"], r["verbatim"]) for r in decontaminate.find_leaks(documents, benchmark).collect()}
+    assert found == {(1, 1, True), (2, 2, True), (3, 3, True)}
+
+
 def test_word_scores(spark, odd_documents, odd_texts):
     model = backoff_lm.train(odd_documents.where("doc_id % 2 = 0"))
     tokens = [re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()) + [None] for t in odd_texts]
