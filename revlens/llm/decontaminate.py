@@ -23,9 +23,11 @@ BROADCAST_ROWS = 2_000_000  # windows or candidates sent to every executor; more
 # Private-use characters stand for a number, a name and a unit. Each replaces one word or part of one.
 NUMBER_MARK, NAME_MARK, UNIT_MARK = "", "", ""
 UNITS = "%|mm|cm|m|km|kg|mg|g|lbs?|oz|ml|l|s|min|h|hours?|days?|years?|miles?|feet|inches|dollars|euros"
+# A capital at the start of a sentence can begin a name or any other word, so texts are compared both ways.
+NAMES = [r"\p{Lu}(?<=[\p{L}\p{N},;]\x20.)\p{L}*", r"\p{Lu}(?<![^\s\"“(\[].)\p{L}*"]
 PLACEHOLDERS = [
     (r"[0-9](?<![\p{L}\p{N}][0-9])[0-9]*(?:[.,][0-9]+)*", NUMBER_MARK),
-    (r"\p{Lu}(?<=[\p{L}\p{N},;]\x20.)\p{L}*", NAME_MARK),
+    (None, NAME_MARK),  # one of NAMES
     (rf"{NUMBER_MARK}\x20(?:{UNITS})(?!\p{{L}})", f"{NUMBER_MARK} {UNIT_MARK}"),
 ]
 PUNCTUATION = r"[^\p{L}\p{N}\s-]+"
@@ -36,14 +38,15 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.regexp_replace(text, PUNCTUATION, "")), r"\s+"), "")
 
 
-def template_words(text: Column, values: bool = False) -> Column:
+def template_words(text: Column, names: str = NAMES[0], values: bool = False) -> Column:
     """Words of a text with placeholders for numbers, names and units; none for a null text.
 
-    With ``values`` the same words, each replaced value standing before its placeholder.
+    ``names`` is the pattern of a name. With ``values`` the same words, each replaced value standing
+    before its placeholder.
     """
     marked = F.coalesce(text, F.lit(""))
     for pattern, mark in PLACEHOLDERS:
-        marked = F.regexp_replace(marked, F.lit(pattern), F.lit("$0" + mark[-1] if values else mark))
+        marked = F.regexp_replace(marked, F.lit(pattern or names), F.lit("$0" + mark[-1] if values else mark))
     return _words(marked)
 
 
@@ -76,28 +79,29 @@ def find_leaks(
     nothing; repeated documents or items are reported once. Other columns are ignored.
     """
     items = benchmark.select(F.col(item).alias("_item"), F.col(item_text).alias("_text")).dropDuplicates()
-    items = items.withColumn("words", template_words(F.col("_text"))).where(F.size("words") > 0)
+    ways = [F.struct(F.lit(i).alias("way"), template_words(F.col("_text"), names).alias("words")) for i, names in enumerate(NAMES)]
+    items = items.select("_item", "_text", F.inline(F.array(*ways))).where(F.size("words") > 0)
     items = items.withColumn("width", F.least(F.size("words"), F.lit(WINDOW))).checkpoint()
     docs = documents.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
-    worded = docs.select("_key", template_words(F.col("_text")).alias("words"))
+    worded = [docs.select("_key", template_words(F.col("_text"), names).alias("words")) for names in NAMES]
 
     matches = []
-    for width in sorted(r["width"] for r in items.select("width").distinct().collect()):
-        asked = items.where(F.col("width") == width)
+    for way, width in sorted(tuple(r) for r in items.select("way", "width").distinct().collect()):
+        asked = items.where((F.col("way") == way) & (F.col("width") == width))
         asked = asked.select("_item", (F.size("words") - width + 1).alias("n_windows"), F.posexplode(windows(F.col("words"), width)).alias("spot", "hash"))
-        seen = worded.select("_key", F.posexplode(windows(F.col("words"), width)).alias("at", "hash"))
-        matches.append(seen.join(_bounded(asked), "hash").select("_key", "_item", "n_windows", "spot", "at", F.lit(width).alias("width")))
+        seen = worded[way].select("_key", F.posexplode(windows(F.col("words"), width)).alias("at", "hash"))
+        matches.append(seen.join(_bounded(asked), "hash").select("_key", "_item", "n_windows", "spot", "at", F.lit(width).alias("width"), F.lit(way).alias("way")))
     if not matches:
-        matches = [docs.where("false").crossJoin(items).selectExpr("_key", "_item", "0 n_windows", "0 spot", "0 at", "0 width")]
-    pair = ["_key", "_item", "n_windows", "width"]
+        matches = [docs.where("false").crossJoin(items).selectExpr("_key", "_item", "0 n_windows", "0 spot", "0 at", "0 width", "0 way")]
+    pair = ["_key", "_item", "n_windows", "width", "way"]
     places = reduce(DataFrame.union, matches).groupBy(*pair, (F.col("at") - F.col("spot")).alias("shift")).agg(F.collect_set("spot").alias("spots"))
     found = places.groupBy(*pair).agg(F.collect_list(F.struct("shift", "spots")).alias("places"))
     found = found.withColumn("n_found", _n_spots(F.col("places"))).where(F.col("n_found") >= MIN_SHARE * F.col("n_windows")).checkpoint()
 
     # Slot values of matched windows: in one place, every value of the item must always meet the same value.
-    values = template_words(F.col("_text"), values=True)
+    values = F.transform(template_words(F.col("_text"), NAMES[1], values=True), lambda w: F.regexp_replace(w, SLOT, ""))
     sides = _bounded(found).join(docs, "_key").select(*found.columns, values.alias("doc_values"))
-    sides = sides.join(F.broadcast(items.select("_item", "words", values.alias("item_values"))), "_item")
+    sides = sides.join(F.broadcast(items.select("_item", "way", "words", values.alias("item_values"))), ["_item", "way"])
 
     def judged(place: Column) -> Column:
         covered = F.array_distinct(F.flatten(F.transform(place["spots"], lambda s: F.sequence(s, s + F.col("width") - 1))))
@@ -116,7 +120,9 @@ def find_leaks(
     least = MIN_SHARE * F.col("n_windows")
     leaks = sides.withColumn("places", F.filter(F.transform("places", judged), consistent)).where(_n_spots(F.col("places")) >= least)
     verbatim = _n_spots(F.filter("places", unchanged)) >= least
-    return leaks.groupBy(F.col("_key").alias(key), F.col("_item").alias(item), "n_found", "n_windows").agg(F.bool_or(verbatim).alias("verbatim"))
+    return leaks.groupBy(F.col("_key").alias(key), F.col("_item").alias(item), "n_windows").agg(
+        F.max("n_found").alias("n_found"), F.bool_or(verbatim).alias("verbatim")
+    ).select(key, item, "n_found", "n_windows", "verbatim")
 
 
 def remove_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -78,6 +78,15 @@ def test_copies_are_found_beside_variants_and_with_repeated_windows_or_values(sp
     assert found == {(1, 1, True), (2, 2, True), (3, 3, True)}
 
 
+def test_names_at_sentence_starts_can_be_replaced(spark):
+    question = "Natalia sold 48 clips. Natalia sold 24 more. How many did Natalia sell?"
+    benchmark = spark.createDataFrame([(1, question)], "item_id long, text string")
+    texts = [question.replace("Natalia", "Omar").replace("48", "50"), "so " + question.replace("How", "how"), "Omar sold 3 clips. Ida sold 4 more. How many did Eve sell?"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r["doc_id"], r["verbatim"]) for r in decontaminate.find_leaks(documents, benchmark).collect()}
+    assert found == {(0, False), (1, True)}
+
+
 def test_word_scores(spark, odd_documents, odd_texts):
     model = backoff_lm.train(odd_documents.where("doc_id % 2 = 0"))
     tokens = [re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()) + [None] for t in odd_texts]
