@@ -37,6 +37,8 @@ ENDED_BY = {
     "option": frozenset(["option"]),
 }
 SCOPES = frozenset("ul ol dl table article section main div body html".split())
+#: All that can stand in a head; anything else ends it, with or without an end tag.
+HEAD_PARTS = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Words in a class or id that mark parts outside the article.
 OUTSIDE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead|menu|modal"
@@ -60,6 +62,7 @@ class PageTree(HTMLParser):
         self.run: list[str] = []  # text of the paragraph being read
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self._leave_head(tag)
         if tag == "br" or tag not in INLINE:
             self._end_paragraph()
             self._close_implied(tag)
@@ -95,6 +98,8 @@ class PageTree(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._leave_head("")
         top = self.open[-1]
         if not self.skipped[top]:
             self.pieces.append((top, data))
@@ -108,6 +113,16 @@ class PageTree(HTMLParser):
             self.last[i] = len(self.tags) - 1
         del self.open[depth:]
 
+    def _leave_head(self, tag: str) -> None:
+        """Close an open head before ``tag`` (or text) that cannot stand in it."""
+        if self.tags[self.open[-1]] == "head" and tag not in HEAD_PARTS:
+            self._close(len(self.open) - 1)
+        elif tag == "body":
+            for depth in range(1, len(self.open)):
+                if self.tags[self.open[depth]] == "head":
+                    self._close(depth)
+                    return
+
     def _close_implied(self, tag: str) -> None:
         for depth in range(len(self.open) - 1, 0, -1):
             name = self.tags[self.open[depth]]

@@ -45,6 +45,9 @@ PAGES = {
     "<div id='comments'><p>a reader, who wrote, a lot, of commas</p></div><div><p>The story.</p><div class='ad'>Buy</div><p>Its end</p></div>": "The story. Its end",
     "<article><p>Text</p><script>var t='</p>'</script><form><input>No</form></article><aside><p>Aside</p></aside>": "Text",
     "<div>" * 3000 + "deep": "deep",
+    "<html><head><title>T</title><meta charset=x><body><p>No end tag": "No end tag",
+    "<head><title>T</title><noscript><link></noscript><p>No body tag": "No body tag",
+    "<head><title>T</title>Bare text": "Bare text",
 }
 
 
