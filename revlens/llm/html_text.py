@@ -2,7 +2,7 @@
 
 Every paragraph earns points for its length and commas. Its parent receives them in full, the
 grandparent by half, and a container loses the share of its text that is links. The best container
-is kept with the siblings that score well; menus, adverts, notices, forms, comments and other parts
+is kept with the siblings that score well or hold text of their own with few links; menus, adverts, notices, forms, comments and other parts
 that are never the article are left out wherever they stand.
 """
 
@@ -47,6 +47,9 @@ OUTSIDE = re.compile(
     re.I,
 )
 SIBLING_SHARE = 0.2
+TEXT_BLOCKS = frozenset("p pre blockquote h1 h2 h3 h4 h5 h6".split())
+LINK_SHARE = 0.25  # of the text of a long sibling; one under LONG characters may have no links
+LONG = 80
 
 
 class PageTree(HTMLParser):
@@ -167,11 +170,21 @@ class PageTree(HTMLParser):
             if self.tags[up] in ("article", "main"):
                 best = up
             up = self.parents[up]
-        least = max(10.0, SIBLING_SHARE * scores[best])
+        marked = self.tags[best] in ("article", "main")  # the page itself says where the text ends
+        least = max(10.0 if marked else 0.0, SIBLING_SHARE * scores[best])
+        block = self.tags[self.parents[best]] not in ("html", "body")
+
+        def belongs(i: int) -> bool:
+            if scores[i] >= least:
+                return True
+            if marked or not chars[i] or not (block or self.tags[i] in TEXT_BLOCKS):
+                return False
+            return linked[i] <= (LINK_SHARE * chars[i] if chars[i] >= LONG else 0)
+
         kept = [
             (i, self.last[i])
             for i in range(len(scores))
-            if i == best or (best and self.parents[i] == self.parents[best] and scores[i] >= least)
+            if i == best or (best and self.parents[i] == self.parents[best] and belongs(i))
         ]
         inside = (text for node, text in self.pieces if any(a <= node <= b for a, b in kept))
         return " ".join("".join(inside).split())

@@ -51,6 +51,15 @@ PAGES = {
 }
 
 
+def test_headlines_leads_and_short_sections_beside_the_body_are_kept():
+    body = "<p>One, two, three, four, five, six, seven.</p>" * 5
+    text = " ".join(["One, two, three, four, five, six, seven."] * 5)
+    page = f"<body><h1>Headline</h1><p>A lead.</p><div>{body}</div><p><a href=x>More stories</a></p><div>Imprint</div>"
+    assert html_text.main_text(page) == f"Headline A lead. {text}"
+    page = f"<body><div><section>{body}</section><section><p>Short end.</p></section><div><a href=x>More</a></div></div>"
+    assert html_text.main_text(page) == f"{text} Short end."
+
+
 def test_page_texts(spark):
     for page, text in PAGES.items():
         assert html_text.main_text(page) == text
