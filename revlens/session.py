@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -66,3 +66,29 @@ def work_path(spark: SparkSession, name: str) -> str:
     root = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{root}/revlens-work/{name}-{uuid.uuid4().hex[:12]}"
 
+
+class WorkTables:
+    """Intermediate tables of one job, written to the work folder and deleted once they are read.
+
+    Writing a table cuts its lineage: later steps, and tasks that run again after an executor was
+    lost, read the files instead of computing them anew.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._made: dict[int, tuple[DataFrame, str]] = {}
+
+    def write(self, rows: DataFrame, name: str) -> DataFrame:
+        """Write ``rows`` as a new table and return it as read back."""
+        path = work_path(self.spark, name)
+        rows.write.parquet(path)
+        table = self.spark.read.schema(rows.schema).parquet(path)
+        self._made[id(table)] = (table, path)
+        return table
+
+    def delete(self, *tables: DataFrame) -> None:
+        """Delete tables that ``write`` returned; nothing lazy may still need them."""
+        for table in tables:
+            _, name = self._made.pop(id(table))
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
