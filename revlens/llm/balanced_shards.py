@@ -37,11 +37,9 @@ def _fill(room: list[int], place: Column) -> tuple[Column, Column]:
     return _at(order, turn).cast("int"), place - _at(begins, turn)
 
 
-def _votes(members: DataFrame, quota: list[int]) -> DataFrame:
+def _votes(members: DataFrame, counts: DataFrame, quota: list[int]) -> DataFrame:
     """For every linked row the shard it wants to be in, and how many documents linked with it are there."""
-    shards = range(len(quota))
-    counts = members.groupBy("link").agg(F.array(*[F.count_if(F.col("shard") == s) for s in shards]).alias("votes"))
-    sums = F.array(*[F.sum(F.get("votes", F.lit(s))) for s in shards])
+    sums = F.array(*[F.sum(F.get("votes", F.lit(s))) for s in range(len(quota))])
     tallied = members.join(counts, "link").groupBy("row").agg(F.min("link").alias("link"), F.min("shard").alias("shard"), sums.alias("votes"), F.count(F.lit(1)).alias("links"))
     # A document counts itself once, not once a link. A shard full of linked documents has no room for
     # another. Ties go the same way for all documents of a link.
@@ -91,22 +89,27 @@ def balance(documents: DataFrame, links: Column, shards: int = 16, rounds: int =
     quota = [total // shards + (s < total % shards) for s in range(shards)]
 
     every = rows.select("row", F.explode(F.array_distinct("links")).alias("link")).where("link IS NOT NULL")
-    shared = every.groupBy("link").count().where("count > 1").select("link")
+    # Written before the join, so that Spark can split the rows of a very common link.
+    shared = tables.write(every.groupBy("link").count().where("count > 1").select("link"), "shard-shared")
     members = tables.write(every.join(shared, "link"), "shard-links")
     start = members.select("row", F.lit(None).alias("link"), F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int").alias("shard"), F.lit(0).alias("votes"))
     placed = tables.write(_within_quota(start.distinct(), quota), "shard-round")
     best, most = None, -1
     for _ in range(rounds):
         sided = members.join(placed, "row")
-        together = F.col("count").cast("double") * (F.col("count") - 1)
-        pairs = sided.groupBy("link", "shard").count().agg(F.sum(together)).first()[0] or 0
+        by_shard = F.array(*[F.count_if(F.col("shard") == s) for s in range(shards)])
+        counts = tables.write(sided.groupBy("link").agg(by_shard.alias("votes")), "shard-votes")
+        together = F.aggregate("votes", F.lit(0.0), lambda total, n: total + n.cast("double") * (n - 1))
+        pairs = counts.agg(F.sum(together)).first()[0] or 0
         if pairs <= most:
+            tables.delete(counts)
             break
         if best is not None:
             tables.delete(best)
         best, most = placed, pairs
-        placed = tables.write(_within_quota(_votes(sided, quota), quota), "shard-round")
-    tables.delete(placed, members)
+        placed = tables.write(_within_quota(_votes(sided, counts, quota), quota), "shard-round")
+        tables.delete(counts)
+    tables.delete(placed, members, shared)
     return _seated(rows, best, quota)
 
 
