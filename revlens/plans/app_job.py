@@ -15,7 +15,9 @@ from revlens.operators.dedupe import latest_versions
 from revlens.operators.ordering import number_rows
 from revlens.operators.phrases import phrase_occurrences
 from revlens.operators.reviews import drop_incomplete, to_reviews
+from revlens.operators.stopwords import StopSet
 from revlens.plans.common import REVIEWS, load_reviews, load_stop_set, occurrences
+from revlens.plans.quality import LATEST_ONLY_SQL
 from revlens.plans.sql import filtered_cte, grams_cte, rating_sql
 from revlens.sources.tables import read_table
 
@@ -66,10 +68,13 @@ def app_bigram_top10(spark: SparkSession, root: str, k: int = 10, report: str |
 
 def latest_app_bigram_top10(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The per-app ranking over current reviews only: the latest version of each review id."""
-    raw = read_table(spark, root, REVIEWS, ["review_id", "app_name", "content", "score", "at", "ingested_at"])
-    current = latest_versions(raw)
-    reviews = drop_incomplete(to_reviews(current, keep=["app_name"]), "app")
-    occ = phrase_occurrences(reviews, load_stop_set(spark, root, "app"), keep=["app_name", "rating"])
+    return top_bigrams_of(latest_versions(read_table(spark, root, REVIEWS)), load_stop_set(spark, root, "app"), k)
+
+
+def top_bigrams_of(stored: DataFrame, stop: StopSet, k: int = 10) -> DataFrame:
+    """The per-app ranking of any rows with ``app_name``, ``content`` and ``score``."""
+    reviews = drop_incomplete(to_reviews(stored, keep=["app_name"]), "app")
+    occ = phrase_occurrences(reviews, stop, keep=["app_name", "rating"])
     return rank_app_bigrams(phrase_counts(occ, ["app_name", "rating"], "bigram"), k)
 
 
@@ -173,8 +178,6 @@ SELECT app_name, rating, reviews, reviews / sum(reviews) OVER (PARTITION BY app_
 
 # DuckDB statement of latest_app_bigram_top10.
 LATEST_APP_BIGRAM_TOP10_SQL = (
-    "WITH latest AS (SELECT * FROM app_reviews QUALIFY row_number() OVER "
-    "(PARTITION BY review_id ORDER BY \"at\" DESC, ingested_at DESC, "
-    "app_name DESC NULLS LAST, content DESC NULLS LAST, score DESC NULLS LAST) = 1),\n"
+    f"WITH latest AS (SELECT * FROM app_reviews {LATEST_ONLY_SQL}),\n"
     + APP_BIGRAM_TOP10_SQL.replace("WITH ", "", 1).replace("FROM app_reviews, stop", "FROM latest, stop")
 )

@@ -20,6 +20,7 @@ from revlens.operators.replicate import replicate_to, with_unique_id
 from revlens.operators.reviews import drop_incomplete, to_reviews
 from revlens.plans.common import REVIEWS, load_stop_set, occurrences
 from revlens.session import work_path
+from revlens.sources.batches import BatchedTable
 from revlens.sources.csv_exports import (
     EXPORT_COLUMNS,
     is_cut_off,
@@ -28,12 +29,12 @@ from revlens.sources.csv_exports import (
     typed,
 )
 from revlens.sources.tables import read_dataset, read_table, write_dataset
-from revlens.sources.bucketed import DEFAULT_BUCKETS, BucketedTable
 
 log = logging.getLogger(__name__)
 
 DROPS = "review_drops"
 DEFAULT_TARGET_ROWS = 20_000_000
+FOLD_AFTER = 24  # batches of changes that readers merge before they are folded into a whole one
 
 # Stored review columns and the export fields they take their values from.
 STORED_FROM_EXPORT = {
@@ -124,13 +125,18 @@ def split_quarantine(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def drop_record_quarantine(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+def drop_record_quarantine(
+    spark: SparkSession, root: str, quarantine: str | None = None, accepted: str | None = None
+) -> DataFrame:
     """Records of the delivered drops that cannot be read as whole reviews, with the reason.
 
-    The failing records are written to the quarantine table at ``quarantine``.
+    The failing records are written to the quarantine table at ``quarantine``, all others, as they
+    stand, to the table at ``accepted``. The exports are parsed once.
     """
-    _, bad = split_quarantine(delivered_records(spark, root))
+    parsed = delivered_records(spark, root).checkpoint()
+    good, bad = split_quarantine(parsed)
     quarantine = quarantine or work_path(spark, "quarantine")
+    write_dataset(good, accepted or work_path(spark, "accepted"))
     write_dataset(bad, quarantine)
     return read_dataset(spark, quarantine)
 
@@ -146,23 +152,43 @@ def first_deliveries(pending: DataFrame, applied: DataFrame) -> DataFrame:
     return a.join(b, same, "left_anti").select("drop_id")
 
 
-def drop_versions(parsed_good: DataFrame) -> DataFrame:
-    """Stored-table rows from drop records, with the fields that rank versions."""
-    cols = [F.col(src).alias(dst) for dst, src in STORED_FROM_EXPORT.items()]
-    return typed(parsed_good).select(
-        *cols,
-        "app_name",
+RANK = ["at", "_from_drop", "_landed_at", "_drop_id", "_record_no", "_ingested_at"]  # the greatest version wins
+
+
+def drop_versions(records: DataFrame) -> DataFrame:
+    """Parsed export records as versions of stored reviews, with the fields that rank them."""
+    cols = {stored: F.col(field) for stored, field in STORED_FROM_EXPORT.items()}
+    return typed(records).select(
+        *[cols.get(c, F.col(c)).alias(c) for c in STORED_COLUMNS],
         F.lit(1).alias("_from_drop"),
         F.col("landed_at").alias("_landed_at"),
         F.col("drop_id").alias("_drop_id"),
+        F.col("record_no").alias("_record_no"),
         F.lit(None).cast("timestamp").alias("_ingested_at"),
     )
 
 
-def _latest_by_review(versions: DataFrame) -> DataFrame:
-    order = ["at", "_from_drop", "_landed_at", "_drop_id", "_ingested_at"]
-    rest = [c for c in versions.columns if c not in ("review_id", *order)]  # settles the last ties
-    latest = versions.groupBy("review_id").agg(F.max(F.struct(*order, *rest)).alias("_v"))
+def stored_versions(reviews: DataFrame) -> DataFrame:
+    """Stored reviews as versions."""
+    return reviews.select(
+        *STORED_COLUMNS,
+        F.lit(0).alias("_from_drop"),
+        F.lit(None).cast("timestamp").alias("_landed_at"),
+        F.lit(None).cast("bigint").alias("_drop_id"),
+        F.lit(None).cast("int").alias("_record_no"),
+        F.col("ingested_at").alias("_ingested_at"),
+    )
+
+
+def newest(versions: DataFrame) -> DataFrame:
+    """The latest version of every review.
+
+    On equal times a version from a drop beats a stored one, then the later drop and the later record
+    win; among stored ones, the later arrival, then the greater remaining columns. A missing time is
+    earlier than any other.
+    """
+    rest = [c for c in versions.columns if c not in ("review_id", *RANK)]
+    latest = versions.groupBy("review_id").agg(F.max(F.struct(*RANK, *rest)).alias("_v"))
     return latest.select("review_id", *[F.col(f"_v.{c}").alias(c) for c in versions.columns if c != "review_id"])
 
 
@@ -182,72 +208,77 @@ def merge_changed(current: DataFrame, incoming: DataFrame, keys: list, merge) ->
     return unchanged.unionByName(changed)
 
 
-def _stored_versions(reviews: DataFrame) -> DataFrame:
-    return reviews.select(
-        *STORED_COLUMNS,
-        F.lit(0).alias("_from_drop"),
-        F.lit(None).cast("timestamp").alias("_landed_at"),
-        F.lit(None).cast("bigint").alias("_drop_id"),
-        F.col("ingested_at").alias("_ingested_at"),
-    )
+VERSION_PARTS = {
+    "versions": (
+        "review_id string, app_name string, user_name string, content string, score string, thumbs_up_count bigint, "
+        "review_created_version string, at timestamp, reply_content string, replied_at timestamp, app_version string, "
+        "_from_drop int, _landed_at timestamp, _drop_id bigint, _record_no int, _ingested_at timestamp"
+    ),
+    "drops": "drop_id bigint",
+}
 
 
-def incremental_review_upsert(
-    spark: SparkSession, root: str, store: str | None = None, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def _pending(table: BatchedTable, drops: DataFrame) -> DataFrame:
+    """Drops that no complete batch of ``table`` has taken in."""
+    applied = table.read("drops", [number for number, _ in table.listed()])
+    return drops.join(applied, "drop_id", "left_anti").checkpoint()
+
+
+def incremental_review_upsert(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Apply every not-yet-applied drop to the stored review table and return the result.
 
-    The table lives at ``store`` in hash buckets of ``review_id``; each run reads and rewrites
-    only the buckets its drops touch, and records the ids of applied drops with the version, so
-    a rerun, or a re-delivered file, changes nothing.
+    The table lives at ``store``. A run adds the newest versions of its drops as one batch, together
+    with the ids of the drops, so a rerun, or a re-delivered file, changes nothing.
     """
-    table = BucketedTable(spark, store or work_path(spark, "reviews-upsert"), ["review_id"], buckets)
-    if table.latest() is None:
+    table = BatchedTable(spark, store or work_path(spark, "reviews-upsert"), VERSION_PARTS)
+    if not table.listed():
         base = read_table(spark, root, REVIEWS, [*STORED_COLUMNS, "ingested_at"])
-        table.commit(
-            _latest_by_review(_stored_versions(base)), range(buckets), {"applied": spark.createDataFrame([], "drop_id bigint")}
-        )
-    applied = table.side("applied")
+        table.add(whole=True, versions=newest(stored_versions(base)), drops=spark.createDataFrame([], VERSION_PARTS["drops"]))
     drops = read_table(spark, root, DROPS, ["drop_id", "file_name", "landed_at", "csv_text"])
-    pending = drops.join(applied, "drop_id", "left_anti").checkpoint(eager=True)
-    whole = read_export_table(pending).where(~is_cut_off() & F.col("reviewId").isNotNull())
-    incoming = drop_versions(whole).checkpoint(eager=True)
-    touched = table.touched(incoming)
-    merged = merge_changed(table.read(only=touched), incoming, ["review_id"], _latest_by_review)
-    table.commit(merged, touched, {"applied": applied.unionByName(pending.select("drop_id")).distinct()})
-    return table.read().select(*STORED_COLUMNS)
+    pending = _pending(table, drops)
+    if not pending.isEmpty():
+        whole = read_export_table(pending).where(~is_cut_off() & F.col("reviewId").isNotNull())
+        table.add(versions=newest(drop_versions(whole)), drops=pending.select("drop_id"))
+    merged = merge_changed(*table.current("versions"), ["review_id"], newest)
+    if table.changes() >= FOLD_AFTER:
+        table.add(whole=True, versions=merged)
+        merged, _ = table.current("versions")
+    return merged.select(*STORED_COLUMNS)
+
+
+COUNT_PARTS = {
+    "counts": "rating int, bigram string, count bigint",
+    "drops": "drop_id bigint, file_name string, digest string",
+}
 
 
-def incremental_bigram_counts(
-    spark: SparkSession, root: str, store: str | None = None, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def incremental_bigram_counts(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Per-rating bigram counts kept current by adding each new drop's occurrences.
 
     Starts from the counts over the stored reviews; each drop not applied yet adds the valid
-    bigram occurrences of its whole records (cut-off records and re-delivered files add
-    nothing; digests of applied files are kept to know them). Counts are stored in hash buckets of (rating, bigram) and only the buckets a run
-    touches are rewritten; applied drop ids are stored with every version, so reruns add
-    nothing twice.
+    bigram occurrences of its whole records. Cut-off records and re-delivered files add nothing;
+    digests of applied files are kept to know them. A run adds its counts and the ids of its drops as
+    one batch, so reruns add nothing twice.
     """
-    table = BucketedTable(spark, store or work_path(spark, "bigram-counts"), ["rating", "bigram"], buckets)
-    if table.latest() is None:
+    table = BatchedTable(spark, store or work_path(spark, "bigram-counts"), COUNT_PARTS)
+    if not table.listed():
         counts = phrase_counts(occurrences(spark, root, "global"), ["rating"], "bigram")
-        none = spark.createDataFrame([], "drop_id bigint, file_name string, digest string")
-        table.commit(counts, range(buckets), {"applied": none})
-    applied = table.side("applied")
+        table.add(whole=True, counts=counts, drops=spark.createDataFrame([], COUNT_PARTS["drops"]))
     drops = read_table(spark, root, DROPS, ["drop_id", "file_name", "landed_at", "csv_text"])
-    pending = drops.join(applied, "drop_id", "left_anti").withColumn("digest", F.sha2("csv_text", 256)).checkpoint(eager=True)
-    originals = pending.join(first_deliveries(pending.drop("csv_text"), applied), "drop_id", "left_semi")
-    parsed = read_export_table(originals)
-    records = parsed.where(~is_cut_off()).select(F.col("content"), F.col("score"))
-    reviews = drop_incomplete(to_reviews(records, keep=[]), "global")
-    added = phrase_counts(phrase_occurrences(reviews, load_stop_set(spark, root, "global")), ["rating"], "bigram")
-    added = added.checkpoint(eager=True)
+    pending = _pending(table, drops.withColumn("digest", F.sha2("csv_text", 256)))
+    if not pending.isEmpty():
+        applied = table.read("drops", [number for number, _ in table.listed()])
+        originals = pending.join(first_deliveries(pending.drop("csv_text"), applied), "drop_id", "left_semi")
+        records = read_export_table(originals).where(~is_cut_off()).select("content", "score")
+        reviews = drop_incomplete(to_reviews(records, keep=[]), "global")
+        added = phrase_counts(phrase_occurrences(reviews, load_stop_set(spark, root, "global")), ["rating"], "bigram")
+        table.add(counts=added, drops=pending.select("drop_id", "file_name", "digest"))
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy("rating", "bigram").agg(F.sum("count").cast("bigint").alias("count"))
 
-    touched = table.touched(added)
-    merged = merge_changed(table.read(only=touched), added, ["rating", "bigram"], add_up)
-    table.commit(merged, touched, {"applied": applied.unionByName(pending.select(*applied.columns)).distinct()})
-    return table.read()
+    merged = merge_changed(*table.current("counts"), ["rating", "bigram"], add_up)
+    if table.changes() >= FOLD_AFTER:
+        table.add(whole=True, counts=merged)
+        merged, _ = table.current("counts")
+    return merged

@@ -22,9 +22,12 @@ def dedupe_exact_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_review_versions(spark: SparkSession, root: str) -> DataFrame:
-    """The newest version of each review id (latest ``at``, then latest ``ingested_at``)."""
-    rows = read_table(spark, root, REVIEWS, ["review_id", "app_name", "content", "score", "at", "ingested_at"])
-    return latest_versions(rows, "review_id", ("at", "ingested_at"), versions="versions")
+    """The newest version of each review id (latest ``at``, then latest ``ingested_at``).
+
+    Versions that still tie are compared by all other columns in table order.
+    """
+    latest = latest_versions(read_table(spark, root, REVIEWS), versions="versions")
+    return latest.select("review_id", "app_name", "content", "score", "at", "ingested_at", "versions")
 
 
 def late_review_report(spark: SparkSession, root: str, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
@@ -42,6 +45,12 @@ def late_review_report(spark: SparkSession, root: str, late_after_seconds: int =
     )
 
 
+# Keeps the rows of app_reviews that latest_review_versions keeps.
+LATEST_ONLY_SQL = """QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY "at" DESC, ingested_at DESC,
+  app_name DESC NULLS LAST, user_name DESC NULLS LAST, content DESC NULLS LAST, score DESC NULLS LAST,
+  thumbs_up_count DESC NULLS LAST, review_created_version DESC NULLS LAST, reply_content DESC NULLS LAST,
+  replied_at DESC NULLS LAST, app_version DESC NULLS LAST) = 1"""
+
 _ALL_COLUMNS = (
     "review_id, app_name, user_name, content, score, thumbs_up_count, review_created_version, "
     '"at", reply_content, replied_at, app_version, ingested_at'
@@ -52,11 +61,9 @@ DEDUPE_EXACT_ROWS_SQL = f"""SELECT review_id, app_name, "at", ingested_at, count
 FROM app_reviews GROUP BY {_ALL_COLUMNS}"""
 
 # DuckDB statement of latest_review_versions.
-LATEST_REVIEW_VERSIONS_SQL = """SELECT review_id, app_name, content, score, "at", ingested_at,
+LATEST_REVIEW_VERSIONS_SQL = f"""SELECT review_id, app_name, content, score, "at", ingested_at,
   count(DISTINCT "at") OVER (PARTITION BY review_id) AS versions
-FROM app_reviews
-QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY "at" DESC, ingested_at DESC,
-  app_name DESC NULLS LAST, content DESC NULLS LAST, score DESC NULLS LAST) = 1"""
+FROM app_reviews {LATEST_ONLY_SQL}"""
 
 # DuckDB statement of late_review_report.
 LATE_REVIEW_REPORT_SQL = """SELECT app_name, CAST(date_trunc('month', timezone('UTC', "at")) AS DATE) AS month,

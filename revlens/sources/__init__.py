@@ -1 +1 @@
-"""Readers and writers: Parquet tables, CSV exports, CSV reports and bucketed versioned tables."""
+"""Readers and writers: Parquet tables, CSV exports, CSV reports and tables that grow by batches."""
