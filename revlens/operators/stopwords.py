@@ -11,6 +11,7 @@ not depend on how many reviews there are.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -25,6 +26,10 @@ class StopSet:
 
     words: tuple[str, ...]
 
+    def with_words(self, own: Iterable[str]) -> StopSet:
+        """This set and the caller's own words, which match ignoring case."""
+        return from_words([*self.words, *(w.lower() for w in own)])
+
 
 def scope_filter(stop_words: DataFrame, scope: str = "global", lists: tuple[str, ...] | None = None) -> DataFrame:
     """The distinct words of one scope: 'global' uses every row, 'app' only ``used_by = 'all'``.

@@ -6,6 +6,9 @@ so that brand words stay visible within an app. App names stay encoded and match
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
@@ -14,12 +17,15 @@ from revlens.operators.counts import phrase_counts, top_k_per_group
 from revlens.operators.dedupe import latest_versions
 from revlens.operators.ordering import number_rows
 from revlens.operators.phrases import phrase_occurrences
-from revlens.operators.reviews import drop_incomplete, to_reviews
-from revlens.operators.stopwords import StopSet
-from revlens.plans.common import REVIEWS, load_reviews, load_stop_set, occurrences
+from revlens.operators.reviews import drop_incomplete, spread, to_reviews
+from revlens.operators.stopwords import StopSet, stop_set
+from revlens.plans.common import REVIEWS, STOP_WORDS, load_reviews, load_stop_set, occurrences
 from revlens.plans.quality import LATEST_ONLY_SQL
+from revlens.plans.run_log import COMPUTE, LOAD, PLAN, StageTimes, default_run_log
 from revlens.plans.sql import filtered_cte, grams_cte, rating_sql
-from revlens.sources.tables import read_table
+from revlens.session import work_path
+from revlens.sources.reports import read_report, write_report
+from revlens.sources.tables import read_table, table_path
 
 REPORT_COLUMNS = ["app_name", "rating", "rank", "bigram", "count"]
 APP_REPORT_SCHEMA = StructType(
@@ -55,15 +61,48 @@ def app_top_bigrams(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return rank_app_bigrams(bigram_counts_by_app_rating(spark, root), k)
 
 
-def app_bigram_top10(spark: SparkSession, root: str, k: int = 10, report: str | None = None) -> DataFrame:
-    """The per-app job: ranks 1..k of every (app_name, rating) group, written as one CSV report
-    ordered by app, rating (NULL first) and rank, and returned as read back from that file."""
-    from revlens.session import work_path
-    from revlens.sources.reports import read_report, write_report
+@dataclass
+class AppRun:
+    """Outcome of one logged run of the per-app job."""
+
+    top: DataFrame
+    seconds: dict
+    report: str
+    run_log: str
+
+
+def run_app_job(
+    spark: SparkSession,
+    dataset: str,
+    stop_words: DataFrame,
+    report: str | None = None,
+    run_log: str | None = None,
+    k: int = 10,
+    nodes: int | None = None,
+    own_words: Sequence[str] = (),
+) -> AppRun:
+    """The per-app job as a logged run over a stored review dataset.
 
+    Writes ranks 1..k of every (app_name, rating) group as one CSV report ordered by app, rating (NULL
+    first) and rank, and appends the stage timings to the run log (by default the one in the work
+    folder). ``own_words`` are stop words besides the table's.
+    """
     report = report or work_path(spark, "app-report")
-    write_report(app_top_bigrams(spark, root, k), report, report_order())
-    return read_report(spark, report, APP_REPORT_SCHEMA)
+    run_log = run_log or default_run_log(spark)
+    times = StageTimes()
+    with times.stage(LOAD):
+        stored = spread(spark.read.parquet(dataset).select("app_name", "content", "score"))
+    with times.stage(PLAN):
+        top = top_bigrams_of(stored, stop_set(stop_words, "app").with_words(own_words), k)
+    with times.stage(COMPUTE):
+        write_report(top, report, report_order())
+    times.append_to(spark, run_log, "per_app", nodes=nodes)
+    return AppRun(read_report(spark, report, APP_REPORT_SCHEMA), times.seconds, report, run_log)
+
+
+def app_bigram_top10(spark: SparkSession, root: str, k: int = 10, report: str | None = None) -> DataFrame:
+    """The per-app job over the stored reviews, logged, and returned as read back from its report."""
+    return run_app_job(spark, table_path(root, REVIEWS), read_table(spark, root, STOP_WORDS), report, k=k).top
 
 
 def latest_app_bigram_top10(spark: SparkSession, root: str, k: int = 10) -> DataFrame:

@@ -7,15 +7,14 @@ repeated rows and edits all count; a NULL rating is a group of its own.
 
 from __future__ import annotations
 
-import time
-import uuid
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, field
-from datetime import datetime, timezone
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from revlens.operators.counts import distinct_pairs, phrase_counts, top_k, top_k_per_group
 from revlens.functions.text import is_valid_ngram
@@ -25,10 +24,13 @@ from revlens.operators.counts import ranking_order
 from revlens.operators.reviews import drop_incomplete, spread, to_reviews
 from revlens.operators.stopwords import stop_set
 from revlens.plans.common import load_reviews, load_stop_set, occurrences
+from revlens.plans.run_log import COMPUTE, LOAD, PLAN, StageTimes, default_run_log
 from revlens.plans.sql import filtered_cte, grams_cte
 from revlens.session import work_path
 from revlens.sources.reports import read_report, write_report
 
+log = logging.getLogger(__name__)
+
 
 def bigram_counts_by_rating(spark: SparkSession, root: str, scope: str = "global") -> DataFrame:
     """Every (rating, bigram) with its number of occurrences, no cut-off."""
@@ -142,22 +144,9 @@ def monthly_top_bigrams(spark: SparkSession, root: str, k: int = 20) -> DataFram
     return ranked.select("month", "rating", "rank", "bigram", "count")
 
 
-RUN_LOG_SCHEMA = StructType(
-    [
-        StructField("run_id", LongType(), False),
-        StructField("job", StringType(), False),
-        StructField("stage", StringType(), False),
-        StructField("seconds", DoubleType()),
-        StructField("format", StringType(), False),
-        StructField("nodes", IntegerType()),
-        StructField("started_at", TimestampType(), False),
-    ]
-)
 TOP_REPORT_SCHEMA = StructType(
     [StructField("rating", IntegerType()), StructField("bigram", StringType()), StructField("count", LongType())]
 )
-# Stage names of the run log, in the order a run passes them.
-STAGES = ("1_Load_IO", "2_NLP_Definition", "3_MapReduce_Calc", "Total_Execution")
 
 
 @dataclass
@@ -197,46 +186,38 @@ def run_global_job(
     nodes: int | None = None,
     collapse_repeats: bool = False,
     count_reviews: bool = False,
+    own_words: Sequence[str] = (),
 ) -> GlobalRun:
     """The whole-corpus job as a logged run over a stored review dataset.
 
     Reads only ``content`` and ``score`` (load; with ``count_reviews`` it also counts the
     reviews with text, which costs one more scan), defines the text pipeline (plan), counts
     every (rating, bigram) group and reports how many there are (compute), writes the top ``k``
-    as one CSV ordered by count, and appends one timing row per stage to the Parquet run log.
+    as one CSV ordered by count, and appends one timing row per stage to the Parquet run log (by
+    default the one in the work folder). ``own_words`` are stop words besides the table's.
     The group counts are kept (memory, spilling to disk) between the group total and the
     export and released afterwards, so the text pipeline runs once. (Spark's ``Observation``
     would fold the two into one job, but it leaves the session unserialisable for later ML
     closures.)
     """
     report = report or work_path(spark, "global-top")
-    run_log = run_log or work_path(spark, "run-log")
-    started_at = datetime.now(timezone.utc)
-    begin = t0 = time.perf_counter()
-    raw = spark.read.parquet(dataset).select("content", "score")
-    reviews = drop_incomplete(to_reviews(raw, keep=[]), "global")
-    n_reviews = reviews.count() if count_reviews else None
-    load = time.perf_counter() - t0
-
-    t0 = time.perf_counter()
-    stop = stop_set(stop_words, "global")
-    counts = weighted_counts(spread(reviews), stop, 2, "bigram", collapse_repeats)
-    plan = time.perf_counter() - t0
-
-    t0 = time.perf_counter()
-    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
-    groups = counts.count()
-    write_report(top_k(counts, k, "bigram"), report, ranking_order(["rating"], "bigram"))
-    counts.unpersist()
-    compute = time.perf_counter() - t0
-    total = time.perf_counter() - begin
-
-    seconds = dict(zip(STAGES, (load, plan, compute, total)))
-    run_id = uuid.uuid4().int >> 65
-    rows = [(run_id, "global", stage, float(v), fmt, nodes, started_at) for stage, v in seconds.items()]
-    spark.createDataFrame(rows, RUN_LOG_SCHEMA).write.mode("append").parquet(run_log)
-    top = read_report(spark, report, TOP_REPORT_SCHEMA)
-    return GlobalRun(top, n_reviews, groups, seconds, report, run_log)
+    run_log = run_log or default_run_log(spark)
+    times = StageTimes()
+    with times.stage(LOAD):
+        raw = spark.read.parquet(dataset).select("content", "score")
+        reviews = drop_incomplete(to_reviews(raw, keep=[]), "global")
+        n_reviews = reviews.count() if count_reviews else None
+    with times.stage(PLAN):
+        stop = stop_set(stop_words, "global").with_words(own_words)
+        counts = weighted_counts(spread(reviews), stop, 2, "bigram", collapse_repeats)
+    with times.stage(COMPUTE):
+        counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+        groups = counts.count()
+        write_report(top_k(counts, k, "bigram"), report, ranking_order(["rating"], "bigram"))
+        counts.unpersist()
+    times.append_to(spark, run_log, "global", fmt, nodes)
+    log.info("%d distinct (rating, bigram) groups; report at %s, timings at %s", groups, report, run_log)
+    return GlobalRun(read_report(spark, report, TOP_REPORT_SCHEMA), n_reviews, groups, times.seconds, report, run_log)
 
 
 def drops_global_bigram_top1000(

@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators.counts import phrase_counts
@@ -224,21 +224,19 @@ def _pending(table: BatchedTable, drops: DataFrame) -> DataFrame:
     return drops.join(applied, "drop_id", "left_anti").checkpoint()
 
 
-def incremental_review_upsert(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Apply every not-yet-applied drop to the stored review table and return the result.
+def merge_drops(spark: SparkSession, root: str, store: str, accept: Column) -> DataFrame:
+    """Merge the records of every drop not applied yet into the stored table at ``store``; return its rows.
 
-    The table lives at ``store``. A run adds the newest versions of its drops as one batch, together
-    with the ids of the drops, so a rerun, or a re-delivered file, changes nothing.
+    ``accept`` picks the parsed records that count. A run adds the newest versions of its drops as one
+    batch, together with the ids of the drops, so a rerun, or a re-delivered file, changes nothing.
     """
-    table = BatchedTable(spark, store or work_path(spark, "reviews-upsert"), VERSION_PARTS)
+    table = BatchedTable(spark, store, VERSION_PARTS)
     if not table.listed():
         base = read_table(spark, root, REVIEWS, [*STORED_COLUMNS, "ingested_at"])
         table.add(whole=True, versions=newest(stored_versions(base)), drops=spark.createDataFrame([], VERSION_PARTS["drops"]))
-    drops = read_table(spark, root, DROPS, ["drop_id", "file_name", "landed_at", "csv_text"])
-    pending = _pending(table, drops)
+    pending = _pending(table, read_table(spark, root, DROPS, ["drop_id", "file_name", "landed_at", "csv_text"]))
     if not pending.isEmpty():
-        whole = read_export_table(pending).where(~is_cut_off() & F.col("reviewId").isNotNull())
-        table.add(versions=newest(drop_versions(whole)), drops=pending.select("drop_id"))
+        table.add(versions=newest(drop_versions(read_export_table(pending).where(accept))), drops=pending.select("drop_id"))
     merged = merge_changed(*table.current("versions"), ["review_id"], newest)
     if table.changes() >= FOLD_AFTER:
         table.add(whole=True, versions=merged)
@@ -246,6 +244,14 @@ def incremental_review_upsert(spark: SparkSession, root: str, store: str | None
     return merged.select(*STORED_COLUMNS)
 
 
+def incremental_review_upsert(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Apply every not-yet-applied drop to the stored review table and return the result.
+
+    Cut-off records and those without an id are left out.
+    """
+    return merge_drops(spark, root, store or work_path(spark, "reviews-upsert"), ~is_cut_off() & F.col("reviewId").isNotNull())
+
+
 COUNT_PARTS = {
     "counts": "rating int, bigram string, count bigint",
     "drops": "drop_id bigint, file_name string, digest string",

@@ -197,6 +197,41 @@ def stage_time_breakdown(spark: SparkSession, root: str, total_stage: str = "Tot
     )
 
 
+def scaling_forecast(spark: SparkSession, root: str, sizes: Sequence[int] = (12, 16, 24, 32), stage: str = "Total_Execution") -> DataFrame:
+    """Run times on clusters of ``sizes`` nodes, and the share of each job that more nodes don't shorten.
+
+    Per job, ``seconds = a + b / nodes`` is fitted to all logged runs by least squares, neither part
+    below 0. Jobs logged on fewer than two cluster sizes are left out.
+    """
+    runs = _metrics(spark, root).where((F.col("stage") == stage) & (F.col("nodes") >= 1))
+    y, x = F.col("seconds"), 1 / F.col("nodes")
+    sums = runs.groupBy("job").agg(
+        F.count_distinct("nodes").alias("sizes"), F.regr_intercept(y, x).alias("a"), F.regr_slope(y, x).alias("b"),
+        F.avg(y).alias("serial_only"), (F.sum(x * y) / F.sum(x * x)).alias("spread_only"),
+    )
+    # A part below 0 is set to 0, and the other one is fitted on its own.
+    fitted = sums.where("sizes >= 2").select(
+        "job",
+        F.when(F.col("b") < 0, F.col("serial_only")).otherwise(F.greatest("a", F.lit(0.0))).alias("a"),
+        F.when(F.col("b") < 0, 0.0).when(F.col("a") < 0, F.col("spread_only")).otherwise(F.col("b")).alias("b"),
+        F.explode(F.array(*[F.lit(n) for n in sizes]).cast("array<int>")).alias("nodes"),
+    )
+    predicted = fitted.withColumn("predicted_seconds", F.col("a") + F.col("b") / F.col("nodes"))
+    predicted = predicted.withColumn("predicted_speedup", F.try_divide(F.col("a") + F.col("b"), "predicted_seconds"))
+    return predicted.select(
+        "job", "nodes", F.try_divide("a", F.col("a") + F.col("b")).alias("serial_share"), "predicted_seconds", "predicted_speedup",
+        F.try_divide("predicted_speedup", "nodes").alias("predicted_efficiency"),
+    )
+
+
+# DuckDB statement of scaling_forecast with its default sizes.
+SCALING_FORECAST_SQL = """WITH r AS (SELECT DISTINCT * FROM run_metrics WHERE stage = 'Total_Execution' AND seconds IS NOT NULL AND nodes >= 1),
+m AS (SELECT job, regr_intercept(seconds, 1 / nodes) AS a, regr_slope(seconds, 1 / nodes) AS b, avg(seconds) AS m, sum(seconds / nodes) / sum(1 / nodes / nodes) AS s
+  FROM r GROUP BY job HAVING count(DISTINCT nodes) >= 2),
+f AS (SELECT job, CASE WHEN b < 0 THEN m WHEN a < 0 THEN 0 ELSE a END AS a, CASE WHEN b < 0 THEN 0 WHEN a < 0 THEN s ELSE b END AS b FROM m),
+p AS (SELECT *, a + b / nodes AS t FROM f, (SELECT unnest([12, 16, 24, 32]) AS nodes))
+SELECT job, nodes, a / nullif(a + b, 0) AS serial_share, t AS predicted_seconds, (a + b) / nullif(t, 0) AS predicted_speedup, (a + b) / nullif(t, 0) / nodes AS predicted_efficiency FROM p"""
+
 # DuckDB statement of scaling_report with its default job.
 SCALING_REPORT_SQL = """WITH r AS (SELECT DISTINCT * FROM run_metrics
   WHERE job = 'global' AND stage = 'Total_Execution' AND nodes IS NOT NULL AND seconds IS NOT NULL),

@@ -67,6 +67,11 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{root}/revlens-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def shared_path(spark: SparkSession, name: str) -> str:
+    """The path of a table in the shared checkpoint folder that all jobs of the session know by ``name``."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/revlens-work/{name}"
+
+
 class WorkTables:
     """Intermediate tables of one job, written to the work folder and deleted once they are read.
 

@@ -74,6 +74,14 @@ def test_cli_prepare_and_global_run(spark, data_dir):
     top = {(r[0], r[1]): r[2] for r in spark.read.option("header", True).csv(report).collect()}
     assert top[("5", "great sound")] == str(2 * 6) and top[("1", "crashes start")] == "6"
     assert spark.read.parquet(log).count() == 4
+    spark.read.parquet(out).withColumn("app_name", F.lit("Tiny")).write.parquet(f"{out}-apps")
+    run = ["--dataset", f"{out}-apps", "--stop-words", stop, "--report", f"{report}-apps", "--run-log", log, "--own-words", "Sound,start"]
+    assert main(["per-app", *run]) == 0
+    top = {(r["rating"], r["bigram"]): r["count"] for r in spark.read.option("header", True).csv(f"{report}-apps").collect()}
+    assert top == {("5", "great great"): "6", ("5", "great quality"): "6", ("1", "crashes crashes"): "6", ("1", "crashes again"): "6"}
+    assert sorted(r["job"] for r in spark.read.parquet(log).collect()) == ["global"] * 4 + ["per_app"] * 4
+    assert main(["load", "--exports", exports, "--out", f"{out}-all", "--type", "at=timestamp"]) == 0
+    assert dict(spark.read.parquet(f"{out}-all").dtypes)["at"] == "timestamp"
 
 
 def test_null_and_empty_apps_come_back_from_their_shared_partition(spark, data_dir):

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from revlens.plans import app_job, global_job, quality, reports, steps, storage
+from revlens.plans import app_job, changes, complaints, global_job, quality, reports, steps, storage
 from tests.helpers import same_rows
 
 CASES = [
@@ -47,6 +47,13 @@ CASES = [
     (reports.report_csv_roundtrip, global_job.GLOBAL_BIGRAM_TOP1000_SQL),
     (reports.scaling_report, reports.SCALING_REPORT_SQL),
     (reports.stage_time_breakdown, reports.STAGE_TIME_BREAKDOWN_SQL),
+    (reports.scaling_forecast, reports.SCALING_FORECAST_SQL),
+    (complaints.app_complaint_similarity, complaints.APP_COMPLAINT_SIMILARITY_SQL),
+    (complaints.complaint_causes_by_app, complaints.COMPLAINT_CAUSES_BY_APP_SQL),
+    (complaints.release_regressions, complaints.RELEASE_REGRESSIONS_SQL),
+    (changes.stop_list_impact, changes.STOP_LIST_IMPACT_SQL),
+    (changes.phrase_example_reviews, changes.PHRASE_EXAMPLE_REVIEWS_SQL),
+    (changes.reply_rating_change, changes.REPLY_RATING_CHANGE_SQL),
     (storage.write_reviews_parquet, "SELECT * FROM app_reviews"),
 ]
 
