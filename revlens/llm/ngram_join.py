@@ -1,8 +1,9 @@
 """Documents that share most of their word n-grams: an exact Jaccard self-join in linear space.
 
 The n-grams of a document form a set, and two documents are linked when the Jaccard similarity of
-their sets reaches a threshold. All n-grams stand in one global order, rare ones first, and that
-order is cut into vertical fragments:
+their sets reaches a threshold. Two global orders of all n-grams serve this: one by frequency, rare
+ones first, to find candidates, and one by hash value, cut into vertical fragments of equal width, to
+compare them:
 
 1. Documents with equal sets are one class and take part once.
 2. The head of each set (its rarest n-grams) must share a member with the head of any partner, so
@@ -11,7 +12,8 @@ order is cut into vertical fragments:
 3. Of the classes at one n-gram, the one with the fewest rarer n-grams before it is the hub. All
    others are compared with the hub first. Classes already connected need no further comparison,
    which keeps large groups of near copies linear; the few pairs left across components follow.
-4. A candidate pair is compared fragment by fragment; the partial overlaps are summed per pair.
+4. Candidate pairs are compared on one fragment first. Only pairs that could still reach the threshold
+   are compared on the others; the partial overlaps are summed per pair.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, Stru
 
 from revlens.llm.word_arrays import shingles, word_hashes
 from revlens.operators.graph import connected_components
-from revlens.session import ensure_checkpoint_dir, work_path
+from revlens.session import WorkTables, ensure_checkpoint_dir
 from revlens.sources.tables import read_table
 
 FREQUENCY_CELLS = 2**17  # cells of the frequency table behind the global order (a fixed 1 MB)
@@ -92,6 +94,7 @@ def _grouped(documents: DataFrame, key: str, text: str, n: int, threshold: float
     """Every row's ``_key``, ``_hash`` (of its text), set ``size`` and component ``label``."""
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
+    tables = WorkTables(spark)
     documents = documents.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
     frequency = spark.sparkContext.broadcast(gram_frequencies(documents, "_text", n))
 
@@ -106,49 +109,54 @@ def _grouped(documents: DataFrame, key: str, text: str, n: int, threshold: float
             names=["size", "cls", "head"],
         )
 
-    # Step 1: documents with equal sets are one class, known by the digest of its set.
-    path = work_path(spark, "ngram-sets")
-    documents.select("_key", F.xxhash64("_text").alias("_hash"), describe("_text").alias("p")).select("_key", "_hash", "p.*").write.parquet(path)
-    rows = spark.read.parquet(path)
+    # Step 1: documents with equal sets are one class, known by the digest of its set, and then by a number.
+    rows = tables.write(documents.select("_key", F.xxhash64("_text").alias("_hash"), describe("_text").alias("p")).select("_key", "_hash", "p.*"), "ngram-sets")
     classes = rows.where("size > 0").groupBy("cls").agg(F.min(F.struct("_key", "size", "head")).alias("first"))
-    classes = classes.select("cls", "first.*")
+    classes = tables.write(classes.select(F.monotonically_increasing_id().alias("id"), "cls", "first.*"), "ngram-classes")
 
-    # Step 2: classes meet at shared head n-grams; ``spot`` counts the rarer n-grams before it.
-    heads = classes.select("cls", "_key", "size", F.posexplode("head").alias("spot", "gram"))
-    hubs = heads.groupBy("gram").agg(F.min(F.struct("spot", "cls", "size", "_key")).alias("hub"), F.count(F.lit(1)).alias("n"))
-    path = work_path(spark, "ngram-heads")
-    heads.join(hubs.where("n > 1").drop("n"), "gram").write.parquet(path)
-    met = spark.read.parquet(path)
+    # Step 2: classes meet at shared head n-grams; ``spot`` counts the rarer n-grams before it. Most
+    # n-grams belong to one class only and are left out first.
+    heads = classes.select("id", F.col("size").cast("int").alias("size"), F.posexplode("head").alias("spot", "gram"))
+    shared = tables.write(heads.groupBy("gram").count().where("count > 1").select("gram"), "ngram-shared")
+    shared_heads = tables.write(heads.join(shared, "gram"), "ngram-heads")
+    hubs = tables.write(shared_heads.groupBy("gram").agg(F.min(F.struct("spot", "id", "size")).alias("hub")), "ngram-hubs")
+    met = tables.write(shared_heads.join(hubs, "gram"), "ngram-met")
+    tables.delete(shared, shared_heads, hubs)
 
     def may_link(a: str, b: str) -> Column:
         """Enough n-grams stand from the shared one on, in both sets, for the overlap needed."""
-        needed = F.ceil((F.col(f"{a}.size") + F.col(f"{b}.size")) * (threshold / (1 + threshold)) - 1e-9)
+        needed = overlap_needed(F.col(f"{a}.size"), F.col(f"{b}.size"), threshold)
         return F.least(F.col(f"{a}.size") - F.col(f"{a}.spot"), F.col(f"{b}.size") - F.col(f"{b}.spot")) >= needed
 
-    def pair(a: str, b: str) -> Column:
-        """Both classes with their document, in a fixed order."""
-        ends = F.sort_array(F.array(*[F.struct(F.col(f"{x}.cls"), F.col(f"{x}._key")) for x in (a, b)]))
-        return F.struct(ends[0].alias("a"), ends[1].alias("b"))
+    def pairs(rows: DataFrame, a: str, b: str) -> DataFrame:
+        """Both classes with their sizes, the smaller number first, each pair once."""
+        ends = F.sort_array(F.array(*[F.struct(F.col(f"{x}.id"), F.col(f"{x}.size")) for x in (a, b)]))
+        return rows.select(ends.alias("e")).distinct().select(
+            F.col("e")[0]["id"].alias("a"), F.col("e")[1]["id"].alias("b"), F.col("e")[0]["size"].alias("na"), F.col("e")[1]["size"].alias("nb")
+        )
 
     # Step 3: everyone against the hub, then what is left between different components.
-    near_hub = met.alias("x").where((F.col("x.cls") != F.col("hub.cls")) & may_link("x", "hub"))
-    links = similar_pairs(documents, near_hub.select(pair("x", "hub").alias("p")).select("p.*").distinct(), n, threshold)
+    near_hub = met.alias("x").where((F.col("x.id") != F.col("hub.id")) & may_link("x", "hub"))
+    links = similar_pairs(documents, classes, pairs(near_hub, "x", "hub"), n, threshold)
     labels = component_labels(links)
 
-    placed = label_with(met, labels, F.col("cls"), "label")
-    strays = label_with(placed, labels, F.col("hub.cls"), "hub_label").where("label != hub_label")
-    across = strays.alias("x").join(
+    placed = tables.write(label_with(label_with(met, labels, F.col("id"), "label"), labels, F.col("hub.id"), "hub_label"), "ngram-placed")
+    tables.delete(met)
+    across = placed.where("label != hub_label").alias("x").join(
         placed.alias("y"),
         (F.col("x.gram") == F.col("y.gram"))
         & (F.col("x.label") != F.col("y.label"))
-        & (F.col("y.cls") != F.col("y.hub.cls"))
+        & (F.col("y.id") != F.col("y.hub.id"))
         & may_link("x", "y"),
     )
-    more = similar_pairs(documents, across.select(pair("x", "y").alias("p")).select("p.*").distinct(), n, threshold)
+    more = similar_pairs(documents, classes, pairs(across, "x", "y"), n, threshold)
+    tables.delete(placed)
     if not more.isEmpty():
         labels = component_labels(links.union(more))
 
-    return label_with(rows.select("_key", "_hash", "size", "cls"), labels, F.col("cls"), "label")
+    numbered = rows.where("size > 0").select("_key", "_hash", "size", "cls").join(classes.select("cls", "id"), "cls")
+    known = label_with(numbered, labels, F.col("id"), "label").select("_key", "_hash", "size", "label")
+    return known.union(rows.where("size = 0").select("_key", "_hash", "size", F.lit(None).cast("long")))
 
 
 def link_similar(documents: DataFrame, key: str = "doc_id", text: str = "text", n: int = 3, threshold: float = 0.9) -> DataFrame:
@@ -172,14 +180,31 @@ def drop_similar(documents: DataFrame, key: str = "doc_id", text: str = "text",
     """One document of every group of similar ones: that of the smallest key, columns unchanged.
 
     Texts without words are similar to nothing and stay, apart from exact repeats of key and text,
-    which leave one row. Rows without a key give way to rows with one.
+    which leave one row. Rows without a key give way to rows with one. Of rows with equal key and text,
+    a hash of all columns picks one, whatever their order.
     """
-    rows = _grouped(documents, key, text, n, threshold)
-    alone = rows.where("size = 0").select("_key", "_hash")
-    first = F.min(F.struct(F.col("_key").isNull().alias("unnamed"), "_key", "_hash")).alias("first")
-    stay = rows.where("size > 0").groupBy("label").agg(first).select("first._key", "first._hash").union(alone).distinct()
-    same = F.col(key).eqNullSafe(F.col("_key")) & (F.xxhash64(text) == F.col("_hash"))
-    return documents.join(stay, same, "left_semi").dropDuplicates([key, text])
+    tables = WorkTables(documents.sparkSession)
+    rows = _grouped(documents, key, text, n, threshold).select(F.struct("_key", "_hash").alias("row"), "size", "label")
+    rows = tables.write(rows, "ngram-components")
+    first = F.min(F.struct(F.col("row._key").isNull().alias("unnamed"), "row")).alias("first")
+    stay = rows.where("size > 0").groupBy("label").agg(first).select("first.row").union(rows.where("size = 0").select("row"))
+    copies = rows.groupBy("row").count()
+    stay = tables.write(stay.distinct().join(copies, "row"), "ngram-stay")
+
+    here = F.struct(F.struct(*documents.columns).alias("document"), F.col(key).alias("_key"), F.xxhash64(text).alias("_hash"))
+    same = F.col("d._key").eqNullSafe(F.col("row._key")) & (F.col("d._hash") == F.col("row._hash"))
+    single = documents.select(here.alias("d")).join(stay.where("count = 1"), same, "left_semi").select("d.document.*")
+    repeated = stay.where("count > 1")
+    if repeated.isEmpty():
+        return single
+    copies = documents.select(here.alias("d"), F.xxhash64(*documents.columns).alias("any")).join(repeated, same)
+    picked = copies.groupBy("row").agg(F.min_by("d", "any").alias("d"))
+    return single.union(picked.select("d.document.*"))
+
+
+def overlap_needed(a: Column, b: Column, threshold: float) -> Column:
+    """How many n-grams sets of these sizes must share to reach the threshold."""
+    return F.ceil((a + b) * (threshold / (1 + threshold)) - 1e-9)
 
 
 def component_labels(links: DataFrame) -> DataFrame:
@@ -194,41 +219,56 @@ def label_with(rows: DataFrame, labels: DataFrame, cls: Column, out: str) -> Dat
     return rows.withColumn("_id", cls).join(known, "_id", "left").withColumn(out, F.coalesce("_label", "_id")).drop("_id", "_label")
 
 
-def similar_pairs(documents: DataFrame, pairs: DataFrame, n: int, threshold: float) -> DataFrame:
-    """Class digests ``a`` and ``b`` of the candidate ``pairs`` that reach the threshold.
+def similar_pairs(documents: DataFrame, classes: DataFrame, pairs: DataFrame, n: int, threshold: float) -> DataFrame:
+    """Numbers ``a`` and ``b`` of the candidate ``pairs`` whose sets reach the threshold."""
+    tables = WorkTables(documents.sparkSession)
+    pairs = tables.write(pairs, "ngram-pairs")
+    first = _overlaps(documents, classes, pairs, n, [0], tables)
+    rest = F.least(F.col("na") - F.col("of_a"), F.col("nb") - F.col("of_b"))
+    open_pairs = tables.write(first.where(F.col("both") + rest >= overlap_needed(F.col("na"), F.col("nb"), threshold)), "ngram-open")
+    others = _overlaps(documents, classes, open_pairs.select("a", "b", "na", "nb"), n, range(1, FRAGMENTS), tables).select("a", "b", F.col("both").alias("more"))
+    both = F.col("both") + F.col("more")
+    reached = 1000 * both >= round(1000 * threshold) * (F.col("na") + F.col("nb") - both)
+    found = open_pairs.join(others, ["a", "b"]).where(reached).select("a", "b").checkpoint()
+    tables.delete(pairs, open_pairs)
+    return found
+
 
-    Only documents in a pair are read again. Their sets are cut into vertical fragments of the
-    n-gram order; the overlap of each fragment is counted on its own and summed per pair.
+def _overlaps(documents: DataFrame, classes: DataFrame, pairs: DataFrame, n: int, parts, tables: WorkTables) -> DataFrame:
+    """Add to each pair how many n-grams of the fragments ``parts`` its sets hold (``of_a``, ``of_b``) and share (``both``).
+
+    Only documents in a pair are read again.
     """
-    spark = documents.sparkSession
-    pairs = pairs.checkpoint()
-    wanted = pairs.select(F.explode(F.array("a._key", "b._key")).alias("_wanted")).distinct().checkpoint()
-    if wanted.count() <= BROADCAST_KEYS:
-        wanted = F.broadcast(wanted)
+    parts = list(parts)
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    wanted = tables.write(classes.join(ends, "id", "left_semi").select("id", F.col("_key").alias("_wanted"), F.col("cls").alias("_cls")), "ngram-wanted")
 
     @F.arrow_udf(StructType([StructField("cls", BinaryType()), StructField("parts", ArrayType(ArrayType(LongType())))]))
     def fragments(texts: pa.Array) -> pa.Array:
         width = np.uint64(2**64 // FRAGMENTS)
         sets = _sets(texts, n)
         cuts = [np.searchsorted(grams, np.arange(1, FRAGMENTS, dtype=np.uint64) * width) for grams in sets]
-        parts = [[part.view(np.int64) for part in np.split(grams, cut)] for grams, cut in zip(sets, cuts)]
+        cut = [np.split(grams.view(np.int64), at) for grams, at in zip(sets, cuts)]
         return pa.StructArray.from_arrays(
-            [pa.array(map(_digest, sets), pa.binary()), pa.array(parts, pa.list_(pa.list_(pa.int64())))], names=["cls", "parts"]
+            [pa.array(map(_digest, sets), pa.binary()), pa.array([[own[p] for p in parts] for own in cut], pa.list_(pa.list_(pa.int64())))],
+            names=["cls", "parts"],
         )
 
-    path = work_path(spark, "ngram-fragments")
-    again = documents.join(wanted, F.col("_key").eqNullSafe(F.col("_wanted")), "left_semi")
-    again.select(fragments("_text").alias("f")).select("f.cls", F.posexplode("f.parts").alias("part", "grams")).write.parquet(path)
-    parts = spark.read.parquet(path).dropDuplicates(["cls", "part"])
-    ends = pairs.select(F.col("a.cls").alias("a"), F.col("b.cls").alias("b"))
-    left = parts.select(F.col("cls").alias("a"), "part", F.col("grams").alias("of_a"))
-    right = parts.select(F.col("cls").alias("b"), "part", F.col("grams").alias("of_b"))
-    partial = ends.join(left, "a").join(right, ["b", "part"]).select(
-        "a", "b", F.size("of_a").alias("na"), F.size("of_b").alias("nb"), F.size(F.array_intersect("of_a", "of_b")).alias("both")
+    fragments = fragments.asNondeterministic()  # else Spark runs it again for each filter on its result
+    few = F.broadcast(wanted) if wanted.count() <= BROADCAST_KEYS else wanted
+    again = documents.join(few, F.col("_key").eqNullSafe(F.col("_wanted"))).select("id", "_cls", fragments("_text").alias("f"))
+    cut = tables.write(again.where("f.cls = _cls").select("id", F.posexplode("f.parts").alias("part", "grams")), "ngram-fragments")
+    left = cut.select(F.col("id").alias("a"), "part", F.col("grams").alias("left"))
+    right = cut.select(F.col("id").alias("b"), "part", F.col("grams").alias("right"))
+    partial = pairs.join(left, "a").join(right, ["b", "part"]).select(
+        "a", "b", "na", "nb", "part", F.size("left").alias("of_a"), F.size("right").alias("of_b"), F.size(F.array_intersect("left", "right")).alias("both")
     )
-    summed = partial.groupBy("a", "b").agg(F.sum("na").alias("na"), F.sum("nb").alias("nb"), F.sum("both").alias("both"))
-    either = F.col("na") + F.col("nb") - F.col("both")
-    return summed.where(1000 * F.col("both") >= round(1000 * threshold) * either).select("a", "b").checkpoint()
+    # Repeated rows of a document give the same part again.
+    counted = ["of_a", "of_b", "both"]
+    once = partial.dropDuplicates(["a", "b", "part"])
+    summed = tables.write(once.groupBy("a", "b", "na", "nb").agg(*[F.sum(c).alias(c) for c in counted]), "ngram-overlaps")
+    tables.delete(cut, wanted)
+    return summed
 
 
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
