@@ -154,7 +154,8 @@ def score(documents: DataFrame, model: LanguageModel, text: str = "text") -> Dat
 
     ``score`` is the model's log10 probability of the text, its end included; words never seen in
     training share one probability. ``base_score`` is that of single words with one added to each
-    count. A null text counts as empty: one token, its end. Other columns and repeated rows stay.
+    count. A null text counts as empty: one token, its end. Other columns and repeated rows stay;
+    columns of these names are replaced.
     """
     spark = documents.sparkSession
     n, v = model.tokens, model.distinct
@@ -190,8 +191,11 @@ def score(documents: DataFrame, model: LanguageModel, text: str = "text") -> Dat
             names=["tokens", "known", "base", "rare"],
         )
 
+    added = ["n_tokens", "n_known", "base_score", "score"]
+    others = F.struct(*[F.col(c) for c in documents.columns if c not in added])
     path = work_path(spark, "walked-documents")
-    documents.withColumn("_walk", walk(F.col(text))).withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    packed = documents.select(others.alias("document"), F.col(text).alias("text"), F.monotonically_increasing_id().alias("_row"))
+    packed.withColumn("_walk", walk("text")).write.parquet(path)
     walked = spark.read.parquet(path)
     rare = walked.select("_row", F.explode("_walk.rare").alias("word")).groupBy("_row", "word").agg(F.count(F.lit(1)).alias("times"))
     count = F.coalesce("n", F.lit(0))
@@ -205,7 +209,8 @@ def score(documents: DataFrame, model: LanguageModel, text: str = "text") -> Dat
         "base_score": F.col("_walk.base") + F.coalesce("_base", F.lit(0.0)),
         "score": F.col("_score"),
     }
-    return walked.join(joined, "_row", "left").join(_gram_scores(walked, model, text), "_row").withColumns(scores).drop("_walk", "_row", "_known", "_base", "_score")
+    scored = walked.join(joined, "_row", "left").join(_gram_scores(walked, model, "text"), "_row")
+    return scored.select("document.*", *[value.alias(name) for name, value in scores.items()])
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:

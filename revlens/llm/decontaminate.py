@@ -101,7 +101,7 @@ def find_leaks(
     # Slot values of matched windows: in one place, every value of the item must always meet the same value.
     values = F.transform(template_words(F.col("_text"), NAMES[1], values=True), lambda w: F.regexp_replace(w, SLOT, ""))
     sides = _bounded(found).join(docs, "_key").select(*found.columns, values.alias("doc_values"))
-    sides = sides.join(F.broadcast(items.select("_item", "way", "words", values.alias("item_values"))), ["_item", "way"])
+    sides = sides.join(items.select("_item", "way", "words", values.alias("item_values")), ["_item", "way"])
 
     def judged(place: Column) -> Column:
         covered = F.array_distinct(F.flatten(F.transform(place["spots"], lambda s: F.sequence(s, s + F.col("width") - 1))))
@@ -128,7 +128,7 @@ def find_leaks(
 def remove_leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents that contain no benchmark item; columns unchanged, rows without a key kept."""
     leaks = find_leaks(documents, benchmark, key, text).select(F.col(key).alias("_leaked")).distinct()
-    return documents.join(_bounded(leaks.checkpoint()), F.col(key) == F.col("_leaked"), "left_anti")
+    return documents.alias("d").join(leaks.checkpoint().alias("leaks"), F.col(f"d.`{key}`") == F.col("leaks._leaked"), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

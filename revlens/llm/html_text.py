@@ -2,13 +2,15 @@
 
 Every paragraph earns points for its length and commas. Its parent receives them in full, the
 grandparent by half, and a container loses the share of its text that is links. The best container
-is kept with the siblings that score well or hold text of their own with few links; menus, adverts, notices, forms, comments and other parts
-that are never the article are left out wherever they stand.
+is kept with the siblings that score well or hold text of their own with few links. Menus, adverts,
+notices, forms, comments, lists of links and other parts that are never the article are left out
+wherever they stand.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -39,17 +41,35 @@ ENDED_BY = {
 SCOPES = frozenset("ul ol dl table article section main div body html".split())
 #: All that can stand in a head; anything else ends it, with or without an end tag.
 HEAD_PARTS = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
-#: Words in a class or id that mark parts outside the article.
+#: A class or id made of such words only, with at least one of the first kind, marks a part outside the article.
 OUTSIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead|menu|modal"
-    r"|nav|navbar|navigation|newsletter|notice|popup|promo|related|respond|share|sharing|sidebar|social|sponsor\w*"
-    r"|subscribe|toolbar|widget)(?:$|[\s_-])",
+    r"ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead|menu|modal|nav|navbar|navigation"
+    r"|newsletter|notice|popup|promo|related|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widgets?",
+    re.I,
+)
+PLACE = re.compile(
+    r"|\d+|area|articles?|bar|blocks?|bottom|box|buttons?|container|form|header|icons?|inner|items?|left|links?|list|main|outer"
+    r"|page|posts?|readers?|right|section|signup|site|slot|stories|top|unit|users?|wrap|wrapper",
     re.I,
 )
 SIBLING_SHARE = 0.2
 TEXT_BLOCKS = frozenset("p pre blockquote h1 h2 h3 h4 h5 h6".split())
 LINK_SHARE = 0.25  # of the text of a long sibling; one under LONG characters may have no links
 LONG = 80
+LINK_LISTS = frozenset("div section ul ol table".split())
+LIST_SHARE = 0.75  # of the text of a block with several links: more is a list of links, not text
+
+
+def marks_outside(names: str) -> bool:
+    """Whether one of the class names or ids says that a part does not belong to the article.
+
+    ``comment-list`` does, but ``social-policy`` may well be about its text.
+    """
+    for name in names.split():
+        words = re.split("[_-]", name)
+        if any(OUTSIDE.fullmatch(w) for w in words) and all(OUTSIDE.fullmatch(w) or PLACE.fullmatch(w) for w in words):
+            return True
+    return False
 
 
 class PageTree(HTMLParser):
@@ -59,8 +79,9 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.last = ["html"], [-1], [0]  # last: highest element inside
         self.skipped, self.points = [False], [0.0]
-        self.chars, self.linked = [0], [0]
+        self.chars, self.linked, self.links = [0], [0], [0]
         self.open = [0]
+        self.is_open = Counter(["html"])  # so that no end tag searches for an element that isn't there
         self.pieces: list[tuple[int, str]] = []
         self.run: list[str] = []  # text of the paragraph being read
 
@@ -72,15 +93,16 @@ class PageTree(HTMLParser):
         if tag in VOID:
             return
         top = self.open[-1]
-        if tag in ("html", "body") and tag in (self.tags[i] for i in self.open):
+        if tag in ("html", "body") and self.is_open[tag]:
             return
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         outside = (
             tag in SKIPPED
-            or (tag == "header" and not any(self.tags[i] in ("article", "main") for i in self.open))
-            or (bool(names) and tag not in ("html", "body", "article", "main") and bool(OUTSIDE.search(names)))
+            or (tag == "header" and not self.is_open["article"] and not self.is_open["main"])
+            or (tag not in INLINE and tag not in ("html", "body", "article", "main") and marks_outside(names))
         )
         self.open.append(len(self.tags))
+        self.is_open[tag] += 1
         self.tags.append(tag)
         self.parents.append(top)
         self.last.append(0)
@@ -88,10 +110,13 @@ class PageTree(HTMLParser):
         self.points.append(0.0)
         self.chars.append(0)
         self.linked.append(0)
+        self.links.append(int(tag == "a"))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self._end_paragraph()
+        if not self.is_open[tag]:
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             name = self.tags[self.open[depth]]
             if name == tag:
@@ -114,19 +139,22 @@ class PageTree(HTMLParser):
     def _close(self, depth: int) -> None:
         for i in self.open[depth:]:
             self.last[i] = len(self.tags) - 1
+            self.is_open[self.tags[i]] -= 1
         del self.open[depth:]
 
     def _leave_head(self, tag: str) -> None:
         """Close an open head before ``tag`` (or text) that cannot stand in it."""
         if self.tags[self.open[-1]] == "head" and tag not in HEAD_PARTS:
             self._close(len(self.open) - 1)
-        elif tag == "body":
+        elif tag == "body" and self.is_open["head"]:
             for depth in range(1, len(self.open)):
                 if self.tags[self.open[depth]] == "head":
                     self._close(depth)
                     return
 
     def _close_implied(self, tag: str) -> None:
+        if not any(self.is_open[name] for name in ("p", *ENDED_BY)):
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             name = self.tags[self.open[depth]]
             if (name == "p" and tag != "br") or tag in ENDED_BY.get(name, ()):
@@ -159,10 +187,11 @@ class PageTree(HTMLParser):
         self.close()
         self._end_paragraph()
         self._close(0)
-        chars, linked = self.chars[:], self.linked[:]
+        chars, linked, links = self.chars[:], self.linked[:], self.links[:]
         for i in range(len(self.tags) - 1, 0, -1):  # children come after their parents
             chars[self.parents[i]] += chars[i]
             linked[self.parents[i]] += linked[i]
+            links[self.parents[i]] += links[i]
         scores = [p * (1 - l / c) if c else 0.0 for p, l, c in zip(self.points, linked, chars)]
         best = max(range(len(scores)), key=lambda i: (scores[i], -i))
         up = best
@@ -186,7 +215,16 @@ class PageTree(HTMLParser):
             for i in range(len(scores))
             if i == best or (best and self.parents[i] == self.parents[best] and belongs(i))
         ]
-        inside = (text for node, text in self.pieces if any(a <= node <= b for a, b in kept))
+        tops = {i for i, _ in kept}
+        lists = [
+            i for i in range(len(scores))
+            if i not in tops and self.tags[i] in LINK_LISTS and links[i] > 1 and linked[i] >= LIST_SHARE * chars[i]
+        ]
+        dropped = bytearray(len(scores))
+        for i in lists:
+            if not dropped[i]:
+                dropped[i : self.last[i] + 1] = b"\1" * (self.last[i] + 1 - i)
+        inside = (text for node, text in self.pieces if not dropped[node] and any(a <= node <= b for a, b in kept))
         return " ".join("".join(inside).split())
 
 

@@ -133,9 +133,10 @@ def mask_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
     Spans that overlap are replaced together by the kind of the first. Columns stay as they are;
     a null text stays null.
     """
-    found = find_personal_data(documents.withColumn("_text", F.col(text)), "_text")
+    # The caller's columns are packed, so that no column of theirs is taken for the spans.
+    found = find_personal_data(documents.select(F.struct(*documents.columns).alias("document"), F.col(text).alias("body")), "body")
     ordered = F.sort_array(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
-    body = F.col("_text")
+    body = F.col("body")
     # parts: finished pieces; at: code points of the text already passed
     masked = F.aggregate(
         ordered,
@@ -152,7 +153,8 @@ def mask_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
         ).otherwise(F.struct(acc["parts"].alias("parts"), F.greatest(acc["at"], s["end"]).alias("at"))),
         lambda acc: F.concat(F.array_join(acc["parts"], ""), F.substr(body, acc["at"] + 1)),
     )
-    return found.withColumn(text, F.when(F.size("spans") > 0, masked).otherwise(body)).select(*documents.columns)
+    clean = F.when(F.size("spans") > 0, masked).otherwise(body)
+    return found.select(*[clean.alias(c) if c == text else F.col("document").getField(c).alias(c) for c in documents.columns])
 
 
 def personal_data_report(spark: SparkSession, root: str) -> DataFrame:

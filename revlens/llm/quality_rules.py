@@ -120,7 +120,8 @@ def order_rules(documents: DataFrame, text: str = "text", rules: Sequence[Rule]
     Rejection is conditional: each next rule is judged on the sample rows that the rules before
     it let through. The sample steers the order only; no verdict depends on it.
     """
-    sample = documents.select(F.coalesce(text, F.lit("")).alias("text")).limit(sample_rows)
+    rows = documents.select(F.coalesce(text, F.lit("")).alias("text")).take(sample_rows)
+    sample = documents.sparkSession.createDataFrame(rows, "text string")
     sample = sample.withColumn("words", words_of(F.col("text"))).persist()
     try:
         if sample.isEmpty():

@@ -16,22 +16,21 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from revlens.llm.word_arrays import mix, text_bytes
-from revlens.session import work_path
+from revlens.session import WorkTables
 from revlens.sources.tables import read_table
 
 SLICE = 1 << 20  # window starts worked on at once
 GRAMS = (0.625, 0.96, 1.0)  # length of the grams of each round, as a share of the window
-BROADCAST_RUNS = 500_000  # up to so many runs are sent to every executor; more are joined by shuffle
-CUT = StructType([StructField("kept", BinaryType()), StructField("n_removed", LongType()), StructField("n_spans", LongType())])
+BROADCAST_BYTES = 1 << 26  # tables up to this size are sent to every executor; larger ones are joined by shuffle
 
 _BYTE = np.random.default_rng(161803).integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
@@ -137,19 +136,16 @@ def _list_runs(pieces: DataFrame, length: int, gram: int) -> DataFrame:
     )
 
 
-def _stored(rows: DataFrame, name: str) -> DataFrame:
-    path = work_path(rows.sparkSession, name)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
+def _sent_if_small(rows: DataFrame, listed: str | None = None) -> DataFrame:
+    """``rows``, marked for broadcast if they and the items of their list ``listed`` are small enough."""
+    items = F.sum(F.size(listed)) if listed else F.lit(0)
+    n, more = rows.agg(F.count(F.lit(1)), items).first()
+    return F.broadcast(rows) if 32 * n + 16 * (more or 0) <= BROADCAST_BYTES else rows
 
 
-def _sent_if_small(rows: DataFrame) -> DataFrame:
-    return F.broadcast(rows) if rows.count() <= BROADCAST_RUNS else rows
-
-
-def _cut_out(pieces: DataFrame, runs: DataFrame, length: int) -> DataFrame:
+def _cut_out(pieces: DataFrame, runs: DataFrame, length: int, tables: WorkTables) -> DataFrame:
     """The bytes of ``runs`` as pieces of their own, one for each place of a distinct text."""
-    wanted = _stored(runs.groupBy("number", "base").agg(F.collect_list(F.struct("start", "size")).alias("runs")), "wanted")
+    wanted = tables.write(runs.groupBy("number", "base").agg(F.collect_list(F.struct("start", "size")).alias("runs")), "wanted")
 
     def cut(batches):
         for batch in batches:
@@ -163,37 +159,59 @@ def _cut_out(pieces: DataFrame, runs: DataFrame, length: int) -> DataFrame:
                     {"number": pa.array([number] * len(starts), pa.int64()), "base": pa.array(starts, pa.int64()), "text": pa.array(texts, pa.binary())}
                 )
 
-    found = pieces.join(_sent_if_small(wanted), ["number", "base"]).select("number", "base", "text", "runs")
+    found = pieces.join(_sent_if_small(wanted, "runs"), ["number", "base"]).select("number", "base", "text", "runs")
     return found.mapInArrow(cut, "number long, base long, text binary").dropDuplicates(["number", "base"])
 
 
 def find_repeats(texts: DataFrame, length: int) -> DataFrame:
-    """``number`` and ``runs`` (``start``, ``size``) of windows found more than once.
+    """``number`` and ``runs`` (``begin``, ``end``, apart from each other) of the bytes in repeated windows.
 
     ``texts`` has ``number``, the same for equal texts only, and ``text``. Texts without a repeated
-    window have no row; runs may overlap.
+    window have no row.
     """
+    tables = WorkTables(texts.sparkSession)
     pieces = texts.where(F.octet_length("text") >= length).withColumn("base", F.lit(0).cast("long"))
-    repeated = []
+    repeated, cut = [], None
     for share in GRAMS:
-        runs = _stored(_list_runs(pieces, length, round(length * share)), "runs")
+        runs = tables.write(_list_runs(pieces, length, round(length * share)), "runs")
         anchors = runs.groupBy("anchor").agg(
             F.count(F.lit(1)).alias("n"), ((F.min("run") != F.max("run")) | F.max("loops")).alias("open")
         )
-        anchors = _stored(anchors.where("n > 1 OR open").select("anchor", "open"), "anchors")
-        shared = _stored(runs.drop("loops").join(_sent_if_small(anchors), "anchor"), "shared")
+        anchors = tables.write(anchors.where("n > 1 OR open").select("anchor", "open"), "anchors")
+        shared = tables.write(runs.drop("loops").join(_sent_if_small(anchors), "anchor"), "shared")
+        tables.delete(runs, anchors)
         kinds = shared.groupBy("anchor", "run").agg(
             F.count(F.lit(1)).alias("n"), F.min(F.struct("number", "base", "start", "size")).alias("first"), F.max("open").alias("open")
         )
-        kinds = _stored(kinds, "kinds")
+        kinds = tables.write(kinds, "kinds")
         twice = kinds.where("n > 1").select("anchor", "run")
-        repeated.append(shared.join(_sent_if_small(twice), ["anchor", "run"]).select("number", "start", "size"))
+        repeated.append(tables.write(shared.join(_sent_if_small(twice), ["anchor", "run"]).select("number", "start", "size"), "repeated"))
+        tables.delete(shared)
         if share < 1:
-            pieces = _stored(_cut_out(pieces, kinds.where("open").select("first.*"), length), "pieces")
-    found = repeated[0]
-    for more in repeated[1:]:
-        found = found.union(more)
-    return found.groupBy("number").agg(F.collect_set(F.struct("start", "size")).alias("runs"))
+            pieces = tables.write(_cut_out(pieces, kinds.where("open").select("first.*"), length, tables), "pieces")
+        if cut is not None:
+            tables.delete(cut)
+        cut = pieces
+        tables.delete(kinds)
+
+    @F.arrow_udf(ArrayType(StructType([StructField("begin", LongType()), StructField("end", LongType())])))
+    def joined(lists: pa.Array) -> pa.Array:
+        return pa.array([_apart(found.values, length) for found in lists], pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64())])))
+
+    found = reduce(DataFrame.union, repeated).groupBy("number").agg(F.collect_set(F.struct("start", "size")).alias("runs"))
+    merged = tables.write(found.select("number", joined("runs").alias("runs")), "repeats")
+    tables.delete(*repeated)
+    return merged
+
+
+def _apart(runs: pa.StructArray, length: int) -> list[dict]:
+    """The bytes that runs of windows cover, as stretches apart from each other."""
+    starts = runs.field("start").to_numpy()
+    order = np.argsort(starts)
+    begins = starts[order]
+    ends = np.maximum.accumulate(begins + runs.field("size").to_numpy()[order] + length - 1)
+    gaps = np.flatnonzero(begins[1:] > ends[:-1])
+    return [{"begin": b, "end": e} for b, e in zip(begins[np.append(0, gaps + 1)].tolist(), ends[np.append(gaps, len(ends) - 1)].tolist())]
 
 
 def remove_repeats(documents: DataFrame, text: str = "text", length: int = 400) -> DataFrame:
@@ -203,39 +221,34 @@ def remove_repeats(documents: DataFrame, text: str = "text", length: int = 400)
     removed, from every place where it stands. ``n_spans`` counts the removed runs. Null texts count
     as empty, repeated rows as repeated texts. Other columns stay; columns of these names are replaced.
     """
+    added = ["n_bytes", "n_removed", "n_spans", "kept"]
     body = F.coalesce(F.col(text), F.lit(""))
-    numbered = documents.withColumn("_number", F.xxhash64(body))
-    repeats = _stored(find_repeats(numbered.select(F.col("_number").alias("number"), body.alias("text")), length), "repeats")
-    total = repeats.agg(F.sum(F.size("runs"))).first()[0] or 0
-    repeats = repeats.select(F.col("number").alias("_number"), F.col("runs").alias("_runs"))
+    others = F.struct(*[F.col(c) for c in documents.columns if c not in added])
+    numbered = documents.select(others.alias("document"), body.alias("text"), F.xxhash64(body).alias("number"))
+    repeats = find_repeats(numbered.select("number", "text"), length)
 
-    @F.arrow_udf(CUT)
+    @F.arrow_udf(BinaryType())
     def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
         out = []
         for data, found in zip(texts, runs):
-            if not found.is_valid:
+            if found.is_valid:
+                begins, ends = (found.values.field(f).to_pylist() for f in ("begin", "end"))
+                whole = memoryview(data.as_buffer())
+                out.append(b"".join(whole[a:b] for a, b in zip([0, *ends], [*begins, len(whole)])))
+            else:
                 out.append(None)
-                continue
-            data, starts = data.as_buffer(), found.values.field("start").to_numpy()
-            order = np.argsort(starts)
-            begins = starts[order]
-            ends = np.maximum.accumulate(begins + found.values.field("size").to_numpy()[order] + length - 1)
-            apart = np.flatnonzero(begins[1:] > ends[:-1])
-            begins, ends = begins[np.append(0, apart + 1)], ends[np.append(apart, len(ends) - 1)]
-            whole = memoryview(data)
-            kept = b"".join(whole[a:b] for a, b in zip([0, *ends.tolist()], [*begins.tolist(), len(whole)]))
-            out.append({"kept": kept, "n_removed": int((ends - begins).sum()), "n_spans": len(begins)})
-        return pa.array(out, pa.struct([("kept", pa.binary()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]))
-
-    marked = numbered.join(F.broadcast(repeats) if total <= BROADCAST_RUNS else repeats, "_number", "left")
-    marked = marked.withColumn("_cut", cut(F.when(F.col("_runs").isNotNull(), body), "_runs"))
-    columns = {
-        "n_bytes": F.octet_length(body).cast("long"),
-        "n_removed": F.coalesce("_cut.n_removed", F.lit(0).cast("long")),
-        "n_spans": F.coalesce("_cut.n_spans", F.lit(0).cast("long")),
-        "kept": F.coalesce("_cut.kept", F.encode(body, "UTF-8")),
-    }
-    return marked.withColumns(columns).drop("_number", "_runs", "_cut")
+        return pa.array(out, pa.binary())
+
+    marked = numbered.join(_sent_if_small(repeats, "runs"), "number", "left")
+    hit = F.col("runs").isNotNull()
+    removed = F.aggregate("runs", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["begin"])
+    return marked.withColumn("cut", cut(F.when(hit, F.col("text")), "runs")).select(
+        "document.*",
+        F.octet_length("text").cast("long").alias("n_bytes"),
+        F.when(hit, removed).otherwise(0).alias("n_removed"),
+        F.when(hit, F.size("runs")).otherwise(0).cast("long").alias("n_spans"),
+        F.coalesce("cut", F.encode("text", "UTF-8")).alias("kept"),
+    )
 
 
 def repeated_passage_report(spark: SparkSession, root: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -60,6 +61,25 @@ def test_headlines_leads_and_short_sections_beside_the_body_are_kept():
     assert html_text.main_text(page) == f"{text} Short end."
 
 
+def test_article_text_with_telling_class_names_stays_and_link_lists_go():
+    text = "A long sentence, with commas, about the policy of the town."
+    assert html_text.main_text(f'<article><p>{text}</p><div class="social-policy"><p>{text}</p></div></article>') == f"{text} {text}"
+    assert html_text.main_text(f'<article><p>The <span class="notice">key</span> point. {text}</p></article>') == f"The key point. {text}"
+    more = '<div class="more-stories"><h3>More</h3><ul><li><a href=a>One other story</a><li><a href=b>Another story</a></ul></div>'
+    assert html_text.main_text(f"<main><p>{text}</p>{more}<p>See <a href=c>this</a>.</p></main>") == f"{text} See this."
+    assert html_text.main_text(f'<main><p>{text}</p><div class="comment-list"><p>{text}</p></div></main>') == text
+
+
+def test_stray_end_tags_take_linear_time():
+    def seconds(n):
+        began = time.process_time()
+        html_text.main_text("<p>" + "<b>x" * n + "</i>" * n)
+        return time.process_time() - began
+
+    seconds(100)
+    assert seconds(16000) < 12 * seconds(4000)  # 16 times as long if it grew with the square
+
+
 def test_page_texts(spark):
     for page, text in PAGES.items():
         assert html_text.main_text(page) == text
