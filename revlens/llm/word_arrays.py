@@ -9,7 +9,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-PIECE = 1 << 22  # bytes worked on at once
+PIECE = 1 << 20  # bytes worked on at once
 
 _WHITE = np.zeros(256, bool)
 _WHITE[[0x20, *range(0x9, 0xE)]] = True
