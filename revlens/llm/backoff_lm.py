@@ -1,12 +1,14 @@
-"""Language-model scores from a backoff model over word n-grams.
+"""Language-model scores from a weighted backoff automaton over word n-grams.
 
-Training counts every run of three words, and from these every pair and every word. The chance of a
-word after two others is its discounted share of what followed them; the discount is handed to the
-chance after one word, and from there to that of the word alone. Three words never seen together
-fall back, at the weight of that discount, to the last two, and then to the single word.
+Training turns every run of three words into the automaton: a state for each two words seen in a
+row, an arc for each word that followed them, and a failure arc to the state of the last word
+alone, which fails to single words in turn. An arc weighs the discounted share of its word plus
+what the discounts leave to the shorter state; a failure arc weighs just what they leave. Weights
+are log10 probabilities, so a text's score is the sum along its one path, from left to right.
 
-All counts stay in tables and are joined with the n-grams of the documents, so the model grows with
-the corpus. Only frequent words are also looked up in memory, for the scores of single words.
+The automaton grows with the corpus and is never in one place. Texts are cut into blocks. Each block
+asks for the states and arcs on its own path, spread over many tasks by state, and is then walked
+with what it got back. Runs of words travel as packed arrays, each state once with all its arcs.
 """
 
 from __future__ import annotations
@@ -16,208 +18,331 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from revlens.llm.word_arrays import word_hashes
-from revlens.session import ensure_checkpoint_dir, work_path
+from revlens.llm.word_arrays import mix, word_hashes
+from revlens.session import WorkTables
 from revlens.sources.tables import read_table
 
-END = 0x5EED  # stands for the end of a text among the word hashes
-BEGIN = 0xB0D  # stands for the two words before a text
-LOCAL_SHARE = 1e-6  # words at least this frequent are looked up in memory: at most a million
+BEGIN, END, AFTER = -1, -2, -3  # stand for both words before a text, its end, and what follows that
 DISCOUNT = 0.5
-GRAM = ["earlier", "before", "word"]
-ROWS = 1 << 17  # n-grams handed to Spark at once
+BLOCK_BYTES = 8 << 20  # text walked at once, unless one text is longer
+RUNS_PER_TASK = 1 << 20  # runs of three words whose states one group holds
+SHORT_NAMES = 1 << 16  # the most frequent words travel as small numbers instead of hashes
+ADDED = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of all texts, an END after each, and where each text begins (plus the end)."""
-    words, at = word_hashes(texts)
-    words = np.insert(words.view(np.int64), at[1:], END)
-    return words, at + np.arange(len(at))
+def _pack(*arrays: np.ndarray) -> bytes:
+    """64-bit integers as compressed bytes, those of equal weight side by side."""
+    values = np.concatenate(arrays).astype(np.int64)
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
-def _grams(texts: pa.Array, rows: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
-    """Every word of the texts with the two before it, and the number of its text if ``rows`` has them."""
-    words, at = _tokens(texts)
-    before = np.append(BEGIN, words)[:-1]
-    before[at[:-1]] = BEGIN
-    earlier = np.append(BEGIN, before)[:-1]
-    earlier[at[:-1]] = BEGIN
-    columns = dict(zip(GRAM, (earlier, before, words)))
-    if rows is not None:
-        columns["_row"] = np.repeat(rows, np.diff(at))
-    for i in range(0, len(words), ROWS):
-        yield pa.record_batch({name: pa.array(values[i : i + ROWS], pa.int64()) for name, values in columns.items()})
+def _unpack(data: bytes) -> np.ndarray:
+    n = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], 8 * n, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, n).T).view(np.int64).ravel()
 
 
-def _numbers(words: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Place of each word in the sorted array ``known``, -1 where it is absent."""
-    if not len(known):
-        return np.full(len(words), -1)
-    place = np.minimum(np.searchsorted(known, words), len(known) - 1)
-    return np.where(known[place] == words, place, -1)
+def _blocks(size: int):
+    """Cut rows into blocks of whole texts: their rows, distinct words (frequent first) and texts as numbers of these."""
 
-
-@dataclass
-class LanguageModel:
-    """Tables of all training words and n-grams, and the frequent words that every executor gets."""
-
-    counts: DataFrame  # word (hash), n
-    tokens: int
-    distinct: int
-    cut: float  # taken off every count, for words never seen
-    local_words: np.ndarray
-    local_counts: np.ndarray
-    triples: DataFrame  # earlier, before, word, chance
-    pairs: DataFrame  # before, word, chance
-    after_pair: DataFrame  # earlier, before, total, back: what followed, and the weight of falling back
-    after_word: DataFrame  # before, total, back
-
-
-def _followed(grams: DataFrame, history: list[str]) -> DataFrame:
-    """How often each history was followed by a word, and the share that its discounts add up to."""
-    total = F.sum("n")
-    return grams.groupBy(*history).agg(total.alias("total"), (DISCOUNT * F.count(F.lit(1)) / total).alias("back"))
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(1)
+            sizes = np.asarray(pc.fill_null(pc.binary_length(texts), 0))
+            cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // size)) + 1
+            for begin, end in zip([0, *cuts], [*cuts, len(texts)]):
+                if begin == end:
+                    continue
+                part = batch.slice(begin, end - begin)
+                hashes, at = word_hashes(part.column(1))
+                hashes = np.insert(hashes.view(np.int64), at[1:], END)
+                words, numbers, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+                order = np.argsort(-counts, kind="stable")
+                place = np.empty_like(order)
+                place[order] = np.arange(len(order))
+                learn = np.asarray(part.column(2).fill_null(False)).astype(bool)
+                lengths = np.diff(at) + 1
+                learned = np.bincount(numbers[np.repeat(learn, lengths)], minlength=len(words))
+                yield pa.record_batch(
+                    {
+                        "documents": pa.ListArray.from_arrays(pa.array([0, len(part)], pa.int32()), part.column(0)),
+                        "words": pa.array([words[order]], pa.list_(pa.int64())),
+                        "learned": pa.array([learned[order]], pa.list_(pa.int64())),
+                        "n": pa.array([len(hashes)], pa.int64()),
+                        "path": pa.array([_pack(lengths, learn, place[numbers])], pa.binary()),
+                    }
+                )
+
+    return cut
 
 
-def train(documents: DataFrame, text: str = "text") -> LanguageModel:
-    """Count all words and n-grams of ``documents``. Null texts count as empty."""
-    spark = documents.sparkSession
-    ensure_checkpoint_dir(spark)
+@dataclass
+class Path:
+    """The steps of all texts of a block, and the distinct states and arcs they pass.
 
-    def stored(table: DataFrame, name: str) -> DataFrame:
-        path = work_path(spark, name)
-        table.write.parquet(path)
-        return spark.read.parquet(path)
+    A step reads one word in the state of the two before it. One more step follows the end of each
+    text, so that the last two words have a state as well.
+    """
 
-    def read_grams(batches):
+    words: np.ndarray
+    lengths: np.ndarray  # steps of each text, the one after its end left out
+    step_word: np.ndarray  # number of the word read
+    step_state: np.ndarray
+    step_arc: np.ndarray
+    inner: np.ndarray  # steps up to the end of their text
+    state_words: tuple[np.ndarray, np.ndarray]
+    arc_state: np.ndarray
+    arc_word: np.ndarray
+    arc_learned: np.ndarray  # times that training texts of this block take the arc
+    group: np.ndarray  # group of tasks that holds each state
+
+    def by_group(self) -> tuple[np.ndarray, np.ndarray]:
+        """States and arcs in the order in which groups hold them."""
+        return np.argsort(self.group, kind="stable"), np.argsort(self.group[self.arc_state], kind="stable")
+
+
+def _path(words: np.ndarray, path: bytes, documents: int, groups: int) -> Path:
+    words = np.append(words, [BEGIN, AFTER])
+    n = len(words)
+    values = _unpack(path)
+    lengths, learn, numbers = values[:documents], values[documents : 2 * documents], values[2 * documents :]
+    ends = np.cumsum(lengths)
+    begins = ends - lengths
+    read = np.insert(numbers, ends, n - 1)
+    opens = begins + np.arange(documents)
+    before = np.append(n - 2, read)[:-1]
+    before[opens] = n - 2
+    earlier = np.append(n - 2, before)[:-1]
+    earlier[opens] = n - 2
+    inner = np.ones(len(read), bool)
+    inner[ends + np.arange(documents)] = False
+    states, step_state = np.unique(earlier * n + before, return_inverse=True)
+    arcs, step_arc = np.unique(step_state * n + read, return_inverse=True)
+    learned = np.bincount(step_arc, np.repeat(learn, lengths + 1), len(arcs)).astype(np.int64)
+    first, second = states // n, states % n
+    hashes = mix(words.view(np.uint64))
+    group = (mix(hashes[first] * np.uint64(3) + hashes[second]) % np.uint64(groups)).astype(np.int64)
+    return Path(words, lengths, read, step_state, step_arc, inner, (first, second), arcs // n, arcs % n, learned, group)
+
+
+def _requests(groups: int, names: np.ndarray):
+    """For each block and group: the states the block passes, their arcs and how often training takes them."""
+    order = np.argsort(names)
+    known = names[order]
+
+    def short(words: np.ndarray) -> np.ndarray:
+        if not len(known):
+            return words
+        place = np.minimum(np.searchsorted(known, words), len(known) - 1)
+        return np.where(known[place] == words, order[place], words)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _grams(batch.column(0))
-
-    found = documents.select(text).mapInArrow(read_grams, "earlier long, before long, word long")
-    threes = stored(found.groupBy(*GRAM).agg(F.count(F.lit(1)).alias("n")), "triple-counts")
-    twos = stored(threes.groupBy("before", "word").agg(F.sum("n").alias("n")), "pair-counts")
-    counts = stored(twos.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    total = counts.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v"), F.count_if(F.col("n") == 1).alias("once")).first()
-    tokens, distinct = total["n"] or 0, total["v"]
-    cut = min(total["once"] / distinct, 0.75) if distinct else 0.0
-    local = counts.where(F.col("n") >= max(LOCAL_SHARE * tokens, 1)).toArrow().sort_by("word")
-
-    chance = (F.col("n") - DISCOUNT) / F.col("total") + F.col("back") * F.col("lower")
-    after_word = stored(_followed(twos, ["before"]), "after-word")
-    single = counts.select("word", ((F.col("n") - cut) / max(tokens, 1)).alias("lower"))
-    pairs = stored(twos.join(after_word, "before").join(single, "word").select("before", "word", chance.alias("chance")), "pairs")
-    after_pair = stored(_followed(threes, ["earlier", "before"]), "after-pair")
-    lower = pairs.withColumnRenamed("chance", "lower")
-    triples = threes.join(after_pair, ["earlier", "before"]).join(lower, ["before", "word"]).select(*GRAM, chance.alias("chance"))
-    return LanguageModel(
-        counts, tokens, distinct, cut, local["word"].to_numpy(), local["n"].to_numpy(), triples, pairs, after_pair, after_word
-    )
+            for block, documents, words, path in zip(*(batch.column(i) for i in range(4))):
+                p = _path(np.asarray(words.values), path.as_py(), documents.as_py(), groups)
+                sent = short(p.words)
+                states, arcs = p.by_group()
+                fan = np.bincount(p.arc_state, minlength=len(p.group))
+                present = np.unique(p.group)
+                state_at = np.append(np.searchsorted(p.group[states], present), len(states))
+                arc_at = np.append(np.searchsorted(p.group[p.arc_state[arcs]], present), len(arcs))
+                rows = []
+                for i in range(len(present)):
+                    s, a = states[state_at[i] : state_at[i + 1]], arcs[arc_at[i] : arc_at[i + 1]]
+                    rows.append(_pack(sent[p.state_words[0][s]], sent[p.state_words[1][s]], fan[s], sent[p.arc_word[a]], p.arc_learned[a]))
+                yield pa.record_batch(
+                    {
+                        "block": pa.array([block.as_py()] * len(rows), pa.int64()),
+                        "part": pa.array(present, pa.int64()),
+                        "states": pa.array(np.diff(state_at), pa.int64()),
+                        "asked": pa.array(rows, pa.binary()),
+                    }
+                )
+
+    return ask
+
+
+def _answers(names: np.ndarray):
+    """Put the states of one group together and answer every block that asked.
+
+    The answer holds for each state how often training passed it and its number of arcs, and for
+    each arc how often training took it. One more row sums these up by word.
+    """
 
+    def long(words: np.ndarray) -> np.ndarray:
+        short = (words >= 0) & (words < len(names))
+        return np.where(short, names[np.where(short, words, 0)], words) if len(names) else words
+
+    def answer(asked: pa.Table) -> pa.Table:
+        sizes = asked["states"].to_numpy()
+        first, second, fan, after, learned = ([] for _ in range(5))
+        for n, data in zip(sizes, asked["asked"]):
+            values = _unpack(data.as_py())
+            arcs = (len(values) - 3 * n) // 2
+            for column, piece in zip((first, second, fan, after, learned), np.split(values, [n, 2 * n, 3 * n, 3 * n + arcs])):
+                column.append(piece)
+        arc_sizes = [len(x) for x in after]
+        states, arcs = sum(sizes), sum(arc_sizes)
+        words, number = np.unique(long(np.concatenate(first + second + after)), return_inverse=True)
+        pairs, state = np.unique(number[:states] * len(words) + number[states : 2 * states], return_inverse=True)
+        arc_state = np.repeat(state, np.concatenate(fan))
+        distinct, arc = np.unique(arc_state * len(words) + number[2 * states :], return_inverse=True)
+        taken = np.bincount(arc, np.concatenate(learned), len(distinct)).astype(np.int64)
+        passed = np.bincount(distinct // len(words), taken, len(pairs)).astype(np.int64)
+        kinds = np.bincount(distinct // len(words), taken > 0, len(pairs)).astype(np.int64)
+        state_at, arc_at = np.cumsum([0, *sizes]), np.cumsum([0, *arc_sizes])
+        given = []
+        for i in range(len(sizes)):
+            s = state[state_at[i] : state_at[i + 1]]
+            given.append(_pack(passed[s], kinds[s], taken[arc[arc_at[i] : arc_at[i + 1]]]))
+        read = words[pairs % len(words)] != BEGIN
+        times = np.bincount(pairs % len(words), passed * read, len(words)).astype(np.int64)
+        followers = np.bincount(pairs // len(words), (passed > 0) & read, len(words)).astype(np.int64)
+        some = (times > 0) | (followers > 0)
+        rows = len(given)
+        return pa.table(
+            {
+                "block": pa.array([*asked["block"].to_pylist(), None], pa.int64()),
+                "part": pa.array([asked["part"][0].as_py()] * (rows + 1), pa.int64()),
+                "given": pa.array([*given, None], pa.binary()),
+                "words": pa.array([None] * rows + [words[some]], pa.list_(pa.int64())),
+                "times": pa.array([None] * rows + [times[some]], pa.list_(pa.int64())),
+                "followers": pa.array([None] * rows + [followers[some]], pa.list_(pa.int64())),
+            }
+        )
 
-def _gram_scores(walked: DataFrame, model: LanguageModel, text: str) -> DataFrame:
-    """Log10 probability of each text (``_row``, ``_score``)."""
-    spark = walked.sparkSession
+    return answer
+
+
+def _walk(groups: int, tokens: int, distinct: int, once: int, texts: int):
+    """Score the texts of one block with the states, arcs and words that it was given."""
+    cut = min(once / distinct, 0.75) if distinct else 0.0
+    never = cut * distinct / max(tokens, 1) or 1.0  # all words never seen
+
+    def weights(taken, passed, kinds, lower):
+        """Log10 weight of reading a word in a state: its arc, or else the failure arc and what ``lower`` says."""
+        left = np.where(passed > 0, DISCOUNT * kinds / np.maximum(passed, 1), 1.0)
+        arc = np.maximum(taken - DISCOUNT, 0) / np.maximum(passed, 1) + left * 10**lower
+        return np.where(taken > 0, np.log10(arc), np.log10(left) + lower)
+
+    def walk(rows: pa.Table) -> pa.Table:
+        kind = rows["part"].to_numpy()
+        block = rows.slice(int(np.flatnonzero(kind == -2)[0]), 1)
+        documents = block["documents"].combine_chunks().flatten()
+        own = np.asarray(block["words"][0].values)
+        p = _path(own, block["data"][0].as_py(), len(documents), groups)
+        states, arcs = p.by_group()
+        passed, kinds, taken = np.zeros(len(states), np.int64), np.zeros(len(states), np.int64), np.zeros(len(arcs), np.int64)
+        state_at = arc_at = 0
+        for i in np.argsort(kind, kind="stable"):
+            if kind[i] < 0:
+                continue
+            values = _unpack(rows["data"][int(i)].as_py())
+            n = int(np.count_nonzero(p.group == kind[i]))
+            s, a = states[state_at : state_at + n], arcs[arc_at : arc_at + len(values) - 2 * n]
+            passed[s], kinds[s], taken[a] = values[:n], values[n : 2 * n], values[2 * n :]
+            state_at, arc_at = state_at + n, arc_at + len(a)
+        times, followers = np.zeros(len(p.words), np.int64), np.zeros(len(p.words), np.int64)
+        order = np.argsort(p.words)
+        for i in np.flatnonzero(kind == -1):
+            info = rows.slice(int(i), 1)
+            place = order[np.searchsorted(p.words, np.asarray(info["words"][0].values), sorter=order)]
+            times[place], followers[place] = (np.asarray(info[c][0].values) for c in ("times", "followers"))
+        times[-2] = texts  # the state before every text
+
+        word, inner = p.step_word[p.inner], np.flatnonzero(p.inner)
+        last = p.state_words[1][p.step_state[inner]]
+        single = np.log10(np.where(times[word] > 0, (times[word] - cut) / max(tokens, 1), never))
+        pair = weights(passed[p.step_state[inner + 1]], times[last], followers[last], single)
+        here = p.step_state[inner]
+        score = weights(taken[p.step_arc[inner]], passed[here], kinds[here], pair)
+        begins = np.cumsum(p.lengths) - p.lengths
+        return pa.table(
+            {
+                "document": documents,
+                "n_tokens": pa.array(p.lengths, pa.int64()),
+                "n_known": pa.array(np.add.reduceat((times[word] > 0).astype(np.int64), begins), pa.int64()),
+                "base_score": np.add.reduceat(np.log10((times[word] + 1) / (tokens + distinct + 1)), begins),
+                "score": np.add.reduceat(score, begins),
+            }
+        )
 
-    def read_grams(batches):
-        for batch in batches:
-            yield from _grams(batch.column(1), batch.column(0).to_numpy())
-
-    grams = walked.select("_row", text).mapInArrow(read_grams, "earlier long, before long, word long, _row long")
-    # One row per text for all n-grams that training saw, and one for each that it did not.
-    unseen = F.col("chance").isNull()
-    looked = grams.join(model.triples, GRAM, "left").groupBy("_row", *[F.when(unseen, F.col(c)).alias(c) for c in GRAM])
-    path = work_path(spark, "looked-up")
-    looked.agg(F.sum(F.log10("chance")).alias("_score"), F.count(F.lit(1)).alias("times")).write.parquet(path)
-    looked = spark.read.parquet(path)
-
-    n, cut = max(model.tokens, 1), model.cut
-    never = cut * model.distinct / n or 1.0  # all words never seen
-    single = F.coalesce((F.col("n") - cut) / n, F.lit(never))
-    lower = F.coalesce("chance", F.coalesce("back", F.lit(1.0)) * single)
-    missed = (
-        looked.where("word IS NOT NULL")
-        .join(model.after_pair.select("earlier", "before", F.col("back").alias("back_pair")), ["earlier", "before"], "left")
-        .join(model.pairs, ["before", "word"], "left")
-        .join(model.after_word.select("before", "back"), "before", "left")
-        .join(model.counts, "word", "left")
-        .select("_row", (F.col("times") * F.log10(F.coalesce("back_pair", F.lit(1.0)) * lower)).alias("_score"))
-    )
-    return looked.where("word IS NULL").select("_row", "_score").union(missed).groupBy("_row").agg(F.sum("_score").alias("_score"))
+    return walk
 
 
-def score(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add ``n_tokens``, ``n_known``, ``base_score`` and ``score`` to every row.
+def score(documents: DataFrame, learn: Column | str, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """Learn from the rows where ``learn`` holds and score every row.
 
-    ``score`` is the model's log10 probability of the text, its end included; words never seen in
-    training share one probability. ``base_score`` is that of single words with one added to each
-    count. A null text counts as empty: one token, its end. Other columns and repeated rows stay;
-    columns of these names are replaced.
+    Returns the columns ``keep`` (all by default) with ``n_tokens``, ``n_known``, ``train_tokens``,
+    ``base_score`` and ``score``. ``score`` is the automaton's log10 probability of the text, its end
+    included; words never seen in training share one probability. ``base_score`` is that of single
+    words with one added to each count. A null text counts as empty: one token, its end. A null
+    ``learn`` counts as false. Without any training row every score is 0. Repeated rows stay, and
+    columns of the added names are replaced.
     """
     spark = documents.sparkSession
-    n, v = model.tokens, model.distinct
-    shared = spark.sparkContext.broadcast((model.local_words, model.local_counts))
-
-    @F.arrow_udf(
-        StructType(
-            [
-                StructField("tokens", LongType()),
-                StructField("known", LongType()),
-                StructField("base", DoubleType()),
-                StructField("rare", ArrayType(LongType())),
-            ]
-        )
+    work = WorkTables(spark)
+    kept = [c for c in (documents.columns if keep is None else keep) if c not in ADDED]
+    learn = F.expr(learn) if isinstance(learn, str) else learn
+    # A field of our own makes the struct valid when no column is kept.
+    rows = F.struct(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("kept"), F.lit(0).alias("own"))
+    packed = documents.select(rows.alias("row"), F.col(text).cast("string").alias("text"), learn.alias("learn"))
+    row_type = packed.schema["row"].dataType.simpleString()
+    made = packed.mapInArrow(_blocks(BLOCK_BYTES), f"documents array<{row_type}>, words array<bigint>, learned array<bigint>, n bigint, path binary")
+    blocks = work.write(made.withColumn("block", F.monotonically_increasing_id()), "text-blocks")
+
+    steps = blocks.agg(F.sum(F.col("n") + F.size("documents"))).first()[0] or 0
+    groups = steps // RUNS_PER_TASK + 1
+    words = blocks.select(F.explode(F.arrays_zip("words", "learned")).alias("w")).groupBy("w.words").agg(F.sum("w.learned").alias("n"))
+    words = words.where("n > 0")
+    names = words.orderBy(F.desc("n"), "words").limit(SHORT_NAMES).toArrow()["words"].to_numpy()
+
+    asked = blocks.select("block", F.size("documents").cast("long").alias("size"), "words", "path").mapInArrow(
+        _requests(groups, names), "block bigint, part bigint, states bigint, asked binary"
+    )
+    answered = work.write(
+        asked.repartition(groups, "part")
+        .groupBy("part")
+        .applyInArrow(
+            _answers(names), "block bigint, part bigint, given binary, words array<bigint>, times array<bigint>, followers array<bigint>"
+        ),
+        "answers",
+    )
+    sums = answered.where("block IS NULL").select(F.explode(F.arrays_zip("words", "times", "followers")).alias("w"))
+    sums = work.write(sums.groupBy(F.col("w.words").alias("word")).agg(*[F.sum(f"w.{c}").alias(c) for c in ("times", "followers")]), "words")
+    seen = sums.where("times > 0").agg(
+        F.sum("times"), F.count(F.lit(1)), F.count_if(F.col("times") == 1), F.sum(F.when(F.col("word") == END, F.col("times")))
     )
-    def walk(texts: pa.Array) -> pa.Array:
-        words, counts = shared.value
-        hashes, at = _tokens(texts)
-        place = _numbers(hashes, words)
-        local = place >= 0
-        seen = np.where(local, counts[place] if len(counts) else 0, 0)
-        base = np.where(local, np.log10((seen + 1) / (n + v + 1)), 0.0)
-        begin = at[:-1]
-        rare_at = np.concatenate([[0], np.cumsum(~local)])[at]
-        sums = [np.add.reduceat(x, begin) if len(begin) else x[:0] for x in (local.astype(np.int64), base)]
-        return pa.StructArray.from_arrays(
-            [
-                pa.array(np.diff(at), pa.int64()),
-                pa.array(sums[0], pa.int64()),
-                pa.array(sums[1]),
-                pa.ListArray.from_arrays(pa.array(rare_at, pa.int32()), pa.array(hashes[~local], pa.int64())),
-            ],
-            names=["tokens", "known", "base", "rare"],
+    tokens, distinct, once, texts = (x or 0 for x in seen.first())
+
+    own = blocks.select("block", F.explode(F.concat("words", F.array(F.lit(BEGIN).cast("long")))).alias("word")).join(sums, "word")
+    own = own.groupBy("block").agg(F.collect_list(F.struct("word", "times", "followers")).alias("w"))
+    parts = [
+        blocks.select("block", F.lit(-2).cast("long").alias("part"), F.col("path").alias("data"), "documents", "words"),
+        answered.where("block IS NOT NULL").select("block", "part", F.col("given").alias("data")),
+        own.select("block", F.lit(-1).cast("long").alias("part"), F.col("w.word").alias("words"), "w.times", "w.followers"),
+    ]
+    together = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+    walked = (
+        together.repartition(max(steps * 8 // BLOCK_BYTES, 1), "block")
+        .groupBy("block")
+        .applyInArrow(
+            _walk(groups, tokens, distinct, once, texts),
+            f"document {row_type}, n_tokens bigint, n_known bigint, base_score double, score double",
         )
-
-    added = ["n_tokens", "n_known", "base_score", "score"]
-    others = F.struct(*[F.col(c) for c in documents.columns if c not in added])
-    path = work_path(spark, "walked-documents")
-    packed = documents.select(others.alias("document"), F.col(text).alias("text"), F.monotonically_increasing_id().alias("_row"))
-    packed.withColumn("_walk", walk("text")).write.parquet(path)
-    walked = spark.read.parquet(path)
-    rare = walked.select("_row", F.explode("_walk.rare").alias("word")).groupBy("_row", "word").agg(F.count(F.lit(1)).alias("times"))
-    count = F.coalesce("n", F.lit(0))
-    joined = rare.join(model.counts, "word", "left").groupBy("_row").agg(
-        F.sum(F.when(count > 0, F.col("times")).otherwise(0)).alias("_known"),
-        F.sum(F.col("times") * F.log10((count + 1) / (n + v + 1))).alias("_base"),
+        .withColumn("train_tokens", F.lit(tokens).cast("long"))
     )
-    scores = {
-        "n_tokens": F.col("_walk.tokens"),
-        "n_known": F.col("_walk.known") + F.coalesce("_known", F.lit(0)),
-        "base_score": F.col("_walk.base") + F.coalesce("_base", F.lit(0.0)),
-        "score": F.col("_score"),
-    }
-    scored = walked.join(joined, "_row", "left").join(_gram_scores(walked, model, "text"), "_row")
-    return scored.select("document.*", *[value.alias(name) for name, value in scores.items()])
+    return walked.select(*[F.col(f"document.kept.`{c}`") for c in kept], *ADDED)
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
     """Scores of all documents by a model trained on six sevenths of them, by a hash of their id."""
     documents = read_table(spark, root, "documents", ["doc_id", "text"])
     documents = documents.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
-    model = train(documents.where("NOT held_out"))
-    return score(documents, model).select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
-    )
+    return score(documents, ~F.col("held_out"), keep=["doc_id", "held_out"])

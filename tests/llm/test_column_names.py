@@ -19,7 +19,7 @@ TEXT = "a plain text of more than ten words about a river and the stones in it,
         (ngram_join.drop_similar, []),
         (lambda d: decontaminate.remove_leaks(d, d.sparkSession.createDataFrame([(1, "what is two and two")], "item_id long, text string")), []),
         (lambda d: repeated_passages.remove_repeats(d, length=400), ["n_bytes", "n_removed", "n_spans", "kept"]),
-        (lambda d: backoff_lm.score(d, backoff_lm.train(d)), ["n_tokens", "n_known", "base_score", "score"]),
+        (lambda d: backoff_lm.score(d, "true"), ["n_tokens", "n_known", "train_tokens", "base_score", "score"]),
         (lambda d: byte_bpe.encode_documents(d, byte_bpe.default_ranks()), ["token_ids"]),
     ],
     ids=["pii", "quality", "similar", "leaks", "repeats", "scores", "tokens"],

@@ -88,12 +88,11 @@ def test_names_at_sentence_starts_can_be_replaced(spark):
 
 
 def test_word_scores(spark, odd_documents, odd_texts):
-    model = backoff_lm.train(odd_documents.where("doc_id % 2 = 0"))
     tokens = [re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()) + [None] for t in odd_texts]
     counts = collections.Counter(w for i, t in enumerate(tokens) if i % 2 == 0 for w in t)
     total = sum(counts.values())
-    rows = backoff_lm.score(odd_documents, model).collect()
-    assert len(rows) == len(odd_texts) and model.tokens == total
+    rows = backoff_lm.score(odd_documents, "doc_id % 2 = 0").collect()
+    assert len(rows) == len(odd_texts) and {r["train_tokens"] for r in rows} == {total}
     for row in rows:
         words = tokens[row["doc_id"]]
         base = sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in words)
@@ -118,7 +117,16 @@ def test_scores_use_every_ngram_and_probabilities_sum_to_one(spark, odd_document
 
     for history in (("<", "<"), ("the", "of"), ("never", "seen")):
         assert sum(chance(*history, w) for (w,) in [*counts[1], ("a word never seen",)]) == pytest.approx(1)
-    model = backoff_lm.train(odd_documents.where("doc_id % 2 = 0"))
-    for row in backoff_lm.score(odd_documents, model).collect():
+    for row in backoff_lm.score(odd_documents, "doc_id % 2 = 0").collect():
         t = tokens[row["doc_id"]]
         assert row["score"] == pytest.approx(sum(math.log10(chance(*t[i - 2 : i + 1])) for i in range(2, len(t))))
+
+
+def test_scores_do_not_depend_on_blocks_and_groups(spark, odd_documents, monkeypatch):
+    whole = {r["doc_id"]: r["score"] for r in backoff_lm.score(odd_documents, "doc_id % 2 = 0").collect()}
+    for name, value in (("BLOCK_BYTES", 1000), ("RUNS_PER_TASK", 500), ("SHORT_NAMES", 5)):
+        monkeypatch.setattr(backoff_lm, name, value)
+    cut = {r["doc_id"]: r["score"] for r in backoff_lm.score(odd_documents, "doc_id % 2 = 0", keep=["doc_id"]).collect()}
+    assert cut == pytest.approx(whole)
+    assert {r["score"] for r in backoff_lm.score(odd_documents, "false").collect()} == {0.0}
+    assert backoff_lm.score(odd_documents.limit(0), "true").count() == 0
