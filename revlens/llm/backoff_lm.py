@@ -8,7 +8,8 @@ are log10 probabilities, so a text's score is the sum along its one path, from l
 
 The automaton grows with the corpus and is never in one place. Texts are cut into blocks. Each block
 asks for the states and arcs on its own path, spread over many tasks by state, and is then walked
-with what it got back. Runs of words travel as packed arrays, each state once with all its arcs.
+with what it got back. Runs of words travel as packed arrays, each state once with all its arcs, and frequent words in them
+as small numbers instead of hashes.
 """
 
 from __future__ import annotations
@@ -31,7 +32,8 @@ BEGIN, END, AFTER = -1, -2, -3  # stand for both words before a text, its end, a
 DISCOUNT = 0.5
 BLOCK_BYTES = 8 << 20  # text walked at once, unless one text is longer
 RUNS_PER_TASK = 1 << 20  # runs of three words whose states one group holds
-SHORT_NAMES = 1 << 16  # the most frequent words travel as small numbers instead of hashes
+FREQUENT = 5e-7  # share of all tokens from which on every task knows a word: two million words at most
+SPLIT_SHARE = 64  # words that would fill this part of a group have their states spread over all groups
 ADDED = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
 
 
@@ -107,7 +109,8 @@ class Path:
         return np.argsort(self.group, kind="stable"), np.argsort(self.group[self.arc_state], kind="stable")
 
 
-def _path(words: np.ndarray, path: bytes, documents: int, groups: int) -> Path:
+def _path(words: np.ndarray, path: bytes, documents: int, groups: int, common: np.ndarray) -> Path:
+    """The path of a block. States lie together by their first word, those of ``common`` words by both."""
     words = np.append(words, [BEGIN, AFTER])
     n = len(words)
     values = _unpack(path)
@@ -127,11 +130,12 @@ def _path(words: np.ndarray, path: bytes, documents: int, groups: int) -> Path:
     learned = np.bincount(step_arc, np.repeat(learn, lengths + 1), len(arcs)).astype(np.int64)
     first, second = states // n, states % n
     hashes = mix(words.view(np.uint64))
-    group = (mix(hashes[first] * np.uint64(3) + hashes[second]) % np.uint64(groups)).astype(np.int64)
+    both = np.isin(words, common)[first]
+    group = (mix(hashes[first] * np.uint64(3) + hashes[second] * both) % np.uint64(groups)).astype(np.int64)
     return Path(words, lengths, read, step_state, step_arc, inner, (first, second), arcs // n, arcs % n, learned, group)
 
 
-def _requests(groups: int, names: np.ndarray):
+def _requests(groups: int, names: np.ndarray, common: np.ndarray):
     """For each block and group: the states the block passes, their arcs and how often training takes them."""
     order = np.argsort(names)
     known = names[order]
@@ -145,7 +149,7 @@ def _requests(groups: int, names: np.ndarray):
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, documents, words, path in zip(*(batch.column(i) for i in range(4))):
-                p = _path(np.asarray(words.values), path.as_py(), documents.as_py(), groups)
+                p = _path(np.asarray(words.values), path.as_py(), documents.as_py(), groups, common)
                 sent = short(p.words)
                 states, arcs = p.by_group()
                 fan = np.bincount(p.arc_state, minlength=len(p.group))
@@ -172,7 +176,7 @@ def _answers(names: np.ndarray):
     """Put the states of one group together and answer every block that asked.
 
     The answer holds for each state how often training passed it and its number of arcs, and for
-    each arc how often training took it. One more row sums these up by word.
+    each arc how often training took it. One more row sums these up by first word.
     """
 
     def long(words: np.ndarray) -> np.ndarray:
@@ -202,9 +206,9 @@ def _answers(names: np.ndarray):
             s = state[state_at[i] : state_at[i + 1]]
             given.append(_pack(passed[s], kinds[s], taken[arc[arc_at[i] : arc_at[i + 1]]]))
         read = words[pairs % len(words)] != BEGIN
-        times = np.bincount(pairs % len(words), passed * read, len(words)).astype(np.int64)
+        times = np.bincount(pairs // len(words), passed * read, len(words)).astype(np.int64)
         followers = np.bincount(pairs // len(words), (passed > 0) & read, len(words)).astype(np.int64)
-        some = (times > 0) | (followers > 0)
+        some = times > 0
         rows = len(given)
         return pa.table(
             {
@@ -220,8 +224,21 @@ def _answers(names: np.ndarray):
     return answer
 
 
-def _walk(groups: int, tokens: int, distinct: int, once: int, texts: int):
+def _rare(names: np.ndarray):
+    """Words of each block, and the begin of a text, as far as they are not among ``names``."""
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, words in zip(batch.column(0), batch.column(1)):
+                rare = np.setdiff1d(np.append(np.asarray(words.values), BEGIN), names, assume_unique=True)
+                yield pa.record_batch({"block": pa.array(np.full(len(rare), block.as_py()), pa.int64()), "word": pa.array(rare, pa.int64())})
+
+    return pick
+
+
+def _walk(groups: int, common: np.ndarray, frequent: pa.Table, tokens: int, distinct: int, once: int, texts: int):
     """Score the texts of one block with the states, arcs and words that it was given."""
+    known, known_times, known_followers = (frequent[c].to_numpy() for c in ("word", "times", "followers"))
     cut = min(once / distinct, 0.75) if distinct else 0.0
     never = cut * distinct / max(tokens, 1) or 1.0  # all words never seen
 
@@ -236,7 +253,7 @@ def _walk(groups: int, tokens: int, distinct: int, once: int, texts: int):
         block = rows.slice(int(np.flatnonzero(kind == -2)[0]), 1)
         documents = block["documents"].combine_chunks().flatten()
         own = np.asarray(block["words"][0].values)
-        p = _path(own, block["data"][0].as_py(), len(documents), groups)
+        p = _path(own, block["data"][0].as_py(), len(documents), groups, common)
         states, arcs = p.by_group()
         passed, kinds, taken = np.zeros(len(states), np.int64), np.zeros(len(states), np.int64), np.zeros(len(arcs), np.int64)
         state_at = arc_at = 0
@@ -250,11 +267,13 @@ def _walk(groups: int, tokens: int, distinct: int, once: int, texts: int):
             state_at, arc_at = state_at + n, arc_at + len(a)
         times, followers = np.zeros(len(p.words), np.int64), np.zeros(len(p.words), np.int64)
         order = np.argsort(p.words)
+        _, here, there = np.intersect1d(p.words, known, assume_unique=True, return_indices=True)
+        times[here], followers[here] = known_times[there], known_followers[there]
         for i in np.flatnonzero(kind == -1):
             info = rows.slice(int(i), 1)
             place = order[np.searchsorted(p.words, np.asarray(info["words"][0].values), sorter=order)]
             times[place], followers[place] = (np.asarray(info[c][0].values) for c in ("times", "followers"))
-        times[-2] = texts  # the state before every text
+        times[(p.words == BEGIN) | (p.words == END)] = texts
 
         word, inner = p.step_word[p.inner], np.flatnonzero(p.inner)
         last = p.state_words[1][p.step_state[inner]]
@@ -297,14 +316,18 @@ def score(documents: DataFrame, learn: Column | str, text: str = "text", keep: l
     made = packed.mapInArrow(_blocks(BLOCK_BYTES), f"documents array<{row_type}>, words array<bigint>, learned array<bigint>, n bigint, path binary")
     blocks = work.write(made.withColumn("block", F.monotonically_increasing_id()), "text-blocks")
 
-    steps = blocks.agg(F.sum(F.col("n") + F.size("documents"))).first()[0] or 0
+    sizes = blocks.agg(F.sum(F.col("n") + F.size("documents")), F.sum(F.element_at("learned", F.array_position("words", END).cast("int"))))
+    steps, texts = (x or 0 for x in sizes.first())
     groups = steps // RUNS_PER_TASK + 1
-    words = blocks.select(F.explode(F.arrays_zip("words", "learned")).alias("w")).groupBy("w.words").agg(F.sum("w.learned").alias("n"))
-    words = words.where("n > 0")
-    names = words.orderBy(F.desc("n"), "words").limit(SHORT_NAMES).toArrow()["words"].to_numpy()
+    # Which words get short names changes no result, so single uses in a block need not be counted.
+    words = blocks.select(F.explode(F.filter(F.arrays_zip("words", "learned"), lambda w: w.learned > 1)).alias("w"))
+    words = words.groupBy("w.words").agg(F.sum("w.learned").alias("n")).where(F.col("n") >= FREQUENT * steps).toArrow()
+    words = words.sort_by([("n", "descending"), ("words", "ascending")])
+    names = words["words"].to_numpy()
+    common = np.append(names[words["n"].to_numpy() > steps / groups / SPLIT_SHARE], BEGIN)
 
     asked = blocks.select("block", F.size("documents").cast("long").alias("size"), "words", "path").mapInArrow(
-        _requests(groups, names), "block bigint, part bigint, states bigint, asked binary"
+        _requests(groups, names, common), "block bigint, part bigint, states bigint, asked binary"
     )
     answered = work.write(
         asked.repartition(groups, "part")
@@ -315,14 +338,15 @@ def score(documents: DataFrame, learn: Column | str, text: str = "text", keep: l
         "answers",
     )
     sums = answered.where("block IS NULL").select(F.explode(F.arrays_zip("words", "times", "followers")).alias("w"))
-    sums = work.write(sums.groupBy(F.col("w.words").alias("word")).agg(*[F.sum(f"w.{c}").alias(c) for c in ("times", "followers")]), "words")
-    seen = sums.where("times > 0").agg(
-        F.sum("times"), F.count(F.lit(1)), F.count_if(F.col("times") == 1), F.sum(F.when(F.col("word") == END, F.col("times")))
-    )
-    tokens, distinct, once, texts = (x or 0 for x in seen.first())
-
-    own = blocks.select("block", F.explode(F.concat("words", F.array(F.lit(BEGIN).cast("long")))).alias("word")).join(sums, "word")
-    own = own.groupBy("block").agg(F.collect_list(F.struct("word", "times", "followers")).alias("w"))
+    sums = sums.groupBy(F.col("w.words").alias("word")).agg(*[F.sum(f"w.{c}").alias(c) for c in ("times", "followers")])
+    sums = work.write(sums, "words")
+    inside = sums.where(F.col("word") != BEGIN)
+    seen = inside.agg(F.sum("times"), F.count(F.lit(1)), F.count_if(F.col("times") == 1)).first()
+    tokens, distinct, once = (seen[0] or 0) + texts, seen[1] + (texts > 0), seen[2] + (texts == 1)
+    frequent = sums.where(F.col("times") >= FREQUENT * tokens).toArrow()
+
+    rare = blocks.select("block", "words").mapInArrow(_rare(frequent["word"].to_numpy()), "block bigint, word bigint").join(sums, "word")
+    own = rare.groupBy("block").agg(F.collect_list(F.struct("word", "times", "followers")).alias("w"))
     parts = [
         blocks.select("block", F.lit(-2).cast("long").alias("part"), F.col("path").alias("data"), "documents", "words"),
         answered.where("block IS NOT NULL").select("block", "part", F.col("given").alias("data")),
@@ -333,7 +357,7 @@ def score(documents: DataFrame, learn: Column | str, text: str = "text", keep: l
         together.repartition(max(steps * 8 // BLOCK_BYTES, 1), "block")
         .groupBy("block")
         .applyInArrow(
-            _walk(groups, tokens, distinct, once, texts),
+            _walk(groups, common, frequent, tokens, distinct, once, texts),
             f"document {row_type}, n_tokens bigint, n_known bigint, base_score double, score double",
         )
         .withColumn("train_tokens", F.lit(tokens).cast("long"))

@@ -124,7 +124,7 @@ def test_scores_use_every_ngram_and_probabilities_sum_to_one(spark, odd_document
 
 def test_scores_do_not_depend_on_blocks_and_groups(spark, odd_documents, monkeypatch):
     whole = {r["doc_id"]: r["score"] for r in backoff_lm.score(odd_documents, "doc_id % 2 = 0").collect()}
-    for name, value in (("BLOCK_BYTES", 1000), ("RUNS_PER_TASK", 500), ("SHORT_NAMES", 5)):
+    for name, value in (("BLOCK_BYTES", 1000), ("RUNS_PER_TASK", 500), ("FREQUENT", 0.02)):
         monkeypatch.setattr(backoff_lm, name, value)
     cut = {r["doc_id"]: r["score"] for r in backoff_lm.score(odd_documents, "doc_id % 2 = 0", keep=["doc_id"]).collect()}
     assert cut == pytest.approx(whole)
