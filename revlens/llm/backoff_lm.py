@@ -30,9 +30,9 @@ from revlens.sources.tables import read_table
 
 BEGIN, END, AFTER = -1, -2, -3  # stand for both words before a text, its end, and what follows that
 DISCOUNT = 0.5
-BLOCK_BYTES = 8 << 20  # text walked at once, unless one text is longer
-RUNS_PER_TASK = 1 << 20  # runs of three words whose states one group holds
-FREQUENT = 5e-7  # share of all tokens from which on every task knows a word: two million words at most
+BLOCK_BYTES = 4 << 20  # text walked at once, unless one text is longer
+RUNS_PER_TASK = 3 << 18  # runs of three words whose states one group holds
+FREQUENT = 2e-7  # share of all tokens from which on every task knows a word: five million words (120 MB) at most
 SPLIT_SHARE = 64  # words that would fill this part of a group have their states spread over all groups
 ADDED = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
 
