@@ -16,6 +16,8 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import HashingTF, IDF
@@ -116,10 +118,8 @@ def driver_bigram_weights(spark: SparkSession, root: str, top: int = 100, bucket
     counted = tf.transform(_class_weights(labelled).withColumn("keys", F.transform("bigrams", _key)))
     model = LogisticRegression(weightCol="weight", regParam=0.0001, standardization=False, maxIter=100).fit(counted)
     # Without standardisation the penalty keeps the weights of rare bigrams small.
-    # The margin of a review that holds one bigram is the weight of its bucket plus the intercept.
-    alone = model.transform(tf.transform(_usage(labelled, buckets).withColumn("keys", F.array(_key("bigram")))))
-    margin = vector_to_array("rawPrediction")[1] - F.lit(float(model.intercept))
-    ranked = alone.withColumn("weight", margin * F.col("share")).withColumn(
+    weights = spark.createDataFrame(pa.table({"bucket": np.arange(buckets, dtype=np.int32), "of_bucket": model.coefficients.toArray()}))
+    ranked = _usage(labelled, buckets).join(weights, "bucket").withColumn("weight", F.col("of_bucket") * F.col("share")).withColumn(
         "direction", F.when(F.col("weight") > 0, F.lit("low")).otherwise(F.lit("high"))
     )
     w = Window.partitionBy("direction").orderBy(F.abs("weight").desc(), F.col("bigram").asc())

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import functions as F
+
 from revlens.plans import learning
 
 
@@ -23,6 +26,13 @@ def test_driver_weights_are_signed_by_direction(spark, data_dir):
     assert all((r["weight"] > 0) == (r["direction"] == "low") for r in rows)
 
 
+def test_buckets_of_bigrams_are_those_of_the_features(spark):
+    bigrams = spark.createDataFrame([(f"word{i} other{i}",) for i in range(200)], "bigram string")
+    keyed = bigrams.select(F.array(learning._key("bigram")).alias("keys"), learning._bucket("bigram", 1000).alias("bucket"))
+    rows = HashingTF(inputCol="keys", outputCol="features", numFeatures=1000).transform(keyed).collect()
+    assert [r["features"].indices.tolist() for r in rows] == [[r["bucket"]] for r in rows]
+
+
 def test_topic_shares_sum_to_one_per_app(spark, data_dir):
     rows = learning.review_topic_clusters(spark, f"{data_dir}/sf0.001", k=4).collect()
     totals = {}
