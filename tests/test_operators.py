@@ -111,10 +111,13 @@ def test_connected_components_chains(spark):
     assert got == {"a": "a", "b": "b", "c": "b", "d": "b", "e": "e", "f": "e", "g": "g"}
 
 
-def test_similar_groups_match_all_pairs(spark):
+@pytest.mark.parametrize("words,sizes", [(30, (3, 9)), (130, (50, 100))], ids=["short", "long"])
+def test_similar_groups_match_all_pairs(spark, words, sizes):
     rng = random.Random(11)
-    vocab = [f"t{i}" for i in range(30)]
-    base = [set(rng.sample(vocab, rng.randint(3, 9))) for _ in range(25)]
+    vocab = [f"t{i}" for i in range(words)]
+    base = [set(rng.sample(vocab, rng.randint(*sizes))) for _ in range(25)]
+    for i in range(0, 20, 2):  # chains of sets that grow by about a tenth, across the limit for long ones
+        base[i + 1] = base[i] | set(rng.sample(vocab, max(1, len(base[i]) // 8)))
     items = []
     for i, s in enumerate(base):
         items.append((f"id{i:03d}", sorted(s)))
