@@ -111,6 +111,18 @@ def test_connected_components_chains(spark):
     assert got == {"a": "a", "b": "b", "c": "b", "d": "b", "e": "e", "f": "e", "g": "g"}
 
 
+def test_size_estimates_do_not_grow_with_the_rounds(spark):
+    def digits(df):
+        return len(df._jdf.queryExecution().optimizedPlan().stats().simpleString())
+
+    chain = spark.createDataFrame([(f"{i:03d}", f"{i + 1:03d}") for i in range(100)], "a string, b string")
+    labels = connected_components(chain.select(F.col("a").alias("id")), chain)
+    assert digits(labels) < 30
+    edges = chain.select(F.lit("g").alias("g"), F.col("a").alias("src"), F.col("b").alias("dst"), F.lit(1.0).alias("weight"))
+    few, many = (digits(pagerank(edges, "g", rounds=n)) for n in (1, 8))
+    assert many <= few + 2
+
+
 @pytest.mark.parametrize("words,sizes", [(30, (3, 9)), (130, (50, 100))], ids=["short", "long"])
 def test_similar_groups_match_all_pairs(spark, words, sizes):
     rng = random.Random(11)
