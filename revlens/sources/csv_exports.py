@@ -8,11 +8,11 @@ empty field is NULL.
 
 Spark's CSV reader maps columns by position, cannot report a record's number or raw text, and
 cannot tell a record cut short from one with empty trailing fields. So each export is split
-into records by a small helper (NumPy finds the record boundaries, the standard ``csv`` module
-splits the fields) inside ``mapInPandas``: Spark spreads the files over tasks, one file per
+into records by a small helper inside ``mapInArrow``: Spark spreads the files over tasks, one file per
 input row, and everything after the split (typing, tagging, validation, counting) is Spark
 expressions. The helper keeps, per record, its 1-based number, its field count, its header's
-field count and its raw text.
+field count and its raw text. It hands records on in batches of bounded size, so a task's memory
+does not grow with the number of exports it reads.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -53,6 +53,9 @@ RECORD_META = [
     StructField("raw", StringType()),
 ]
 
+# A batch of parsed records is handed on once their raw texts have this many characters.
+BATCH_CHARS = 2_000_000
+
 # One field and what ends it. Only a quote at the start of a field opens a quoted part; without a
 # closing quote it is an ordinary character.
 _FIELD = re.compile(r'("[^"]*+(?:""[^"]*+)*+")?([^,\n]*+)(,|\n|\Z)')
@@ -110,26 +113,40 @@ def _parsed_schema(keep: StructType) -> StructType:
     )
 
 
+def record_batches(batches: Iterator[pa.RecordBatch], names: Sequence[str], limit: int = BATCH_CHARS) -> Iterator[pa.RecordBatch]:
+    """The records of export texts (last column of ``batches``), with the other columns before them.
+
+    A batch ends with the record that brings its raw texts to ``limit`` characters.
+    """
+    types = [pa.int32()] * 3 + [pa.string()] * (1 + len(EXPORT_COLUMNS))
+    for batch in batches:
+        kept, texts = batch.columns[:-1], batch.columns[-1]
+
+        def handed_on() -> pa.RecordBatch:
+            parsed = [pa.array(values, kind) for values, kind in zip(zip(*records), types)]
+            return pa.RecordBatch.from_arrays([*[c.take(pa.array(sources)) for c in kept], *parsed], names)
+
+        records, sources, chars = [], [], 0
+        for source, export in enumerate(texts):  # one text at a time becomes a Python string
+            for record in parse_export(export.as_py()):
+                records.append(record)
+                sources.append(source)
+                chars += len(record[3])
+                if chars >= limit:
+                    yield handed_on()
+                    records, sources, chars = [], [], 0
+        if records:
+            yield handed_on()
+
+
 def parse_exports(df: DataFrame, text: str, keep: Sequence[str]) -> DataFrame:
     """One row per data record of every export text in column ``text``, with ``keep`` columns.
 
     Values stay text here; see ``typed``.
     """
-    keep = list(keep)
-    keep_schema = StructType([df.schema[c] for c in keep])
-    out_schema = _parsed_schema(keep_schema)
+    out_schema = _parsed_schema(StructType([df.schema[c] for c in keep]))
     names = out_schema.fieldNames()
-
-    def split_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for rec in batch.itertuples(index=False):
-                kept = tuple(getattr(rec, c) for c in keep)
-                for parsed in parse_export(getattr(rec, text)):
-                    rows.append(kept + parsed)
-            yield pd.DataFrame(rows, columns=names)
-
-    return df.select(*keep, text).mapInPandas(split_batches, out_schema)
+    return df.select(*keep, text).mapInArrow(lambda batches: record_batches(batches, names), out_schema)
 
 
 def typed(records: DataFrame) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import csv
 import io
 
+import pyarrow as pa
+
 from revlens.plans.ingest import split_quarantine
-from revlens.sources.csv_exports import EXPORT_COLUMNS, parse_export, read_export_table, split_records, split_rows, typed
+from revlens.sources.csv_exports import EXPORT_COLUMNS, parse_export, read_export_table, record_batches, split_records, split_rows, typed
 
 CURRENT = ",".join(EXPORT_COLUMNS)
 OLDER = "reviewId,userName,content,score,thumbsUpCount,reviewCreatedVersion,at,appVersion"
@@ -104,3 +106,16 @@ def test_no_text_ends_the_parser():
         "d": [long_field, "4"],
         "e": ['"never closed', "5"],
     }
+
+
+def test_records_are_handed_on_in_bounded_batches():
+    # Made-up exports for the test: a long one between an empty and a short one.
+    texts = ["", "reviewId,content\n" + "".join(f"rv-{i},{'x' * 90}\n" for i in range(1000)), "reviewId,content\nlast,ok\n"]
+    names = ["drop_id", "record_no", "n_fields", "header_fields", "raw", *EXPORT_COLUMNS]
+    exports = pa.record_batch({"drop_id": [7, 8, 9], "csv_text": texts})
+    found = list(record_batches(iter([exports]), names, limit=5000))
+    assert max(sum(map(len, batch["raw"].to_pylist())) for batch in found) < 5000 + 100
+    rows = pa.Table.from_batches(found)
+    assert rows["drop_id"].to_pylist() == [8] * 1000 + [9]
+    assert rows["record_no"].to_pylist() == [*range(1, 1001), 1]
+    assert rows["reviewId"].to_pylist() == [*[f"rv-{i}" for i in range(1000)], "last"]
