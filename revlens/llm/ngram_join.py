@@ -11,7 +11,8 @@ compare them:
    could still give the overlap needed.
 3. Of the classes at one n-gram, the one with the fewest rarer n-grams before it is the hub. All
    others are compared with the hub first. Classes already connected need no further comparison,
-   which keeps large groups of near copies linear; the few pairs left across components follow.
+   which keeps large groups of near copies linear; pairs across components follow, if their heads
+   share enough n-grams for the overlap needed.
 4. Candidate pairs are compared on one fragment first. Only pairs that could still reach the threshold
    are compared on the others; the partial overlaps are summed per pair.
 """
@@ -23,7 +24,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
@@ -115,13 +116,12 @@ def _grouped(documents: DataFrame, key: str, text: str, n: int, threshold: float
     classes = tables.write(classes.select(F.monotonically_increasing_id().alias("id"), "cls", "first.*"), "ngram-classes")
 
     # Step 2: classes meet at shared head n-grams; ``spot`` counts the rarer n-grams before it. Most
-    # n-grams belong to one class only and are left out first.
+    # n-grams belong to one class only and are left out.
     heads = classes.select("id", F.col("size").cast("int").alias("size"), F.posexplode("head").alias("spot", "gram"))
-    shared = tables.write(heads.groupBy("gram").count().where("count > 1").select("gram"), "ngram-shared")
-    shared_heads = tables.write(heads.join(shared, "gram"), "ngram-heads")
-    hubs = tables.write(shared_heads.groupBy("gram").agg(F.min(F.struct("spot", "id", "size")).alias("hub")), "ngram-hubs")
-    met = tables.write(shared_heads.join(hubs, "gram"), "ngram-met")
-    tables.delete(shared, shared_heads, hubs)
+    same = Window.partitionBy("gram")
+    hub = F.min(F.struct("spot", "id", "size")).over(same).alias("hub")
+    met = heads.select("*", hub, F.count(F.lit(1)).over(same).alias("classes")).where("classes > 1").drop("classes")
+    met = tables.write(met, "ngram-met")
 
     def may_link(a: str, b: str) -> Column:
         """Enough n-grams stand from the shared one on, in both sets, for the overlap needed."""
@@ -129,11 +129,8 @@ def _grouped(documents: DataFrame, key: str, text: str, n: int, threshold: float
         return F.least(F.col(f"{a}.size") - F.col(f"{a}.spot"), F.col(f"{b}.size") - F.col(f"{b}.spot")) >= needed
 
     def pairs(rows: DataFrame, a: str, b: str) -> DataFrame:
-        """Both classes with their sizes, the smaller number first, each pair once."""
-        ends = F.sort_array(F.array(*[F.struct(F.col(f"{x}.id"), F.col(f"{x}.size")) for x in (a, b)]))
-        return rows.select(ends.alias("e")).distinct().select(
-            F.col("e")[0]["id"].alias("a"), F.col("e")[1]["id"].alias("b"), F.col("e")[0]["size"].alias("na"), F.col("e")[1]["size"].alias("nb")
-        )
+        """Both classes with their sizes, each pair once."""
+        return rows.select(*_ends(a, b)).distinct()
 
     # Step 3: everyone against the hub, then what is left between different components.
     near_hub = met.alias("x").where((F.col("x.id") != F.col("hub.id")) & may_link("x", "hub"))
@@ -142,14 +139,17 @@ def _grouped(documents: DataFrame, key: str, text: str, n: int, threshold: float
 
     placed = tables.write(label_with(label_with(met, labels, F.col("id"), "label"), labels, F.col("hub.id"), "hub_label"), "ngram-placed")
     tables.delete(met)
+    # Classes of different components are not both in the hub's, so each pair meets once at every shared n-gram.
     across = placed.where("label != hub_label").alias("x").join(
         placed.alias("y"),
         (F.col("x.gram") == F.col("y.gram"))
         & (F.col("x.label") != F.col("y.label"))
-        & (F.col("y.id") != F.col("y.hub.id"))
-        & may_link("x", "y"),
+        & ((F.col("y.label") == F.col("y.hub_label")) | (F.col("x.id") < F.col("y.id")))
+        & (F.least("x.size", "y.size") >= overlap_needed(F.col("x.size"), F.col("y.size"), threshold)),
     )
-    more = similar_pairs(documents, classes, pairs(across, "x", "y"), n, threshold)
+    new = may_link("x", "y") & (F.col("y.id") != F.col("y.hub.id"))
+    left = across_pairs(across.select(*_ends("x", "y"), new.alias("new")), threshold)
+    more = similar_pairs(documents, classes, left, n, threshold)
     tables.delete(placed)
     if not more.isEmpty():
         labels = component_labels(links.union(more))
@@ -202,6 +202,27 @@ def drop_similar(documents: DataFrame, key: str = "doc_id", text: str = "text",
     return single.union(picked.select("d.document.*"))
 
 
+def _ends(x: str, y: str) -> list[Column]:
+    """Numbers ``a`` and ``b`` of two classes and their sizes ``na`` and ``nb``, the smaller number first."""
+    first = F.col(f"{x}.id") < F.col(f"{y}.id")
+
+    def pick(field: str, when: Column) -> Column:
+        return F.when(when, F.col(f"{x}.{field}")).otherwise(F.col(f"{y}.{field}"))
+
+    return [pick("id", first).alias("a"), pick("id", ~first).alias("b"), pick("size", first).alias("na"), pick("size", ~first).alias("nb")]
+
+
+def across_pairs(meetings: DataFrame, threshold: float) -> DataFrame:
+    """Pairs whose heads share enough n-grams; ``meetings`` has a row for each one shared, ``new`` if it calls for a comparison.
+
+    Of the two heads, one ends first in the global order. All common n-grams up to its end are in both
+    heads; the others stand behind it, so there are at most as many as that set has outside its head.
+    """
+    outside = F.ceil(F.greatest("na", "nb") * threshold - 1e-9) - 1
+    met = meetings.groupBy("a", "b", "na", "nb").agg(F.count(F.lit(1)).alias("shared"), F.max("new").alias("new"))
+    return met.where(F.col("new") & (F.col("shared") + outside >= overlap_needed(F.col("na"), F.col("nb"), threshold))).drop("shared", "new")
+
+
 def overlap_needed(a: Column, b: Column, threshold: float) -> Column:
     """How many n-grams sets of these sizes must share to reach the threshold."""
     return F.ceil((a + b) * (threshold / (1 + threshold)) - 1e-9)
@@ -210,7 +231,7 @@ def overlap_needed(a: Column, b: Column, threshold: float) -> Column:
 def component_labels(links: DataFrame) -> DataFrame:
     """``id`` and ``label`` of every class that has a link."""
     ends = links.select(F.col("a").alias("id")).union(links.select(F.col("b").alias("id"))).distinct()
-    return connected_components(ends, links).checkpoint()
+    return WorkTables(links.sparkSession).write(connected_components(ends, links), "ngram-labels")
 
 
 def label_with(rows: DataFrame, labels: DataFrame, cls: Column, out: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import itertools
 import math
 import re
 
@@ -32,6 +33,24 @@ def test_components_equal_all_pairs(spark, odd_documents, odd_texts, n, threshol
     assert sorted(r["doc_id"] for r in left.collect()) == [i for i, x in enumerate(label) if i == x]
 
 
+def test_texts_that_share_few_rare_words_are_not_compared(spark, monkeypatch):
+    # Made-up texts: every word stands in three of them, and any two have 18 of 171 words in common.
+    words = list(itertools.combinations(range(20), 3))
+    texts = [(i, " ".join(f"w{a}x{b}x{c}" for a, b, c in words if i in (a, b, c))) for i in range(20)]
+    compared = []
+    similar_pairs = ngram_join.similar_pairs
+
+    def counted(documents, classes, pairs, n, threshold):
+        compared.append(pairs.count())
+        return similar_pairs(documents, classes, pairs, n, threshold)
+
+    monkeypatch.setattr(ngram_join, "similar_pairs", counted)
+    found = ngram_join.link_similar(spark.createDataFrame(texts, "doc_id long, text string"), n=1).collect()
+    assert all(r["component_id"] == r["doc_id"] for r in found)
+    with_hub, across = compared
+    assert with_hub > 0 and across == 0
+
+
 def test_repeated_passages_equal_brute_force(spark, odd_documents, odd_texts):
     length = 400
     data = [(t or "").encode() for t in odd_texts]
