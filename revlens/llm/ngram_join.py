@@ -19,6 +19,7 @@ compare them:
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 from math import ceil
 
@@ -35,6 +36,7 @@ from revlens.sources.tables import read_table
 
 FREQUENCY_CELLS = 2**17  # cells of the frequency table behind the global order (a fixed 1 MB)
 FRAGMENTS = 8
+PIECE_ROWS = 500  # texts whose n-grams are held at once
 BROADCAST_KEYS = 1_000_000  # keys of candidate documents sent to every executor; more are joined by shuffle
 
 
@@ -51,6 +53,16 @@ def _sets(texts: pa.Array, n: int) -> list[np.ndarray]:
     return out
 
 
+def _pieces(texts: pa.Array) -> Iterator[pa.Array]:
+    """``texts`` in pieces of few rows, at least one piece."""
+    return (texts.slice(begin, PIECE_ROWS) for begin in range(0, max(len(texts), 1), PIECE_ROWS))
+
+
+def _piecewise(texts: pa.Array, work: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """``work(texts)``, done piece by piece."""
+    return pa.concat_arrays([work(piece) for piece in _pieces(texts)])
+
+
 def _cell(grams: np.ndarray) -> np.ndarray:
     return (grams >> np.uint64(64 - FREQUENCY_CELLS.bit_length() + 1)).astype(np.int64)
 
@@ -65,8 +77,8 @@ def gram_frequencies(documents: DataFrame, text: str, n: int) -> np.ndarray:
     def count(batches):
         total = np.zeros(FREQUENCY_CELLS, np.int64)
         for batch in batches:
-            if batch.num_rows:
-                total += np.bincount(_cell(np.concatenate(_sets(batch.column(0), n))), minlength=FREQUENCY_CELLS)
+            for piece in _pieces(batch.column(0)) if batch.num_rows else ():
+                total += np.bincount(_cell(np.concatenate(_sets(piece, n))), minlength=FREQUENCY_CELLS)
         cells = np.flatnonzero(total)
         yield pa.record_batch({"cell": pa.array(cells, pa.int64()), "n": pa.array(total[cells], pa.int64())})
 
@@ -103,6 +115,9 @@ def _grouped(documents: DataFrame, key: str, text: str, n: int, threshold: float
         StructType([StructField("size", LongType()), StructField("cls", BinaryType()), StructField("head", ArrayType(LongType()))])
     )
     def describe(texts: pa.Array) -> pa.Array:
+        return _piecewise(texts, described)
+
+    def described(texts: pa.Array) -> pa.Array:
         sets = _sets(texts, n)
         heads = [_in_order(grams, frequency.value)[: head_length(len(grams), threshold)].view(np.int64) for grams in sets]
         return pa.StructArray.from_arrays(
@@ -266,6 +281,9 @@ def _overlaps(documents: DataFrame, classes: DataFrame, pairs: DataFrame, n: int
 
     @F.arrow_udf(StructType([StructField("cls", BinaryType()), StructField("parts", ArrayType(ArrayType(LongType())))]))
     def fragments(texts: pa.Array) -> pa.Array:
+        return _piecewise(texts, fragmented)
+
+    def fragmented(texts: pa.Array) -> pa.Array:
         width = np.uint64(2**64 // FRAGMENTS)
         sets = _sets(texts, n)
         cuts = [np.searchsorted(grams, np.arange(1, FRAGMENTS, dtype=np.uint64) * width) for grams in sets]

@@ -7,6 +7,7 @@ import itertools
 import math
 import re
 
+import pyarrow as pa
 import pytest
 
 from revlens.llm import backoff_lm, decontaminate, ngram_join, repeated_passages
@@ -51,6 +52,19 @@ def test_texts_that_share_few_rare_words_are_not_compared(spark, monkeypatch):
     assert with_hub > 0 and across == 0
 
 
+def test_ngrams_are_made_for_few_texts_at_once():
+    sizes = []
+
+    def lengths(texts):
+        sizes.append(len(texts))
+        return pa.array([len(t) for t in ngram_join._sets(texts, 2)], pa.int64())
+
+    texts = pa.array(["a b c", None, "a", "a b a b"] * 400)
+    assert ngram_join._piecewise(texts, lengths).to_pylist() == [2, 0, 1, 2] * 400
+    assert max(sizes) <= 500
+    assert ngram_join._piecewise(texts[:0], lengths).to_pylist() == []
+
+
 def test_repeated_passages_equal_brute_force(spark, odd_documents, odd_texts):
     length = 400
     data = [(t or "").encode() for t in odd_texts]
