@@ -34,7 +34,8 @@ from revlens.operators.graph import connected_components
 from revlens.session import WorkTables, ensure_checkpoint_dir
 from revlens.sources.tables import read_table
 
-FREQUENCY_CELLS = 2**17  # cells of the frequency table behind the global order (a fixed 1 MB)
+FREQUENCY_CELLS = 2**22  # cells of the frequency table behind the global order (a fixed 16 MB)
+BLOCK_CELLS = 2**14  # cells whose counts are packed and added up together
 FRAGMENTS = 8
 PIECE_ROWS = 500  # texts whose n-grams are held at once
 BROADCAST_KEYS = 1_000_000  # keys of candidate documents sent to every executor; more are joined by shuffle
@@ -71,22 +72,32 @@ def gram_frequencies(documents: DataFrame, text: str, n: int) -> np.ndarray:
     """How many document sets hold an n-gram of each cell, over all documents.
 
     N-grams fall into a fixed number of cells by hash. A frequent n-gram lifts its cell well above
-    the rest; that is all the global order needs. Any such order gives exact results.
+    the rest; that is all the global order needs. Any such order gives exact results, but the more
+    cells there are, the fewer frequent n-grams pass for rare ones and bring unlike texts together.
     """
 
     def count(batches):
-        total = np.zeros(FREQUENCY_CELLS, np.int64)
+        total = np.zeros(FREQUENCY_CELLS, np.uint32)
         for batch in batches:
             for piece in _pieces(batch.column(0)) if batch.num_rows else ():
-                total += np.bincount(_cell(np.concatenate(_sets(piece, n))), minlength=FREQUENCY_CELLS)
-        cells = np.flatnonzero(total)
-        yield pa.record_batch({"cell": pa.array(cells, pa.int64()), "n": pa.array(total[cells], pa.int64())})
-
-    counts = documents.select(text).mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-    out = np.zeros(FREQUENCY_CELLS, np.int64)
-    table = counts.toArrow()
-    out[table["cell"].to_numpy()] = table["n"].to_numpy()
-    return out
+                np.add.at(total, _cell(np.concatenate(_sets(piece, n))), np.uint32(1))
+        blocks = total.reshape(-1, BLOCK_CELLS)
+        used = np.flatnonzero(blocks.any(axis=1))
+        packed = [pa.compress(blocks[b].tobytes(), "zstd", asbytes=True) for b in used]
+        yield pa.record_batch({"block": pa.array(used, pa.int64()), "counts": pa.array(packed, pa.binary())})
+
+    def add_up(table: pa.Table) -> pa.Table:
+        total = np.zeros(BLOCK_CELLS, np.uint32)
+        for packed in table["counts"]:
+            total += np.frombuffer(pa.decompress(packed.as_py(), total.nbytes, "zstd", asbytes=True), np.uint32)
+        return pa.table({"block": table["block"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
+
+    layout = "block long, counts binary"
+    table = documents.select(text).mapInArrow(count, layout).groupBy("block").applyInArrow(add_up, layout).toArrow()
+    out = np.zeros((FREQUENCY_CELLS // BLOCK_CELLS, BLOCK_CELLS), np.uint32)
+    for block, counts in zip(table["block"].to_pylist(), table["counts"]):
+        out[block] = np.frombuffer(counts.as_py(), np.uint32)
+    return out.ravel()
 
 
 def _in_order(grams: np.ndarray, frequency: np.ndarray) -> np.ndarray:
@@ -138,34 +149,17 @@ def _grouped(documents: DataFrame, key: str, text: str, n: int, threshold: float
     met = heads.select("*", hub, F.count(F.lit(1)).over(same).alias("classes")).where("classes > 1").drop("classes")
     met = tables.write(met, "ngram-met")
 
-    def may_link(a: str, b: str) -> Column:
-        """Enough n-grams stand from the shared one on, in both sets, for the overlap needed."""
-        needed = overlap_needed(F.col(f"{a}.size"), F.col(f"{b}.size"), threshold)
-        return F.least(F.col(f"{a}.size") - F.col(f"{a}.spot"), F.col(f"{b}.size") - F.col(f"{b}.spot")) >= needed
-
-    def pairs(rows: DataFrame, a: str, b: str) -> DataFrame:
-        """Both classes with their sizes, each pair once."""
-        return rows.select(*_ends(a, b)).distinct()
-
     # Step 3: everyone against the hub, then what is left between different components.
-    near_hub = met.alias("x").where((F.col("x.id") != F.col("hub.id")) & may_link("x", "hub"))
-    links = similar_pairs(documents, classes, pairs(near_hub, "x", "hub"), n, threshold)
+    near_hub = met.alias("x").where((F.col("x.id") != F.col("hub.id")) & may_link("x", "hub", threshold))
+    links = similar_pairs(documents, classes, near_hub.select(*_ends("x", "hub")).distinct(), n, threshold)
     labels = component_labels(links)
 
     placed = tables.write(label_with(label_with(met, labels, F.col("id"), "label"), labels, F.col("hub.id"), "hub_label"), "ngram-placed")
     tables.delete(met)
-    # Classes of different components are not both in the hub's, so each pair meets once at every shared n-gram.
-    across = placed.where("label != hub_label").alias("x").join(
-        placed.alias("y"),
-        (F.col("x.gram") == F.col("y.gram"))
-        & (F.col("x.label") != F.col("y.label"))
-        & ((F.col("y.label") == F.col("y.hub_label")) | (F.col("x.id") < F.col("y.id")))
-        & (F.least("x.size", "y.size") >= overlap_needed(F.col("x.size"), F.col("y.size"), threshold)),
-    )
-    new = may_link("x", "y") & (F.col("y.id") != F.col("y.hub.id"))
-    left = across_pairs(across.select(*_ends("x", "y"), new.alias("new")), threshold)
+    across = tables.write(across_components(placed, threshold).distinct(), "ngram-across")
+    left = with_close_heads(across, classes, threshold)
     more = similar_pairs(documents, classes, left, n, threshold)
-    tables.delete(placed)
+    tables.delete(placed, across)
     if not more.isEmpty():
         labels = component_labels(links.union(more))
 
@@ -227,15 +221,42 @@ def _ends(x: str, y: str) -> list[Column]:
     return [pick("id", first).alias("a"), pick("id", ~first).alias("b"), pick("size", first).alias("na"), pick("size", ~first).alias("nb")]
 
 
-def across_pairs(meetings: DataFrame, threshold: float) -> DataFrame:
-    """Pairs whose heads share enough n-grams; ``meetings`` has a row for each one shared, ``new`` if it calls for a comparison.
+def may_link(x: str, y: str, threshold: float) -> Column:
+    """Enough n-grams stand from the shared one on, in both sets, for the overlap needed.
+
+    It holds at the first n-gram that two similar sets share, so no link is lost.
+    """
+    needed = overlap_needed(F.col(f"{x}.size"), F.col(f"{y}.size"), threshold)
+    return F.least(F.col(f"{x}.size") - F.col(f"{x}.spot"), F.col(f"{y}.size") - F.col(f"{y}.spot")) >= needed
+
+
+def across_components(placed: DataFrame, threshold: float) -> DataFrame:
+    """Classes of different components that meet at an n-gram and may be linked, but were not compared yet.
+
+    Of two such classes, one at least is outside the hub's component.
+    """
+    return placed.where("label != hub_label").alias("x").join(
+        placed.where("id != hub.id").alias("y"),
+        (F.col("x.gram") == F.col("y.gram"))
+        & (F.col("x.label") != F.col("y.label"))
+        & ((F.col("y.label") == F.col("y.hub_label")) | (F.col("x.id") < F.col("y.id")))
+        & may_link("x", "y", threshold),
+    ).select(*_ends("x", "y"))
+
+
+def with_close_heads(pairs: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
+    """The stored ``pairs`` whose heads share enough n-grams for the overlap needed.
 
     Of the two heads, one ends first in the global order. All common n-grams up to its end are in both
     heads; the others stand behind it, so there are at most as many as that set has outside its head.
     """
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    heads = WorkTables(pairs.sparkSession).write(classes.join(ends, "id", "left_semi").select("id", "head"), "ngram-heads")
+    both = pairs.join(heads.select(F.col("id").alias("a"), F.col("head").alias("head_a")), "a")
+    both = both.join(heads.select(F.col("id").alias("b"), F.col("head").alias("head_b")), "b")
     outside = F.ceil(F.greatest("na", "nb") * threshold - 1e-9) - 1
-    met = meetings.groupBy("a", "b", "na", "nb").agg(F.count(F.lit(1)).alias("shared"), F.max("new").alias("new"))
-    return met.where(F.col("new") & (F.col("shared") + outside >= overlap_needed(F.col("na"), F.col("nb"), threshold))).drop("shared", "new")
+    close = F.size(F.array_intersect("head_a", "head_b")) + outside >= overlap_needed(F.col("na"), F.col("nb"), threshold)
+    return both.where(close).select("a", "b", "na", "nb")
 
 
 def overlap_needed(a: Column, b: Column, threshold: float) -> Column:

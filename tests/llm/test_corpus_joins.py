@@ -52,6 +52,27 @@ def test_texts_that_share_few_rare_words_are_not_compared(spark, monkeypatch):
     assert with_hub > 0 and across == 0
 
 
+def test_a_shared_ngram_brings_no_pairs_together_that_it_cannot_link(spark):
+    # Made-up sets of 100 n-grams: 95 must be shared, so a pair with its first common n-gram behind 6 others has no link.
+    schema = "gram long, id long, size int, spot int, hub struct<spot int, id long, size int>, label long, hub_label long"
+
+    def placed(spot):
+        return spark.createDataFrame([(7, i, 100, spot if i else 0, (0, 0, 100), i if i >= 40 else 0, 0) for i in range(80)], schema)
+
+    assert ngram_join.across_components(placed(6), 0.9).count() == 0
+    found = {(r["a"], r["b"]) for r in ngram_join.across_components(placed(5), 0.9).collect()}
+    assert found == {(a, b) for a, b in itertools.combinations(range(1, 80), 2) if b >= 40}
+
+
+def test_frequent_ngrams_stand_out_among_many_rare_ones(spark):
+    # Made-up texts: one word in all 60 of them, and 240,000 words that each stand in one.
+    texts = [(" ".join(["common", *(f"t{i}n{j}" for j in range(4000))]),) for i in range(60)]
+    counts = ngram_join.gram_frequencies(spark.createDataFrame(texts, "text string").repartition(3), "text", 1)
+    common = ngram_join._sets(pa.array(["common"]), 1)[0]
+    assert counts.sum() == 60 * 4001
+    assert counts[ngram_join._cell(common)] >= 60 and (counts >= 10).sum() == 1
+
+
 def test_ngrams_are_made_for_few_texts_at_once():
     sizes = []
 
