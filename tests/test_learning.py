@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
+from revlens.operators.reviews import spread
 from revlens.plans import learning
 
 
@@ -39,3 +40,17 @@ def test_topic_shares_sum_to_one_per_app(spark, data_dir):
     for r in rows:
         totals[r["app_name"]] = totals.get(r["app_name"], 0.0) + r["share"]
     assert totals and all(abs(t - 1.0) < 1e-9 for t in totals.values())
+
+
+def test_topics_are_inferred_once_per_review(spark, data_dir):
+    clusters = learning.review_topic_clusters(spark, f"{data_dir}/sf0.001", k=4)
+    # Features and topics come from functions of the fitted model; none may be left for the join to repeat.
+    assert "UDF(" not in clusters._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_scans_are_spread_over_several_tasks_per_core(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 1000, 1, cores + 1)
+    finer = spread(rows, tasks_per_core=4)
+    assert finer.rdd.getNumPartitions() == 4 * cores and finer.distinct().count() == 1000
+    assert spread(rows).rdd.getNumPartitions() == cores + 1
